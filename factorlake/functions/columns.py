@@ -15,7 +15,9 @@ SQL_KEYWORD_SYMBOLS = ("all", "asc", "else", "for", "on")
 
 NEW_YORK = "America/New_York"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -57,7 +59,7 @@ def epoch_ms_to_date(c, tz: str = NEW_YORK) -> Column:
     The instant is built as a zone-less UTC wall clock and converted to the
     target zone, so the result never depends on the session time zone.
     """
-    utc_wall = F.timestamp_add("MILLISECOND", _col(c), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", _col(c), _epoch_ntz())
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 

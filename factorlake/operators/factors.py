@@ -6,10 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions import daily_rate
-from factorlake.sources.tables import MARKET_INDEX_NAMES
+from factorlake.sources.tables import MARKET_INDEX_CLOSES_SQL, MARKET_INDEX_NAMES, WK52_BANK_DISCOUNT_SQL
 
 FACTOR_SERIES = ("rf", "mkt_excess", "smb", "hml")
 
+# Reference SQL (DuckDB dialect) of the market level and the daily risk-free
+# rate with default parameters, over the landed tables.
+MARKET_LEVEL_SQL = f"""
+WITH ix AS ({MARKET_INDEX_CLOSES_SQL})
+SELECT date,
+       CASE WHEN count(DISTINCT CASE WHEN close IS NOT NULL THEN index_name END) = 3
+            THEN sum(close) END AS market
+FROM ix
+GROUP BY date
+"""
+
+DAILY_RISK_FREE_SQL = f"""
+WITH bills AS ({WK52_BANK_DISCOUNT_SQL}),
+latest AS (SELECT * FROM bills ORDER BY date DESC LIMIT 250)
+SELECT date, rate, pow(1 + rate, 1.0 / 360) - 1 AS rf FROM latest
+"""
+
 
 def market_level(index_closes: DataFrame, names=MARKET_INDEX_NAMES) -> DataFrame:
     """Sum of the component index closes per date; NULL if any is missing.

@@ -8,6 +8,45 @@ from pyspark.sql import functions as F
 from factorlake.functions import canonical_symbol, normalize_sector
 
 
+# Reference SQL (DuckDB dialect) over the landed ``universe`` table, used as an
+# independent check of the operators below.
+UNIVERSE_LINES_SQL = """
+SELECT replace(lower(trim(symbol)), '/', '.') AS symbol,
+       regexp_replace(sector, '[ -]', '_', 'g') AS sector
+FROM universe
+"""
+
+UNIVERSE_CLEAN_SQL = f"""
+WITH lines AS ({UNIVERSE_LINES_SQL})
+SELECT symbol, min(sector) AS sector
+FROM lines
+WHERE sector IS NOT NULL AND sector <> ''
+GROUP BY symbol
+HAVING count(DISTINCT sector) = 1
+"""
+
+UNIVERSE_KEY_VIOLATIONS_SQL = f"""
+WITH lines AS ({UNIVERSE_LINES_SQL})
+SELECT symbol,
+       count(*) AS lines,
+       count(DISTINCT CASE WHEN sector <> '' THEN sector END) AS sectors,
+       count(DISTINCT CASE WHEN sector <> '' THEN sector END) > 1 AS conflicting
+FROM lines
+GROUP BY symbol
+HAVING count(*) >= 2
+"""
+
+SECTOR_LIST_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL})
+SELECT sector, count(*) AS symbols FROM clean GROUP BY sector
+"""
+
+HEALTH_CARE_MEMBERS_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL})
+SELECT symbol FROM clean WHERE sector = 'Health_Care'
+"""
+
+
 def _normalized_lines(universe: DataFrame) -> DataFrame:
     return universe.select(
         canonical_symbol("symbol").alias("symbol"),

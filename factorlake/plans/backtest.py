@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def as_of_allocations(
     index_levels: DataFrame,
     tbill_rates: DataFrame,
     run_dates=None,
+    parallel_runs: int = 4,
 ) -> DataFrame:
     """Allocation per run date D from data fetched before D 00:00 UTC.
 
@@ -55,21 +57,26 @@ def as_of_allocations(
     )
     if run_dates is None:
         run_dates = refresh_dates(fundamental_payloads)
-    results = []
-    for run_date in run_dates:
+
+    def one_run(run_date: dt.date) -> DataFrame | None:
         cutoff = F.to_utc_timestamp(_cutoff(run_date), "UTC")
         start = F.add_months(F.lit(run_date), -12)
-        fundamentals = latest_fundamentals(parsed, clean, as_of=cutoff)
+        fundamentals = materialize(latest_fundamentals(parsed, clean, as_of=cutoff))
         if fundamentals.isEmpty():
-            continue
+            return None
         closes = daily_closes(candles.where(F.col("fetched_at") < cutoff))
         prices = materialize(sector_prices(sector_candidates(closes, clean, start, F.lit(run_date))))
         run = FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, start=start, end=F.lit(run_date))
         try:
             allocation = run.run()
         except EmptyPortfolioError:
-            continue
-        results.append(allocation.select(F.lit(run_date).alias("run_date"), "*"))
+            return None
+        return allocation.select(F.lit(run_date).alias("run_date"), "*")
+
+    # Runs are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while each run's small stages finish.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(run_dates)))) as pool:
+        results = [r for r in pool.map(one_run, run_dates) if r is not None]
     if not results:
         return spark.createDataFrame([], ALLOCATION_SCHEMA)
     out = results[0]

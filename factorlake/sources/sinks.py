@@ -42,7 +42,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.format(fmt).save(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop FileSystem and Path for ``path``, from the session's configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -63,7 +64,7 @@ class SnapshotTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        fs, root = _fs(self.spark, self.root)
+        fs, root = hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return []
         found = []

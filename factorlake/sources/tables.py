@@ -50,6 +50,21 @@ SCHEMAS = {
 MARKET_INDEX_NAMES = ("^NDX", "^NYA", "^XMI")
 
 
+# Reference SQL (DuckDB dialect) of the default index and bill-rate readers.
+MARKET_INDEX_CLOSES_SQL = """
+SELECT DISTINCT index_symbol AS index_name, trade_date AS date,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+FROM index_levels
+WHERE index_symbol IN ('^NDX', '^NYA', '^XMI')
+"""
+
+WK52_BANK_DISCOUNT_SQL = """
+SELECT DISTINCT rate_date AS date,
+       CASE WHEN isnan(wk52_bank_discount) THEN NULL ELSE wk52_bank_discount END AS rate
+FROM tbill_rates
+"""
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

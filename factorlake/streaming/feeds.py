@@ -22,7 +22,7 @@ from factorlake.functions import canonical_symbol, hour_start_utc
 from factorlake.operators.closes import latest_prices, merge_closes
 from factorlake.operators.fundamentals import with_book_to_market
 from factorlake.sources.payloads import candle_rejects, candle_rows, classify_candles, classify_fundamentals, fundamental_rejects
-from factorlake.sources.sinks import SnapshotTable
+from factorlake.sources.sinks import SnapshotTable, hadoop_path
 from factorlake.sources.tables import SCHEMAS, table_path
 
 STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
@@ -35,10 +35,18 @@ WINDOWS_SCHEMA = "source string, window_start timestamp, responses bigint, late
 
 
 def feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed payload table (a Parquet file or folder of files) read as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A landed payload table read as a stream: a folder of Parquet files, or one file.
+
+    New files landing in the folder are picked up in later micro-batches,
+    oldest first. A single file is streamed from its folder with a file-name
+    filter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, hpath = hadoop_path(spark, path)
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 

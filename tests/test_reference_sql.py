@@ -1,0 +1,52 @@
+"""Spark jobs against DuckDB running the library's reference SQL on the landed tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from factorlake import jobs
+from factorlake.operators import factors, universe
+from factorlake.sources import tables
+
+CASES = {
+    "universe_clean": (jobs.universe_clean, universe.UNIVERSE_CLEAN_SQL),
+    "universe_key_violations": (jobs.universe_key_violations, universe.UNIVERSE_KEY_VIOLATIONS_SQL),
+    "sector_list": (jobs.sector_list, universe.SECTOR_LIST_SQL),
+    "sector_members": (jobs.sector_members, universe.HEALTH_CARE_MEMBERS_SQL),
+    "read_index_levels": (jobs.read_index_levels, tables.MARKET_INDEX_CLOSES_SQL),
+    "read_tbill": (jobs.read_tbill, tables.WK52_BANK_DISCOUNT_SQL),
+    "daily_risk_free": (jobs.daily_risk_free, factors.DAILY_RISK_FREE_SQL),
+    "market_level": (jobs.market_level, factors.MARKET_LEVEL_SQL),
+}
+
+
+def duck(root, sql):
+    con = duckdb.connect()
+    for name in tables.SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    return v
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, scale, name):
+    root = os.path.join(data_root, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables")
+    job, sql = CASES[name]
+    cols, expected = duck(root, sql)
+    df = job(spark, root)
+    assert df.columns == cols
+    got = sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr)
+    want = sorted((tuple(norm(v) for v in row) for row in expected), key=repr)
+    assert got == want
