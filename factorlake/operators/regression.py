@@ -183,8 +183,8 @@ def factor_correlation(factors_wide: DataFrame) -> DataFrame:
     rows = []
     for i, (a, b) in enumerate(pairs):
         var_ok = (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0) & (F.col("n") >= 2)
-        corr = F.when(var_ok, F.col(f"cov{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
-        clipped = F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+        corr = F.col(f"cov{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))
+        clipped = F.when(var_ok, F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
         rows.append(
             stats.select(
                 F.lit(a).alias("factor_a"), F.lit(b).alias("factor_b"),
