@@ -138,30 +138,64 @@ def residuals(data: DataFrame, fits: DataFrame) -> DataFrame:
     return joined.select("symbol", "date", fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"))
 
 
+# Variances from running sums below this share of the mean square are rounding
+# noise of a constant series.
+VARIANCE_NOISE = 1e-12
+
+
+def _noise_free_variance(var: Column, mean_square: Column) -> Column:
+    return F.when(var > F.lit(VARIANCE_NOISE) * mean_square, var).otherwise(F.lit(0.0))
+
+
 def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
     """Trailing-window fits: per stock and date t with window - 1 earlier sample dates.
 
-    The window holds the ``window`` latest sample dates ending at t; moments
-    come from sliding-frame aggregates partitioned by symbol.
+    The window holds the ``window`` latest sample dates ending at t. Window
+    sums are running sums (a growing frame, one pass per symbol) minus the
+    same running sums ``window`` rows earlier, so each row costs a constant
+    amount of work whatever the window length. Moments follow from the sums.
     """
     by_date = Window.partitionBy("symbol").orderBy("date")
-    frame = by_date.rowsBetween(-(window - 1), Window.currentRow)
+    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x1, x2, x3 = FACTORS
-    df = data.withColumn("_row", F.row_number().over(by_date))
-    moments = [
-        F.count("y").over(frame).alias("n_obs"),
-        F.avg("y").over(frame).alias("my"),
-        F.avg(x1).over(frame).alias("m1"), F.avg(x2).over(frame).alias("m2"), F.avg(x3).over(frame).alias("m3"),
-        F.var_pop(x1).over(frame).alias("c11"), F.var_pop(x2).over(frame).alias("c22"),
-        F.var_pop(x3).over(frame).alias("c33"),
-        F.covar_pop(x1, x2).over(frame).alias("c12"), F.covar_pop(x1, x3).over(frame).alias("c13"),
-        F.covar_pop(x2, x3).over(frame).alias("c23"),
-        F.covar_pop(x1, "y").over(frame).alias("g1"), F.covar_pop(x2, "y").over(frame).alias("g2"),
-        F.covar_pop(x3, "y").over(frame).alias("g3"),
-        F.var_pop("y").over(frame).alias("vy"),
-    ]
-    df = df.select("symbol", "date", "_row", *moments).where(F.col("_row") >= F.lit(window))
-    out = _solve_named(df, ["symbol", "date"])
+    terms = {
+        "n": F.lit(1.0), "sy": F.col("y"), "s1": F.col(x1), "s2": F.col(x2), "s3": F.col(x3),
+        "s11": F.col(x1) * F.col(x1), "s22": F.col(x2) * F.col(x2), "s33": F.col(x3) * F.col(x3),
+        "s12": F.col(x1) * F.col(x2), "s13": F.col(x1) * F.col(x3), "s23": F.col(x2) * F.col(x3),
+        "s1y": F.col(x1) * F.col("y"), "s2y": F.col(x2) * F.col("y"), "s3y": F.col(x3) * F.col("y"),
+        "syy": F.col("y") * F.col("y"),
+    }
+    cum = data.select(
+        "symbol", "date", *[F.sum(expr).over(running).alias(f"_c_{k}") for k, expr in terms.items()]
+    )
+    sums = cum.select(
+        "symbol", "date",
+        F.row_number().over(by_date).alias("_row"),
+        *[
+            (F.col(f"_c_{k}") - F.coalesce(F.lag(f"_c_{k}", window).over(by_date), F.lit(0.0))).alias(k)
+            for k in terms
+        ],
+    ).where(F.col("_row") >= F.lit(window))
+    n = F.col("n")
+
+    def mean(k):
+        return F.col(k) / n
+
+    def cov(kab, ka, kb):
+        return F.col(kab) / n - mean(ka) * mean(kb)
+
+    moments = sums.select(
+        "symbol", "date",
+        n.cast("bigint").alias("n_obs"), mean("sy").alias("my"),
+        mean("s1").alias("m1"), mean("s2").alias("m2"), mean("s3").alias("m3"),
+        _noise_free_variance(cov("s11", "s1", "s1"), mean("s11")).alias("c11"),
+        _noise_free_variance(cov("s22", "s2", "s2"), mean("s22")).alias("c22"),
+        _noise_free_variance(cov("s33", "s3", "s3"), mean("s33")).alias("c33"),
+        cov("s12", "s1", "s2").alias("c12"), cov("s13", "s1", "s3").alias("c13"), cov("s23", "s2", "s3").alias("c23"),
+        cov("s1y", "s1", "sy").alias("g1"), cov("s2y", "s2", "sy").alias("g2"), cov("s3y", "s3", "sy").alias("g3"),
+        _noise_free_variance(cov("syy", "sy", "sy"), mean("syy")).alias("vy"),
+    )
+    out = _solve_named(moments, ["symbol", "date"])
     return out.select("symbol", "date", *FIT_COLUMNS, "status")
 
 

@@ -29,6 +29,19 @@ FUNDAMENTAL_REASONS = ("null_payload", "malformed", "connection_failure", "unkno
 CANDLE_REASONS = ("null_payload", "malformed", "vendor_error", "empty")
 
 
+def _rows_where(df: DataFrame, keep: Column, *cols: Column) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, projected to ``cols``, without a Filter node.
+
+    A Filter on a column derived from a parsed payload would be pushed below
+    the projection with the parse substituted into it, so every payload would
+    be parsed again (and before the scan is spread over the cores). Emitting a
+    one-element array only where ``keep`` holds and exploding it keeps the
+    decision inside the projection, next to the single parse.
+    """
+    row = F.struct(*cols)
+    return df.select(F.inline(F.when(keep, F.array(row))))
+
+
 def _is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object (NaN tokens allowed)."""
     return F.from_json(text, _ANY_OBJECT).isNotNull()
@@ -68,27 +81,28 @@ def classify_fundamentals(payloads: DataFrame) -> DataFrame:
     )
 
 
+def valid_fundamentals(payloads: DataFrame) -> DataFrame:
+    """Typed rows of valid fundamentals responses, repeated deliveries not collapsed."""
+    c = classify_fundamentals(payloads)
+    cols = ["fetch_id", "symbol", "fetched_at", "market_cap", "book_value_per_share", "shares_outstanding"]
+    return _rows_where(c, F.col("reason").isNull(), *[F.col(x) for x in cols])
+
+
 def parse_fundamentals(payloads: DataFrame) -> DataFrame:
     """One typed row per distinct fetch_id with a valid fundamentals response."""
-    return (
-        classify_fundamentals(payloads)
-        .where(F.col("reason").isNull())
-        .select(
-            "fetch_id", "symbol", "fetched_at",
-            "market_cap", "book_value_per_share", "shares_outstanding",
-        )
-        .distinct()
-    )
+    return valid_fundamentals(payloads).distinct()
+
+
+def fundamental_reject_rows(payloads: DataFrame) -> DataFrame:
+    """Unusable fundamentals responses with their reason, repeated deliveries not collapsed."""
+    c = classify_fundamentals(payloads)
+    cols = [F.col(x) for x in ("fetch_id", "symbol", "fetched_at", "reason")]
+    return _rows_where(c, F.col("reason").isNotNull(), *cols)
 
 
 def fundamental_rejects(payloads: DataFrame) -> DataFrame:
     """One row per distinct fetch_id whose fundamentals response is unusable, with its reason."""
-    return (
-        classify_fundamentals(payloads)
-        .where(F.col("reason").isNotNull())
-        .select("fetch_id", "symbol", "fetched_at", "reason")
-        .distinct()
-    )
+    return fundamental_reject_rows(payloads).distinct()
 
 
 def classify_candles(payloads: DataFrame) -> DataFrame:
@@ -107,14 +121,16 @@ def classify_candles(payloads: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def candle_reject_rows(payloads: DataFrame) -> DataFrame:
+    """Price-history responses without usable candles, repeated deliveries not collapsed."""
+    c = classify_candles(payloads)
+    cols = [F.col("fetch_id"), canonical_symbol("symbol").alias("symbol"), F.col("fetched_at"), F.col("reason")]
+    return _rows_where(c, F.col("reason").isNotNull(), *cols)
+
+
 def candle_rejects(payloads: DataFrame) -> DataFrame:
     """One row per distinct fetch_id whose price-history response has no usable candles."""
-    return (
-        classify_candles(payloads)
-        .where(F.col("reason").isNotNull())
-        .select("fetch_id", canonical_symbol("symbol").alias("symbol"), "fetched_at", "reason")
-        .distinct()
-    )
+    return candle_reject_rows(payloads).distinct()
 
 
 def _candles_by_date(candles: Column) -> Column:
@@ -154,13 +170,14 @@ def candle_rows(payloads: DataFrame) -> DataFrame:
     deliveries of a fetch_id give identical rows, which merges by latest
     response are insensitive to.
     """
-    df = classify_candles(payloads).where(F.col("reason").isNull())
+    df = classify_candles(payloads)
+    valid = F.col("reason").isNull()
     df = df.select(
         "fetch_id",
         canonical_symbol("symbol").alias("symbol"),
         "fetched_at",
         "landed_at",
-        _candles_by_date(F.col("_p.candles")).alias("_sorted"),
+        F.when(valid, _candles_by_date(F.col("_p.candles"))).alias("_sorted"),
     )
     df = df.select(
         "fetch_id", "symbol", "fetched_at", "landed_at", F.inline(_last_of_each_date("_sorted"))

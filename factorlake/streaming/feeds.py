@@ -18,10 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.functions import canonical_symbol, hour_start_utc
+from factorlake.functions import hour_start_utc
 from factorlake.operators.closes import latest_prices, merge_closes
 from factorlake.operators.fundamentals import with_book_to_market
-from factorlake.sources.payloads import candle_rejects, candle_rows, classify_candles, classify_fundamentals, fundamental_rejects
+from factorlake.sources.payloads import (
+    candle_reject_rows,
+    candle_rejects,
+    candle_rows,
+    fundamental_reject_rows,
+    fundamental_rejects,
+    valid_fundamentals,
+)
 from factorlake.sources.sinks import SnapshotTable, hadoop_path
 from factorlake.sources.tables import SCHEMAS, table_path
 
@@ -86,7 +93,7 @@ def upsert_fundamentals(stream: DataFrame, location: str) -> SnapshotTable:
     cols = ["symbol", "fetch_id", "fetched_at", "market_cap", "book_value_per_share", "shares_outstanding"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = classify_fundamentals(batch).where(F.col("reason").isNull()).select(*cols)
+        valid = valid_fundamentals(batch).select(*cols)
         both = table.read(before=batch_id).select(*cols).unionByName(valid)
         latest = F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "fetch_id"))
         merged = both.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.*")
@@ -118,15 +125,13 @@ def reject_stream(fundamentals: DataFrame | None, candles: DataFrame | None) ->
 
 
 def fundamental_rejects_stream(stream: DataFrame) -> DataFrame:
-    c = classify_fundamentals(stream).where(F.col("reason").isNotNull())
-    return c.select(F.lit("fundamentals").alias("source"), "fetch_id", "symbol", "fetched_at", "reason")
+    """Rejected fundamentals responses of a stream, tagged with their source."""
+    return fundamental_reject_rows(stream).select(F.lit("fundamentals").alias("source"), "*")
 
 
 def candle_rejects_stream(stream: DataFrame) -> DataFrame:
-    c = classify_candles(stream).where(F.col("reason").isNotNull())
-    return c.select(
-        F.lit("candles").alias("source"), "fetch_id", canonical_symbol("symbol").alias("symbol"), "fetched_at", "reason"
-    )
+    """Rejected price-history responses of a stream, tagged with their source."""
+    return candle_reject_rows(stream).select(F.lit("candles").alias("source"), "*")
 
 
 def payload_stream_quarantine(spark: SparkSession, root: str, location: str) -> DataFrame:

@@ -92,6 +92,16 @@ def test_rolling_last_window_equals_full_fit(spark):
     assert rolling_factor_betas(data, window=10).count() == n - 9
 
 
+def test_rolling_constant_series_has_no_rsquared(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(0, 0.01, size=(20, 3))
+    panel, dates = panel_from(spark, [tuple(r) for r in x.tolist()], {"flat": [0.0123] * 20})
+    fits = rolling_factor_betas(fit_input(spark, panel, dates), window=8).collect()
+    assert len(fits) == 13
+    assert all(r["status"] == "ok" and r["rsquared"] is None for r in fits)
+    assert all(abs(r["beta_market"]) < 1e-9 and abs(r["alpha"] - 0.0123) < 1e-12 for r in fits)
+
+
 def test_factor_correlation_bounds(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(50, 3))
