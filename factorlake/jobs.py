@@ -8,6 +8,8 @@ them under a fresh run folder beside the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +106,10 @@ def fundamentals_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fundamentals_as_of(spark: SparkSession, root: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
-    """The fundamentals snapshot as it stood at ``as_of`` (UTC)."""
+    """The fundamentals snapshot as it stood at ``as_of``, a UTC date-time in ISO form."""
     parsed = pl.parse_fundamentals(_t(spark, root, "fundamental_payloads"))
-    instant = F.to_utc_timestamp(F.lit(as_of).cast("timestamp_ntz"), "UTC")
-    return fd.latest_fundamentals(parsed, un.universe_clean(_t(spark, root, "universe")), instant)
+    instant = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    return fd.latest_fundamentals(parsed, un.universe_clean(_t(spark, root, "universe")), F.lit(instant))
 
 
 def eligible_fundamentals(spark: SparkSession, root: str) -> DataFrame:
@@ -323,17 +325,24 @@ def portfolio_cost(spark: SparkSession, root: str) -> DataFrame:
     return analysis(spark, root).cost
 
 
-def factor_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Whole run: refresh into a run folder, analyse the stored tables, write reports."""
-    run = new_run_dir(spark, "factor_analysis")
+def factor_analysis(spark: SparkSession, root: str, start=None, end=None, location: str | None = None, **params) -> DataFrame:
+    """Whole run: refresh into ``location``, analyse the stored tables, write the reports.
+
+    ``start``/``end`` bound prices, index levels and bill rates alike; other
+    keyword parameters go to ``FactorAnalysis`` (budget, picks, percent, ...).
+    Without ``location`` a fresh run folder is used. Returns the allocation.
+    """
+    run = location or new_run_dir(spark, "factor_analysis")
     universe = _t(spark, root, "universe")
     rf.refresh_market_data(
-        spark, universe, _t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads"), run
+        spark, universe, _t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads"), run,
+        start=start, end=end,
     )
     stored_prices = spark.read.parquet(f"{run}/prices").select("sector", "symbol", "date", "close")
     stored_fundamentals = spark.read.parquet(f"{run}/fundamentals")
     a = FactorAnalysis(
-        stored_fundamentals, stored_prices, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates")
+        stored_fundamentals, stored_prices, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates"),
+        start=start, end=end, **params,
     )
     return a.run(report_location=f"{run}/reports")
 

@@ -107,7 +107,7 @@ class FactorAnalysis:
 
     @cached_property
     def six_portfolios(self) -> DataFrame:
-        return materialize(pf.six_portfolios(self.size_buckets, self.value_buckets))
+        return pf.six_portfolios(self.size_buckets, self.value_buckets)
 
     @cached_property
     def portfolio_prices(self) -> DataFrame:
@@ -160,7 +160,7 @@ class FactorAnalysis:
 
     @cached_property
     def factor_returns(self) -> DataFrame:
-        return materialize(fx.factor_returns(self.returns, self.risk_free))
+        return fx.factor_returns(self.returns, self.risk_free)
 
     @cached_property
     def regression_panel(self) -> DataFrame:
@@ -211,12 +211,17 @@ class FactorAnalysis:
         return sel.portfolio_cost(self.allocation)
 
     def run(self, report_location: str | None = None) -> DataFrame:
-        """Check the portfolios, optionally write the reports, and return the allocation."""
+        """Check the portfolios, optionally write the reports, and return the allocation.
+
+        Raises ``EmptyPortfolioError`` naming every portfolio without a priced
+        member, since its level, and so SMB or HML, would be undefined.
+        """
         self.check_portfolios()
+        if report_location is None:
+            return self.allocation
+        base = report_location.rstrip("/")
         allocation = materialize(self.allocation)
-        if report_location is not None:
-            base = report_location.rstrip("/")
-            write_report(self.objective_scores, f"{base}/scores")
-            write_report(allocation, f"{base}/allocation")
-            write_report(sel.portfolio_cost(allocation), f"{base}/cost")
+        write_report(self.objective_scores, f"{base}/scores")
+        write_report(allocation, f"{base}/allocation")
+        write_report(sel.portfolio_cost(allocation), f"{base}/cost")
         return allocation

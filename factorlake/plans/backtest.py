@@ -29,7 +29,8 @@ def refresh_dates(fundamental_payloads: DataFrame) -> list[dt.date]:
 
 
 def _cutoff(run_date: dt.date):
-    return F.lit(dt.datetime(run_date.year, run_date.month, run_date.day)).cast("timestamp_ntz")
+    """Midnight UTC of the run date, as an instant."""
+    return F.lit(dt.datetime(run_date.year, run_date.month, run_date.day, tzinfo=dt.timezone.utc))
 
 
 def as_of_allocations(
@@ -59,7 +60,7 @@ def as_of_allocations(
         run_dates = refresh_dates(fundamental_payloads)
 
     def one_run(run_date: dt.date) -> DataFrame | None:
-        cutoff = F.to_utc_timestamp(_cutoff(run_date), "UTC")
+        cutoff = _cutoff(run_date)
         start = F.add_months(F.lit(run_date), -12)
         fundamentals = materialize(latest_fundamentals(parsed, clean, as_of=cutoff))
         if fundamentals.isEmpty():
