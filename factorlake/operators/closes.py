@@ -6,6 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions import date_to_epoch_ms
+from factorlake.operators.universe import UNIVERSE_CLEAN_SQL
+from factorlake.sources.payloads import PARSED_CANDLES_SQL
+
+# Reference SQL (DuckDB dialect) of the close table and its derived queries.
+DAILY_CLOSES_SQL = f"""
+SELECT symbol, date, close, fetch_id
+FROM ({PARSED_CANDLES_SQL})
+WHERE close IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+CANDLE_REVISIONS_SQL = f"""
+WITH known AS (SELECT * FROM ({PARSED_CANDLES_SQL}) WHERE close IS NOT NULL),
+final AS (SELECT symbol, date, close AS final_close FROM ({DAILY_CLOSES_SQL}))
+SELECT k.symbol, k.date, count(DISTINCT fetch_id) AS n_responses, count(DISTINCT close) AS n_values,
+       min(close) AS min_close, max(close) AS max_close, any_value(f.final_close) AS final_close
+FROM known k JOIN final f USING (symbol, date)
+GROUP BY k.symbol, k.date
+HAVING count(DISTINCT close) >= 2
+"""
+
+SYMBOL_COVERAGE_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL}),
+cand AS (SELECT c.sector, d.symbol, d.date, d.close FROM ({DAILY_CLOSES_SQL}) d JOIN clean c USING (symbol)),
+cal AS (SELECT sector, count(DISTINCT date) AS calendar_days FROM cand GROUP BY sector),
+per AS (SELECT sector, symbol, count(*) AS closes, min(date) AS first_date, max(date) AS last_date
+        FROM cand GROUP BY sector, symbol)
+SELECT per.sector, symbol, closes, calendar_days, calendar_days - closes AS missing,
+       calendar_days - closes <= 10 AS kept, first_date, last_date
+FROM per JOIN cal USING (sector)
+"""
+
+SECTOR_PRICES_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL}),
+kept AS (SELECT symbol FROM ({SYMBOL_COVERAGE_SQL}) WHERE kept)
+SELECT c.sector, d.symbol, d.date, d.close
+FROM ({DAILY_CLOSES_SQL}) d JOIN clean c USING (symbol) JOIN kept USING (symbol)
+"""
+
+LATEST_PRICES_SQL = f"""
+SELECT symbol, max(date) AS date, arg_max(close, date) AS close
+FROM ({SECTOR_PRICES_SQL}) WHERE close IS NOT NULL GROUP BY symbol
+"""
+
+LATEST_DATE_SQL = f"""
+SELECT max(date) AS latest_date,
+       epoch_ms(CAST(max(date) AS TIMESTAMP) AT TIME ZONE 'America/New_York') AS epoch_ms
+FROM ({SECTOR_PRICES_SQL})
+"""
 
 # A symbol missing more closes than this on its sector's calendar is dropped.
 MAX_MISSING = 10

@@ -5,9 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlake.operators.universe import UNIVERSE_CLEAN_SQL
+from factorlake.sources.payloads import PARSED_FUNDAMENTALS_SQL
+
 MIN_BOOK_TO_MARKET = 1e-5
 MIN_MARKET_CAP = 1e-4
 
+# Reference SQL (DuckDB dialect) of the snapshot, the screen and the buckets.
+FUNDAMENTALS_SNAPSHOT_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL}),
+latest AS (
+  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT l.symbol, c.sector, l.fetch_id, l.fetched_at, l.market_cap, l.book_value_per_share,
+       l.shares_outstanding, l.book_value_per_share * l.shares_outstanding AS equity,
+       CASE WHEN l.market_cap <> 0 THEN l.book_value_per_share * l.shares_outstanding / l.market_cap END
+         AS book_to_market
+FROM latest l JOIN clean c USING (symbol)
+"""
+
+ELIGIBLE_FUNDAMENTALS_SQL = f"""
+SELECT symbol, market_cap, book_to_market FROM ({FUNDAMENTALS_SNAPSHOT_SQL})
+WHERE abs(book_to_market) > 1e-5 AND market_cap > 1e-4
+"""
+
+VALUE_BUCKETS_SQL = f"""
+WITH e AS ({ELIGIBLE_FUNDAMENTALS_SQL}),
+r AS (SELECT symbol, book_to_market, row_number() OVER (ORDER BY book_to_market, symbol) AS rank,
+             count(*) OVER () // 10 AS d FROM e)
+SELECT symbol, book_to_market, rank,
+       CASE WHEN rank <= 3 * d THEN 'growth' WHEN rank <= 7 * d THEN 'neutral' ELSE 'value' END AS value_bucket
+FROM r
+"""
+
+SIZE_BUCKETS_SQL = f"""
+WITH e AS ({ELIGIBLE_FUNDAMENTALS_SQL}),
+r AS (SELECT symbol, market_cap, row_number() OVER (ORDER BY market_cap, symbol) AS rank,
+             count(*) OVER () // 10 AS d FROM e)
+SELECT symbol, market_cap, rank, CASE WHEN rank <= d THEN 'small' ELSE 'big' END AS size_bucket
+FROM r WHERE rank <= d OR rank > 9 * d
+"""
+
+SIX_PORTFOLIOS_SQL = f"""
+SELECT s.symbol, substr(s.size_bucket, 1, 1) || substr(v.value_bucket, 1, 1) AS portfolio
+FROM ({SIZE_BUCKETS_SQL}) s JOIN ({VALUE_BUCKETS_SQL}) v USING (symbol)
+"""
+
 _FIELDS = ("market_cap", "book_value_per_share", "shares_outstanding")
 
 

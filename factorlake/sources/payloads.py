@@ -25,6 +25,94 @@ CANDLE_PAYLOAD_TYPE = (
     "volume: bigint, datetime: bigint>>, empty: boolean>"
 )
 
+# Reference SQL (DuckDB dialect) over the landed payload tables, an independent
+# check of the parsers below. Bare NaN tokens are rewritten to null first,
+# since DuckDB's JSON reader rejects them.
+FUNDAMENTAL_CLASSES_SQL = r"""
+WITH docs AS (
+  SELECT fetch_id, symbol AS requested, replace(lower(trim(symbol)), '/', '.') AS symbol,
+         fetched_at, payload,
+         regexp_replace(payload, ':\s*NaN(\s*[,}\]])', ':null\1', 'g') AS doc,
+         '$."' || symbol || '"' AS member
+  FROM fundamental_payloads),
+checked AS (
+  SELECT * EXCLUDE (doc), doc AS raw,
+         coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false) AS is_object
+  FROM docs),
+typed AS (SELECT *, CASE WHEN is_object THEN raw END AS doc FROM checked)
+SELECT fetch_id, symbol, fetched_at,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN NOT is_object THEN 'malformed'
+       WHEN NOT json_exists(doc, member) AND json_exists(doc, '$.keys') THEN 'connection_failure'
+       WHEN NOT json_exists(doc, member) THEN 'unknown_symbol'
+       WHEN json_type(doc, member || '.fundamental') IS DISTINCT FROM 'OBJECT' THEN 'no_fundamental'
+  END AS reason,
+  CASE WHEN is_object AND json_type(doc, member || '.fundamental.marketCap') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN json_extract(doc, member || '.fundamental.marketCap')::DOUBLE END AS market_cap,
+  CASE WHEN is_object AND json_type(doc, member || '.fundamental.bookValuePerShare') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN json_extract(doc, member || '.fundamental.bookValuePerShare')::DOUBLE END AS book_value_per_share,
+  CASE WHEN is_object AND json_type(doc, member || '.fundamental.sharesOutstanding') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN json_extract(doc, member || '.fundamental.sharesOutstanding')::DOUBLE END AS shares_outstanding
+FROM typed
+"""
+
+PARSED_FUNDAMENTALS_SQL = f"""
+SELECT DISTINCT fetch_id, symbol, fetched_at, market_cap, book_value_per_share, shares_outstanding
+FROM ({FUNDAMENTAL_CLASSES_SQL}) WHERE reason IS NULL
+"""
+
+FUNDAMENTAL_REJECTS_SQL = f"""
+SELECT DISTINCT fetch_id, symbol, fetched_at, reason
+FROM ({FUNDAMENTAL_CLASSES_SQL}) WHERE reason IS NOT NULL
+"""
+
+CANDLE_CLASSES_SQL = r"""
+WITH docs AS (
+  SELECT fetch_id, replace(lower(trim(symbol)), '/', '.') AS symbol, fetched_at, payload,
+         regexp_replace(payload, ':\s*NaN(\s*[,}\]])', ':null\1', 'g') AS doc
+  FROM candle_payloads),
+checked AS (
+  SELECT * EXCLUDE (doc), doc AS raw,
+         coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false) AS is_object
+  FROM docs),
+typed AS (SELECT *, CASE WHEN is_object THEN raw END AS doc FROM checked)
+SELECT fetch_id, symbol, fetched_at, doc,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN NOT is_object THEN 'malformed'
+       WHEN json_type(doc, '$.candles') IS DISTINCT FROM 'ARRAY' THEN 'vendor_error'
+       WHEN coalesce(json_extract_string(doc, '$.empty') = 'true', false)
+            OR json_array_length(doc, '$.candles') = 0 THEN 'empty'
+  END AS reason
+FROM typed
+"""
+
+CANDLE_REJECTS_SQL = f"""
+SELECT DISTINCT fetch_id, symbol, fetched_at, reason
+FROM ({CANDLE_CLASSES_SQL}) WHERE reason IS NOT NULL
+"""
+
+PARSED_CANDLES_SQL = f"""
+WITH valid AS (
+  SELECT fetch_id, symbol, fetched_at, json_extract(doc, '$.candles[*]') AS candles
+  FROM ({CANDLE_CLASSES_SQL}) WHERE reason IS NULL),
+items AS (
+  SELECT fetch_id, symbol, fetched_at, unnest(candles) AS c, generate_subscripts(candles, 1) AS pos
+  FROM valid),
+fields AS (
+  SELECT fetch_id, symbol, fetched_at, pos,
+    CAST(to_timestamp(CAST(c->>'datetime' AS BIGINT) / 1000.0) AT TIME ZONE 'America/New_York' AS DATE) AS date,
+    CASE WHEN json_type(c, '$.open') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(c->>'open' AS DOUBLE) END AS open,
+    CASE WHEN json_type(c, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(c->>'high' AS DOUBLE) END AS high,
+    CASE WHEN json_type(c, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(c->>'low' AS DOUBLE) END AS low,
+    CASE WHEN json_type(c, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(c->>'close' AS DOUBLE) END AS close,
+    CASE WHEN json_type(c, '$.volume') IN ('BIGINT', 'UBIGINT') THEN CAST(c->>'volume' AS BIGINT) END AS volume
+  FROM items)
+SELECT fetch_id, symbol, fetched_at, date, open, high, low, close, volume
+FROM fields
+WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY fetch_id, date ORDER BY pos DESC) = 1
+"""
+
 FUNDAMENTAL_REASONS = ("null_payload", "malformed", "connection_failure", "unknown_symbol", "no_fundamental")
 CANDLE_REASONS = ("null_payload", "malformed", "vendor_error", "empty")
 

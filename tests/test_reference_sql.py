@@ -1,5 +1,6 @@
 """Spark jobs against DuckDB running the library's reference SQL on the landed tables."""
 
+import datetime as dt
 import math
 import os
 
@@ -7,8 +8,8 @@ import duckdb
 import pytest
 
 from factorlake import jobs
-from factorlake.operators import factors, universe
-from factorlake.sources import tables
+from factorlake.operators import closes, factors, fundamentals, universe
+from factorlake.sources import payloads, tables
 
 CASES = {
     "universe_clean": (jobs.universe_clean, universe.UNIVERSE_CLEAN_SQL),
@@ -19,6 +20,21 @@ CASES = {
     "read_tbill": (jobs.read_tbill, tables.WK52_BANK_DISCOUNT_SQL),
     "daily_risk_free": (jobs.daily_risk_free, factors.DAILY_RISK_FREE_SQL),
     "market_level": (jobs.market_level, factors.MARKET_LEVEL_SQL),
+    "parse_fundamentals": (jobs.parse_fundamentals, payloads.PARSED_FUNDAMENTALS_SQL),
+    "fundamental_rejects": (jobs.fundamental_rejects, payloads.FUNDAMENTAL_REJECTS_SQL),
+    "parse_candles": (jobs.parse_candles, payloads.PARSED_CANDLES_SQL),
+    "candle_rejects": (jobs.candle_rejects, payloads.CANDLE_REJECTS_SQL),
+    "daily_closes": (jobs.daily_closes, closes.DAILY_CLOSES_SQL),
+    "candle_revisions": (jobs.candle_revisions, closes.CANDLE_REVISIONS_SQL),
+    "sparse_symbol_report": (jobs.sparse_symbol_report, closes.SYMBOL_COVERAGE_SQL),
+    "refresh_sector_prices": (jobs.refresh_sector_prices, closes.SECTOR_PRICES_SQL),
+    "latest_prices": (jobs.latest_prices, closes.LATEST_PRICES_SQL),
+    "latest_date": (jobs.latest_date, closes.LATEST_DATE_SQL),
+    "refresh_fundamentals": (jobs.refresh_fundamentals, fundamentals.FUNDAMENTALS_SNAPSHOT_SQL),
+    "eligible_fundamentals": (jobs.eligible_fundamentals, fundamentals.ELIGIBLE_FUNDAMENTALS_SQL),
+    "value_buckets": (jobs.value_buckets, fundamentals.VALUE_BUCKETS_SQL),
+    "size_buckets": (jobs.size_buckets, fundamentals.SIZE_BUCKETS_SQL),
+    "six_portfolios": (jobs.six_portfolios, fundamentals.SIX_PORTFOLIOS_SQL),
 }
 
 
@@ -33,7 +49,9 @@ def duck(root, sql):
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.12g}")
+    if isinstance(v, dt.datetime):
+        return round(v.timestamp(), 6)
     return v
 
 
