@@ -30,19 +30,21 @@ def expand_on_calendar(keys: DataFrame, dates: DataFrame) -> DataFrame:
     return keys.crossJoin(F.broadcast(cal)).select(*cols, F.explode("_cal").alias("date"))
 
 
-def densify(rows: DataFrame, dates: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+def densify(rows: DataFrame, dates: DataFrame, keys=SERIES_KEYS, on_calendar: bool = True) -> DataFrame:
     """One row per series and calendar date; value NULL where the series has none.
 
-    ``rows`` holds keys, date and value with at most one row per key and date;
-    rows off the calendar are dropped.
+    ``rows`` holds keys, date and value with at most one row per key and date.
+    Pass ``on_calendar=False`` when some rows may fall off the calendar; they
+    are then dropped by a semi-join with the (broadcast, trading-day sized)
+    calendar.
     """
     keys = list(keys)
     series = rows.select(*keys).distinct()
     grid = expand_on_calendar(series, dates).withColumn("value", F.lit(None).cast("double"))
-    on_calendar = rows.select(*keys, "date", "value").join(
-        F.broadcast(dates.select("date").distinct()), "date", "left_semi"
-    )
-    merged = grid.unionByName(on_calendar).repartition(*keys)
+    observed = rows.select(*keys, "date", "value")
+    if not on_calendar:
+        observed = observed.join(F.broadcast(dates.select("date").distinct()), "date", "left_semi")
+    merged = grid.unionByName(observed).repartition(*keys)
     return merged.groupBy(*keys, "date").agg(F.max("value").alias("value"))
 
 

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from factorlake.operators.portfolios import portfolio_prices, six_portfolios, size_buckets, value_buckets
 from factorlake.operators.ranking import global_rank
