@@ -65,20 +65,22 @@ def _latest_response_order():
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
-def daily_closes(candles: DataFrame) -> DataFrame:
+def daily_closes(candles: DataFrame, by=()) -> DataFrame:
     """One close per (symbol, date): the non-NULL close of the latest response.
 
     ``candles`` are rows of ``candle_rows`` or ``parse_candles``. The latest
     response is the one with the greatest fetched_at, ties to the larger
     fetch_id. The aggregate combines map-side, so a symbol polled many times a
-    day shrinks to one row per date before the shuffle.
+    day shrinks to one row per date before the shuffle. ``by`` adds grouping
+    keys (such as a back-test run date) in front of (symbol, date).
     """
+    by = list(by)
     known = candles.where(F.col("close").isNotNull())
     winner = F.max_by(F.struct("close", "fetch_id"), _latest_response_order())
     return (
-        known.groupBy("symbol", "date")
+        known.groupBy(*by, "symbol", "date")
         .agg(winner.alias("_w"))
-        .select("symbol", "date", F.col("_w.close").alias("close"), F.col("_w.fetch_id").alias("fetch_id"))
+        .select(*by, "symbol", "date", F.col("_w.close").alias("close"), F.col("_w.fetch_id").alias("fetch_id"))
     )
 
 
@@ -119,48 +121,50 @@ def candle_revisions(candles: DataFrame) -> DataFrame:
     return per_day.where(F.col("n_values") >= 2)
 
 
-def sector_candidates(closes: DataFrame, clean_universe: DataFrame, start=None, end=None) -> DataFrame:
+def sector_candidates(closes: DataFrame, clean_universe: DataFrame, start=None, end=None, by=()) -> DataFrame:
     """Closes of listed symbols within ``[start, end)``, tagged with their sector."""
     df = closes
     if start is not None:
         df = df.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
         df = df.where(F.col("date") < F.lit(end).cast("date"))
-    return df.join(clean_universe, "symbol").select("sector", "symbol", "date", "close")
+    return df.join(clean_universe, "symbol").select(*by, "sector", "symbol", "date", "close")
 
 
-def symbol_coverage(candidate_closes: DataFrame, max_missing: int = MAX_MISSING) -> DataFrame:
+def symbol_coverage(candidate_closes: DataFrame, max_missing: int = MAX_MISSING, by=()) -> DataFrame:
     """Per candidate symbol: closes, its sector's calendar size, missing and kept.
 
     A sector's calendar is the set of dates on which any of its candidates has
     a close. Output: sector, symbol, closes, calendar_days, missing, kept,
     first_date, last_date.
     """
-    calendars = candidate_closes.groupBy("sector").agg(F.count_distinct("date").alias("calendar_days"))
-    per_symbol = candidate_closes.groupBy("sector", "symbol").agg(
+    by = list(by)
+    calendars = candidate_closes.groupBy(*by, "sector").agg(F.count_distinct("date").alias("calendar_days"))
+    per_symbol = candidate_closes.groupBy(*by, "sector", "symbol").agg(
         F.count(F.lit(1)).alias("closes"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
     missing = F.col("calendar_days") - F.col("closes")
-    return per_symbol.join(calendars, "sector").select(
-        "sector", "symbol", "closes", "calendar_days",
+    return per_symbol.join(calendars, [*by, "sector"]).select(
+        *by, "sector", "symbol", "closes", "calendar_days",
         missing.alias("missing"),
         (missing <= F.lit(max_missing)).alias("kept"),
         "first_date", "last_date",
     )
 
 
-def sector_prices(candidate_closes: DataFrame, max_missing: int = MAX_MISSING) -> DataFrame:
+def sector_prices(candidate_closes: DataFrame, max_missing: int = MAX_MISSING, by=()) -> DataFrame:
     """Closes of the candidates that pass the missing-close rule: sector, symbol, date, close."""
-    kept = symbol_coverage(candidate_closes, max_missing).where("kept").select("symbol")
-    return candidate_closes.join(kept, "symbol", "left_semi").select("sector", "symbol", "date", "close")
+    by = list(by)
+    kept = symbol_coverage(candidate_closes, max_missing, by).where("kept").select(*by, "symbol")
+    return candidate_closes.join(kept, [*by, "symbol"], "left_semi").select(*by, "sector", "symbol", "date", "close")
 
 
-def latest_prices(prices: DataFrame) -> DataFrame:
+def latest_prices(prices: DataFrame, by=()) -> DataFrame:
     """Each symbol's last known close: symbol, date, close."""
     known = prices.where(F.col("close").isNotNull())
-    return known.groupBy("symbol").agg(
+    return known.groupBy(*by, "symbol").agg(
         F.max("date").alias("date"), F.max_by("close", "date").alias("close")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions import daily_rate
@@ -28,59 +28,66 @@ SELECT date, rate, pow(1 + rate, 1.0 / 360) - 1 AS rf FROM latest
 """
 
 
-def market_level(index_closes: DataFrame, names=MARKET_INDEX_NAMES) -> DataFrame:
+def market_level(index_closes: DataFrame, names=MARKET_INDEX_NAMES, by=()) -> DataFrame:
     """Sum of the component index closes per date; NULL if any is missing.
 
     ``index_closes`` is the output of ``read_index_levels`` (index_name, date,
     close). Output: date, market.
     """
     rows = index_closes.where(F.col("index_name").isin(*names))
-    agg = rows.groupBy("date").agg(
+    agg = rows.groupBy(*by, "date").agg(
         F.count_distinct(F.when(F.col("close").isNotNull(), F.col("index_name"))).alias("_n"),
         F.sum("close").alias("_sum"),
     )
-    return agg.select("date", F.when(F.col("_n") == F.lit(len(set(names))), F.col("_sum")).alias("market"))
+    return agg.select(*by, "date", F.when(F.col("_n") == F.lit(len(set(names))), F.col("_sum")).alias("market"))
 
 
-def daily_risk_free(tbill: DataFrame, n: int = 250, percent: bool = False, days: int = 360) -> DataFrame:
+def daily_risk_free(tbill: DataFrame, n: int = 250, percent: bool = False, days: int = 360, by=()) -> DataFrame:
     """The ``n`` latest bill-rate rows with their daily compounded rate rf.
 
     ``tbill`` is the output of ``read_tbill`` (date, rate). By default the
     quoted figure is compounded as if it were a fraction; ``percent`` divides
     it by 100 first. Output: date, rate, rf.
     """
-    latest = tbill.orderBy(F.col("date").desc()).limit(n)
-    return latest.select("date", "rate", daily_rate("rate", days=days, percent=percent).alias("rf"))
+    by = list(by)
+    if by:
+        newest_first = Window.partitionBy(*by).orderBy(F.col("date").desc())
+        latest = tbill.withColumn("_row", F.row_number().over(newest_first)).where(F.col("_row") <= n)
+    else:
+        latest = tbill.orderBy(F.col("date").desc()).limit(n)
+    return latest.select(*by, "date", "rate", daily_rate("rate", days=days, percent=percent).alias("rf"))
 
 
-def factor_returns(returns: DataFrame, risk_free: DataFrame) -> DataFrame:
+def factor_returns(returns: DataFrame, risk_free: DataFrame, by=()) -> DataFrame:
     """Per date: rf, market_ret, mkt_excess, smb and hml, before any gap filling.
 
     Dates are those of ``returns`` together with those of ``risk_free``. Any
     NULL or absent input makes the dependent factor NULL.
     """
+    by = list(by)
     parts = returns.where(F.col("kind").isin("market", "portfolio"))
 
     def pick(kind: str, name: str):
         return F.max(F.when((F.col("kind") == kind) & (F.col("series") == name), F.col("ret")))
 
-    per_date = parts.groupBy("date").agg(
+    per_date = parts.groupBy(*by, "date").agg(
         pick("market", "market").alias("market_ret"),
         *[pick("portfolio", p).alias(p) for p in ("sg", "sn", "sv", "bg", "bn", "bv")],
     )
-    dates = returns.select("date").unionByName(risk_free.select("date")).distinct()
-    df = dates.join(per_date, "date", "left").join(risk_free.select("date", "rf"), "date", "left")
+    dates = returns.select(*by, "date").unionByName(risk_free.select(*by, "date")).distinct()
+    df = dates.join(per_date, [*by, "date"], "left").join(risk_free.select(*by, "date", "rf"), [*by, "date"], "left")
     smb = (F.col("sg") + F.col("sn") + F.col("sv")) / 3 - (F.col("bg") + F.col("bn") + F.col("bv")) / 3
     hml = (F.col("sv") + F.col("bv")) / 2 - (F.col("sg") + F.col("bg")) / 2
     return df.select(
-        "date", "rf", "market_ret",
+        *by, "date", "rf", "market_ret",
         (F.col("market_ret") - F.col("rf")).alias("mkt_excess"),
         smb.alias("smb"),
         hml.alias("hml"),
     )
 
 
-def factor_series(factors: DataFrame) -> DataFrame:
+def factor_series(factors: DataFrame, by=()) -> DataFrame:
     """Factors as long rows: kind 'factor', series in rf, mkt_excess, smb, hml."""
-    long = factors.unpivot("date", list(FACTOR_SERIES), "series", "value")
-    return long.select(F.lit("factor").alias("kind"), "series", "date", "value")
+    by = list(by)
+    long = factors.unpivot([*by, "date"], list(FACTOR_SERIES), "series", "value")
+    return long.select(*by, F.lit("factor").alias("kind"), "series", "date", "value")

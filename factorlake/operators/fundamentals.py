@@ -62,9 +62,12 @@ def with_book_to_market(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_fundamentals(parsed: DataFrame, clean_universe: DataFrame, as_of=None) -> DataFrame:
+def latest_fundamentals(parsed: DataFrame, clean_universe: DataFrame, as_of=None, by=()) -> DataFrame:
     """Per listed symbol, its latest valid response (optionally strictly before ``as_of``).
 
+    ``as_of`` may be a column, such as the cut-off of a back-test run carried
+    on each row with the run's key in ``by``.
+
     Output: symbol, sector, fetch_id, fetched_at, market_cap,
     book_value_per_share, shares_outstanding, equity, book_to_market.
     """
@@ -74,10 +77,10 @@ def latest_fundamentals(parsed: DataFrame, clean_universe: DataFrame, as_of=None
     latest = F.max_by(
         F.struct("fetch_id", "fetched_at", *_FIELDS), F.struct("fetched_at", "fetch_id")
     )
-    snap = df.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.*")
+    snap = df.groupBy(*by, "symbol").agg(latest.alias("_r")).select(*by, "symbol", "_r.*")
     snap = snap.join(clean_universe, "symbol")
     return with_book_to_market(snap).select(
-        "symbol", "sector", "fetch_id", "fetched_at", *_FIELDS, "equity", "book_to_market"
+        *by, "symbol", "sector", "fetch_id", "fetched_at", *_FIELDS, "equity", "book_to_market"
     )
 
 
@@ -117,9 +120,9 @@ def fundamentals_history(parsed: DataFrame, clean_universe: DataFrame) -> DataFr
 
 
 def eligible_fundamentals(
-    fundamentals: DataFrame, min_bm: float = MIN_BOOK_TO_MARKET, min_cap: float = MIN_MARKET_CAP
+    fundamentals: DataFrame, min_bm: float = MIN_BOOK_TO_MARKET, min_cap: float = MIN_MARKET_CAP, by=()
 ) -> DataFrame:
     """Symbols usable for size and value sorts: |book_to_market| > min_bm and market_cap > min_cap."""
     return fundamentals.where(
         (F.abs("book_to_market") > F.lit(min_bm)) & (F.col("market_cap") > F.lit(min_cap))
-    ).select("symbol", "market_cap", "book_to_market")
+    ).select(*by, "symbol", "market_cap", "book_to_market")

@@ -16,21 +16,31 @@ from pyspark.sql import functions as F
 SERIES_KEYS = ("kind", "series")
 
 
-def calendar_row(dates: DataFrame) -> DataFrame:
-    """One row with ``_cal``: the sorted distinct dates of ``dates``."""
-    return dates.select("date").where(F.col("date").isNotNull()).agg(
-        F.sort_array(F.collect_set("date")).alias("_cal")
+def calendar_row(dates: DataFrame, by=()) -> DataFrame:
+    """One row (per ``by`` group) with ``_cal``: the sorted distinct dates of ``dates``."""
+    by = list(by)
+    return (
+        dates.select(*by, "date")
+        .where(F.col("date").isNotNull())
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_set("date")).alias("_cal"))
     )
 
 
-def expand_on_calendar(keys: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every row of ``keys`` repeated once per calendar date (adds ``date``)."""
-    cal = calendar_row(dates)
+def expand_on_calendar(keys: DataFrame, dates: DataFrame, by=()) -> DataFrame:
+    """Every row of ``keys`` repeated once per calendar date (adds ``date``).
+
+    With ``by`` each group has its own calendar, joined on the group keys;
+    the calendars table has one row per group.
+    """
+    by = list(by)
+    cal = calendar_row(dates, by)
     cols = keys.columns
-    return keys.crossJoin(F.broadcast(cal)).select(*cols, F.explode("_cal").alias("date"))
+    attached = keys.join(F.broadcast(cal), by) if by else keys.crossJoin(F.broadcast(cal))
+    return attached.select(*cols, F.explode("_cal").alias("date"))
 
 
-def densify(rows: DataFrame, dates: DataFrame, keys=SERIES_KEYS, on_calendar: bool = True) -> DataFrame:
+def densify(rows: DataFrame, dates: DataFrame, keys=SERIES_KEYS, on_calendar: bool = True, by=()) -> DataFrame:
     """One row per series and calendar date; value NULL where the series has none.
 
     ``rows`` holds keys, date and value with at most one row per key and date.
@@ -38,12 +48,13 @@ def densify(rows: DataFrame, dates: DataFrame, keys=SERIES_KEYS, on_calendar: bo
     are then dropped by a semi-join with the (broadcast, trading-day sized)
     calendar.
     """
-    keys = list(keys)
+    by = list(by)
+    keys = [*by, *keys]
     series = rows.select(*keys).distinct()
-    grid = expand_on_calendar(series, dates).withColumn("value", F.lit(None).cast("double"))
+    grid = expand_on_calendar(series, dates, by).withColumn("value", F.lit(None).cast("double"))
     observed = rows.select(*keys, "date", "value")
     if not on_calendar:
-        observed = observed.join(F.broadcast(dates.select("date").distinct()), "date", "left_semi")
+        observed = observed.join(F.broadcast(dates.select(*by, "date").distinct()), [*by, "date"], "left_semi")
     merged = grid.unionByName(observed).repartition(*keys)
     return merged.groupBy(*keys, "date").agg(F.max("value").alias("value"))
 
@@ -102,31 +113,32 @@ def interpolate_linear(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return df.select(*keys, "date", filled.alias("value"))
 
 
-def annualized_volatility(returns: DataFrame, periods: int = 252) -> DataFrame:
+def annualized_volatility(returns: DataFrame, periods: int = 252, by=()) -> DataFrame:
     """Sample standard deviation of each series' returns times sqrt(periods).
 
     Output: kind, series, observations, volatility (NULL with fewer than two returns).
     """
     n = F.count("ret")
     vol = F.when(n >= 2, F.stddev_samp("ret") * F.lit(float(periods) ** 0.5))
-    return returns.groupBy("kind", "series").agg(n.alias("observations"), vol.alias("volatility"))
+    return returns.groupBy(*by, "kind", "series").agg(n.alias("observations"), vol.alias("volatility"))
 
 
-def volatility_screen(volatility: DataFrame, max_vol: float = 0.2) -> DataFrame:
+def volatility_screen(volatility: DataFrame, max_vol: float = 0.2, by=()) -> DataFrame:
     """Stocks whose annualized volatility is below ``max_vol``: symbol, volatility."""
     return volatility.where(
         (F.col("kind") == "stock") & (F.col("volatility") < F.lit(max_vol))
-    ).select(F.col("series").alias("symbol"), "volatility")
+    ).select(*by, F.col("series").alias("symbol"), "volatility")
 
 
-def complete_dates(panel: DataFrame) -> DataFrame:
+def complete_dates(panel: DataFrame, by=()) -> DataFrame:
     """Dates on which every series has a value; stocks without any value are set aside first."""
-    series = Window.partitionBy(*SERIES_KEYS)
+    by = list(by)
+    series = Window.partitionBy(*by, *SERIES_KEYS)
     has_any = F.max(F.col("value").isNotNull()).over(series)
     counted = panel.withColumn("_keep", (F.col("kind") != "stock") | has_any).where("_keep")
     return (
-        counted.groupBy("date")
+        counted.groupBy(*by, "date")
         .agg(F.count("value").alias("_values"), F.count(F.lit(1)).alias("_series"))
         .where(F.col("_values") == F.col("_series"))
-        .select("date")
+        .select(*by, "date")
     )

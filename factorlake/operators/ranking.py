@@ -19,14 +19,19 @@ from factorlake.session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def global_rank(df: DataFrame, order_by: list, rank_col: str = "rank", total_col: str | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame, order_by: list, rank_col: str = "rank", total_col: str | None = None, by=()
+) -> DataFrame:
     """Add a 1-based rank by ``order_by`` ascending; ``order_by`` must be a total order.
 
-    Optionally add ``total_col`` with the number of rows. The sorted rows are
-    checkpointed so that the counted partitions and the ranked rows are the
-    same physical rows.
+    Optionally add ``total_col`` with the number of rows. With ``by`` the rank
+    and total restart in each group: rows are sorted by (by, order_by), and a
+    group's ranks are its global positions minus its first position. The
+    sorted rows are written once so that the counted partitions and the ranked
+    rows are the same physical rows.
     """
-    positioned = materialize(df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()))
+    by = list(by)
+    positioned = materialize(df.orderBy(*by, *order_by).withColumn("_id", F.monotonically_increasing_id()))
     positioned = positioned.withColumn("_part", F.shiftright("_id", _ROW_BITS))
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     every_partition = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,6 +43,14 @@ def global_rank(df: DataFrame, order_by: list, rank_col: str = "rank", total_col
     ranked = positioned.join(F.broadcast(offsets), "_part")
     local = F.col("_id") - F.shiftleft(F.col("_part"), _ROW_BITS)
     ranked = ranked.withColumn(rank_col, F.col("_offset") + local + F.lit(1))
+    if by:
+        groups = ranked.groupBy(*by).agg(F.min(rank_col).alias("_first"), F.count(F.lit(1)).alias("_group_n"))
+        ranked = (
+            ranked.join(groups, by)
+            .withColumn(rank_col, F.col(rank_col) - F.col("_first") + F.lit(1))
+            .withColumn("_total", F.col("_group_n"))
+            .drop("_first", "_group_n")
+        )
     if total_col:
         ranked = ranked.withColumn(total_col, F.col("_total"))
     return ranked.drop("_id", "_part", "_offset", "_total")

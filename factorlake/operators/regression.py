@@ -22,36 +22,38 @@ SINGULAR_TOLERANCE = 1e-12
 MIN_ROWS = 4
 
 
-def factor_matrix(panel: DataFrame, dates: DataFrame) -> DataFrame:
+def factor_matrix(panel: DataFrame, dates: DataFrame, by=()) -> DataFrame:
     """Wide factor values per sample date: date, rf, mkt_excess, smb, hml."""
-    f = panel.where(F.col("kind") == "factor").join(F.broadcast(dates), "date", "left_semi")
-    return f.groupBy("date").agg(
+    by = list(by)
+    f = panel.where(F.col("kind") == "factor").join(F.broadcast(dates), [*by, "date"], "left_semi")
+    return f.groupBy(*by, "date").agg(
         *[F.max(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in ("rf", *FACTORS)]
     )
 
 
-def stocks_with_values(panel: DataFrame) -> DataFrame:
+def stocks_with_values(panel: DataFrame, by=()) -> DataFrame:
     """Stock series with at least one non-NULL value: symbol."""
     return (
         panel.where((F.col("kind") == "stock") & F.col("value").isNotNull())
-        .select(F.col("series").alias("symbol"))
+        .select(*by, F.col("series").alias("symbol"))
         .distinct()
     )
 
 
-def regression_input(panel: DataFrame, dates: DataFrame, excess: bool = False) -> DataFrame:
+def regression_input(panel: DataFrame, dates: DataFrame, excess: bool = False, by=()) -> DataFrame:
     """Per stock and sample date: symbol, date, y, mkt_excess, smb, hml.
 
     With ``excess`` y is the stock's value minus the factor series rf. The
     factor matrix has one row per sample date (a trading-day bound) and is
     broadcast after a count check.
     """
-    x = broadcast_if_small(factor_matrix(panel, dates))
-    y = panel.where(F.col("kind") == "stock").join(F.broadcast(dates), "date", "left_semi")
-    joined = y.join(x, "date")
+    by = list(by)
+    x = broadcast_if_small(factor_matrix(panel, dates, by))
+    y = panel.where(F.col("kind") == "stock").join(F.broadcast(dates), [*by, "date"], "left_semi")
+    joined = y.join(x, [*by, "date"])
     target = F.col("value") - F.col("rf") if excess else F.col("value")
     return joined.select(
-        F.col("series").alias("symbol"), "date", target.alias("y"), *FACTORS
+        *by, F.col("series").alias("symbol"), "date", target.alias("y"), *FACTORS
     )
 
 
@@ -112,17 +114,18 @@ def _solve_named(df: DataFrame, keys: list) -> DataFrame:
     return df.select(*keys, *cols)
 
 
-def factor_regression(panel: DataFrame, dates: DataFrame, excess: bool = False) -> DataFrame:
+def factor_regression(panel: DataFrame, dates: DataFrame, excess: bool = False, by=()) -> DataFrame:
     """OLS with intercept of each stock's series on mkt_excess, smb and hml over ``dates``.
 
     ``panel`` is the interpolated long panel and ``dates`` the common sample.
     Output: symbol, alpha, beta_market, beta_smb, beta_hml, rsquared, n_obs,
     status ('ok', 'too_few_rows' or 'singular'; the numbers are NULL unless ok).
     """
-    data = regression_input(panel, dates, excess)
-    moments = data.groupBy("symbol").agg(*_moment_aggregates())
-    stocks = stocks_with_values(panel)
-    return _solve_named(stocks.join(moments, "symbol", "left"), ["symbol"])
+    by = list(by)
+    data = regression_input(panel, dates, excess, by)
+    moments = data.groupBy(*by, "symbol").agg(*_moment_aggregates())
+    stocks = stocks_with_values(panel, by)
+    return _solve_named(stocks.join(moments, [*by, "symbol"], "left"), [*by, "symbol"])
 
 
 def residuals(data: DataFrame, fits: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ BUDGET = 10_000.0
 PICKS = 10
 
 
-def fit_summary(fits: DataFrame) -> DataFrame:
+def fit_summary(fits: DataFrame, by=()) -> DataFrame:
     """One row over ok fits: fits, max_rsquared, max_alpha, mean_alpha, std_alpha."""
     ok = fits.where(F.col("status") == "ok")
     n = F.count(F.lit(1))
-    return ok.agg(
+    return ok.groupBy(*by).agg(
         n.alias("fits"),
         F.max("rsquared").alias("max_rsquared"),
         F.max("alpha").alias("max_alpha"),
@@ -27,60 +27,79 @@ def fit_summary(fits: DataFrame) -> DataFrame:
     )
 
 
-def _with_z(fits: DataFrame, summary: DataFrame) -> DataFrame:
+def _with_z(fits: DataFrame, summary: DataFrame, by=()) -> DataFrame:
+    """Ok fits with the summary attached (one summary row per ``by`` group) and std_from_mean."""
+    by = list(by)
     ok = fits.where(F.col("status") == "ok")
     raw = F.try_divide(F.abs(F.col("alpha") - F.col("mean_alpha")), F.when(F.col("std_alpha") != 0, F.col("std_alpha")))
-    return ok.crossJoin(F.broadcast(summary)).withColumn("std_from_mean", round_half_even(raw, 2))
+    attached = ok.join(F.broadcast(summary), by) if by else ok.crossJoin(F.broadcast(summary))
+    return attached.withColumn("std_from_mean", round_half_even(raw, 2))
 
 
-def alpha_outliers(fits: DataFrame, summary: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
+def alpha_outliers(fits: DataFrame, summary: DataFrame, z: float = OUTLIER_Z, by=()) -> DataFrame:
     """Ok fits whose rounded distance from the mean alpha is ``z`` or more standard deviations."""
-    return _with_z(fits, summary).where(F.col("std_from_mean") >= F.lit(z)).select(
-        "symbol", "alpha", "std_from_mean"
+    return _with_z(fits, summary, by).where(F.col("std_from_mean") >= F.lit(z)).select(
+        *by, "symbol", "alpha", "std_from_mean"
     )
 
 
 def objective_scores(
-    fits: DataFrame, summary: DataFrame, z: float = OUTLIER_Z, w_fit: float = W_FIT, w_alpha: float = W_ALPHA
+    fits: DataFrame,
+    summary: DataFrame,
+    z: float = OUTLIER_Z,
+    w_fit: float = W_FIT,
+    w_alpha: float = W_ALPHA,
+    by=(),
 ) -> DataFrame:
     """Ok fits that are not outliers, scored by distance from the best R-squared and alpha.
 
     The maxima come from ``summary``, taken before outliers were removed.
     Lower objective is better.
     """
-    scored = _with_z(fits, summary).where(
+    scored = _with_z(fits, summary, by).where(
         F.col("std_from_mean").isNull() | (F.col("std_from_mean") < F.lit(z))
     )
     objective = F.lit(w_fit) * F.pow(F.col("rsquared") - F.col("max_rsquared"), 2) + F.lit(w_alpha) * F.pow(
         F.col("alpha") - F.col("max_alpha"), 2
     )
     return scored.select(
-        "symbol", "alpha", "beta_market", "beta_smb", "beta_hml", "rsquared", "std_from_mean",
+        *by, "symbol", "alpha", "beta_market", "beta_smb", "beta_hml", "rsquared", "std_from_mean",
         objective.alias("objective"),
     )
 
 
-def shortlist(scores: DataFrame, n: int = PICKS) -> DataFrame:
+def shortlist(scores: DataFrame, n: int = PICKS, by=()) -> DataFrame:
     """The ``n`` lowest objectives (NULLs last, ties to the smaller symbol), ranked 1..n.
 
     Planned as a top-k (TakeOrderedAndProject): each partition keeps its own
-    n best rows, so only n rows per partition meet in the final task.
+    n best rows, so only n rows per partition meet in the final task. With
+    ``by`` the top n are taken per group.
     """
-    top = scores.orderBy(F.col("objective").asc_nulls_last(), F.col("symbol")).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("objective").asc_nulls_last(), F.col("symbol")))
+    by = list(by)
+    order = [F.col("objective").asc_nulls_last(), F.col("symbol")]
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        ranked = scores.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+        return ranked.select(*by, "rank", "symbol", "objective", "alpha", "rsquared")
+    top = scores.orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), "symbol", "objective", "alpha", "rsquared")
 
 
-def budget_allocation(picks: DataFrame, prices: DataFrame, budget: float = BUDGET, n: int = PICKS) -> DataFrame:
+def budget_allocation(
+    picks: DataFrame, prices: DataFrame, budget: float = BUDGET, n: int = PICKS, by=()
+) -> DataFrame:
     """Whole shares at the latest close for an equal split of the budget over ``n`` picks.
 
     shares = budget / n / price rounded half to even; subtotal = shares x price.
     ``prices`` is the output of ``latest_prices``.
     """
     target = F.lit(float(budget) / n)
-    joined = picks.join(prices.select("symbol", F.col("close").alias("price")), "symbol", "left")
+    by = list(by)
+    joined = picks.join(prices.select(*by, "symbol", F.col("close").alias("price")), [*by, "symbol"], "left")
     shares = F.bround(F.try_divide(target, F.col("price")), 0).cast("bigint")
     return joined.select(
+        *by,
         "symbol",
         shares.alias("shares"),
         "price",

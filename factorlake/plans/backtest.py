@@ -1,9 +1,13 @@
-"""Back-test: the whole analysis as of each refresh date, without look-ahead."""
+"""Back-test: the whole analysis as of each refresh date, without look-ahead.
 
-from __future__ import annotations
+All runs form one Spark plan keyed by ``run_date``: every row is tagged with
+each run that may see it (fetched before the run's cut-off, dated inside its
+one-year window), and every stage of the analysis groups, partitions and joins
+on the run key in front of its own keys. The runs table has one row per run
+date, so attaching it is a broadcast of a bounded list.
+"""
 
-import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +16,32 @@ from factorlake.functions import utc_date
 from factorlake.operators.closes import daily_closes, sector_candidates, sector_prices
 from factorlake.operators.fundamentals import latest_fundamentals
 from factorlake.operators.universe import universe_clean
-from factorlake.plans.analysis import EmptyPortfolioError, FactorAnalysis
+from factorlake.plans.analysis import FactorAnalysis
 from factorlake.session import materialize
 from factorlake.sources.payloads import candle_rows, parse_fundamentals
 
-ALLOCATION_SCHEMA = (
-    "run_date date, symbol string, shares bigint, price double, subtotal double, rsquared double, alpha double"
-)
+RUN_KEY = "run_date"
 
 
-def refresh_dates(fundamental_payloads: DataFrame) -> list[dt.date]:
-    """Distinct UTC fetch dates that fall on the 2nd or 15th of a month."""
-    days = fundamental_payloads.select(utc_date("fetched_at").alias("d")).distinct()
-    days = days.where(F.dayofmonth("d").isin(2, 15))
-    return sorted(r["d"] for r in days.collect())
+def refresh_dates(fundamental_payloads: DataFrame) -> DataFrame:
+    """Distinct UTC fetch dates that fall on the 2nd or 15th of a month: run_date."""
+    days = fundamental_payloads.select(utc_date("fetched_at").alias(RUN_KEY)).distinct()
+    return days.where(F.dayofmonth(RUN_KEY).isin(2, 15))
 
 
-def _cutoff(run_date: dt.date):
-    """Midnight UTC of the run date, as an instant."""
-    return F.lit(dt.datetime(run_date.year, run_date.month, run_date.day, tzinfo=dt.timezone.utc))
+def run_table(spark: SparkSession, fundamental_payloads: DataFrame, run_dates=None) -> DataFrame:
+    """One row per run: run_date, its cut-off instant (midnight UTC) and its price window."""
+    if run_dates is None:
+        runs = refresh_dates(fundamental_payloads)
+    else:
+        runs = spark.createDataFrame([(d,) for d in run_dates], f"{RUN_KEY} date")
+    midnight_utc = F.timestamp_micros(F.unix_date(RUN_KEY).cast("bigint") * F.lit(86_400_000_000))
+    return runs.select(
+        RUN_KEY,
+        midnight_utc.alias("_cutoff"),
+        F.add_months(RUN_KEY, -12).alias("_start"),
+        F.col(RUN_KEY).alias("_end"),
+    )
 
 
 def as_of_allocations(
@@ -41,46 +52,30 @@ def as_of_allocations(
     index_levels: DataFrame,
     tbill_rates: DataFrame,
     run_dates=None,
-    parallel_runs: int = 4,
 ) -> DataFrame:
     """Allocation per run date D from data fetched before D 00:00 UTC.
 
     Prices, index levels and bill rates are limited to [D - 1 year, D); the
     sector calendars and the missing-close rule are recomputed inside that
-    window. Payloads are parsed once and reused by every run. A run whose data
-    leaves a portfolio empty, or has no fundamentals, contributes no rows.
-    Output: run_date plus the allocation columns.
+    window. A run whose data leaves a portfolio empty, or has no
+    fundamentals, contributes no rows. Output: run_date plus the allocation
+    columns.
     """
+    by = [RUN_KEY]
+    runs = materialize(run_table(spark, fundamental_payloads, run_dates))
+    seen = F.broadcast(runs)
     clean = materialize(universe_clean(universe))
-    parsed = materialize(parse_fundamentals(fundamental_payloads))
-    candles = materialize(
-        candle_rows(candle_payloads).join(clean.select("symbol"), "symbol", "left_semi").drop("landed_at")
-    )
-    if run_dates is None:
-        run_dates = refresh_dates(fundamental_payloads)
 
-    def one_run(run_date: dt.date) -> DataFrame | None:
-        cutoff = _cutoff(run_date)
-        start = F.add_months(F.lit(run_date), -12)
-        fundamentals = materialize(latest_fundamentals(parsed, clean, as_of=cutoff))
-        if fundamentals.isEmpty():
-            return None
-        closes = daily_closes(candles.where(F.col("fetched_at") < cutoff))
-        prices = materialize(sector_prices(sector_candidates(closes, clean, start, F.lit(run_date))))
-        run = FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, start=start, end=F.lit(run_date))
-        try:
-            allocation = run.run()
-        except EmptyPortfolioError:
-            return None
-        return allocation.select(F.lit(run_date).alias("run_date"), "*")
+    parsed = parse_fundamentals(fundamental_payloads).join(seen, F.col("fetched_at") < F.col("_cutoff"))
+    fundamentals = materialize(latest_fundamentals(parsed, clean, by=by))
+
+    candles = candle_rows(candle_payloads).join(clean.select("symbol"), "symbol", "left_semi")
+    visible = (F.col("fetched_at") < F.col("_cutoff")) & (F.col("date") >= F.col("_start")) & (F.col("date") < F.col("_end"))
+    candles = candles.join(seen, visible)
+    closes = daily_closes(candles, by)
+    prices = materialize(sector_prices(sector_candidates(closes, clean, by=by), by=by))
 
-    # Runs are independent Spark jobs; submitting a few at once keeps the
-    # cluster busy while each run's small stages finish.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(run_dates)))) as pool:
-        results = [r for r in pool.map(one_run, run_dates) if r is not None]
-    if not results:
-        return spark.createDataFrame([], ALLOCATION_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    windows = runs.select(RUN_KEY, "_start", "_end")
+    run = FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, by=by, windows=windows)
+    complete = run.complete_groups()
+    return run.allocation.join(complete, by, "left_semi")

@@ -31,3 +31,32 @@ def test_run_ignores_later_data(spark, landed):
     assert got == rows(truncated)
     assert got and all(r[0] == RUN for r in got)
     assert len(got) <= 10
+
+
+def test_keyed_runs_equal_separate_runs(spark, landed):
+    from factorlake.operators.closes import daily_closes, sector_candidates, sector_prices
+    from factorlake.operators.fundamentals import latest_fundamentals
+    from factorlake.operators.universe import universe_clean
+    from factorlake.plans.analysis import FactorAnalysis
+    from factorlake.sources.payloads import candle_rows, parse_fundamentals
+
+    run_dates = [dt.date(2026, 3, 2), dt.date(2026, 6, 15)]
+    keyed = rows(as_of_allocations(spark, *landed.values(), run_dates=run_dates))
+    clean = universe_clean(landed["universe"])
+    parsed = parse_fundamentals(landed["fundamental_payloads"])
+    candles = candle_rows(landed["candle_payloads"])
+    separate = []
+    for d in run_dates:
+        cut = F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc))
+        start = F.add_months(F.lit(d), -12)
+        fundamentals = latest_fundamentals(parsed, clean, as_of=cut)
+        closes = daily_closes(candles.where(F.col("fetched_at") < cut))
+        prices = sector_prices(sector_candidates(closes, clean, start, F.lit(d)))
+        single = FactorAnalysis(
+            fundamentals, prices, landed["index_levels"], landed["tbill_rates"], start=start, end=F.lit(d)
+        )
+        separate += [(d, *r) for r in rows(single.allocation)]
+    assert len(keyed) == len(separate) > 0
+    for a, b in zip(keyed, sorted(separate)):
+        assert a[:3] == b[:3]
+        assert a[3:] == pytest.approx(b[3:], rel=1e-9, abs=1e-12)
