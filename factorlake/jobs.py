@@ -287,6 +287,12 @@ def residuals(spark: SparkSession, root: str) -> DataFrame:
     return rg.residuals(a.regression_input, a.fits)
 
 
+def return_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's daily return split into alpha, factor contributions and residual."""
+    a = analysis(spark, root)
+    return rg.return_attribution(a.regression_input, a.fits)
+
+
 def rolling_factor_betas(spark: SparkSession, root: str) -> DataFrame:
     return rg.rolling_factor_betas(analysis(spark, root).regression_input)
 

@@ -150,6 +150,25 @@ def _noise_free_variance(var: Column, mean_square: Column) -> Column:
     return F.when(var > F.lit(VARIANCE_NOISE) * mean_square, var).otherwise(F.lit(0.0))
 
 
+def return_attribution(data: DataFrame, fits: DataFrame) -> DataFrame:
+    """Split each ok fit's daily return into alpha, factor contributions and residual.
+
+    Per stock and sample date: symbol, date, ret (the fitted y), alpha,
+    market = beta_market x mkt_excess, size = beta_smb x smb, value =
+    beta_hml x hml, residual; the five parts sum to ret.
+    """
+    ok = fits.where(F.col("status") == "ok").select("symbol", *FIT_COLUMNS[:4])
+    joined = data.join(ok, "symbol")
+    market = F.col("beta_market") * F.col("mkt_excess")
+    size = F.col("beta_smb") * F.col("smb")
+    value = F.col("beta_hml") * F.col("hml")
+    residual = F.col("y") - F.col("alpha") - market - size - value
+    return joined.select(
+        "symbol", "date", F.col("y").alias("ret"), "alpha",
+        market.alias("market"), size.alias("size"), value.alias("value"), residual.alias("residual"),
+    )
+
+
 def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
     """Trailing-window fits: per stock and date t with window - 1 earlier sample dates.
 

@@ -13,6 +13,9 @@ OUTLIER_Z = 6.0
 BUDGET = 10_000.0
 PICKS = 10
 
+# Hash buckets per group for the first level of a grouped top-k.
+TOP_K_BUCKETS = 64
+
 
 def fit_summary(fits: DataFrame, by=()) -> DataFrame:
     """One row over ok fits: fits, max_rsquared, max_alpha, mean_alpha, std_alpha."""
@@ -78,8 +81,13 @@ def shortlist(scores: DataFrame, n: int = PICKS, by=()) -> DataFrame:
     by = list(by)
     order = [F.col("objective").asc_nulls_last(), F.col("symbol")]
     if by:
+        # Two-level top-k: the n best of each hash bucket of symbols, then the n
+        # best of those per group. Exact, and no task ranks a whole group.
+        bucket = F.pmod(F.xxhash64("symbol"), F.lit(TOP_K_BUCKETS))
+        local = F.row_number().over(Window.partitionBy(*by, bucket).orderBy(*order))
+        candidates = scores.withColumn("_local", local).where(F.col("_local") <= n)
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        ranked = scores.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+        ranked = candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
         return ranked.select(*by, "rank", "symbol", "objective", "alpha", "rsquared")
     top = scores.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order))

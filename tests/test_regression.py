@@ -5,7 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from factorlake.operators.regression import factor_correlation, factor_regression, residuals, rolling_factor_betas
+from factorlake.operators.regression import (
+    factor_correlation,
+    factor_regression,
+    residuals,
+    return_attribution,
+    rolling_factor_betas,
+)
 
 D0 = dt.date(2026, 1, 5)
 
@@ -110,3 +116,18 @@ def test_factor_correlation_bounds(spark):
     assert got[("mkt_excess", "smb")] == pytest.approx(np.corrcoef(x[:, 0], x[:, 1])[0, 1], abs=1e-12)
     const = spark.createDataFrame([(1.0, 2.0, 3.0)] * 5, "mkt_excess double, smb double, hml double")
     assert all(r["correlation"] is None for r in factor_correlation(const).collect())
+
+
+def test_attribution_parts_sum_to_return(spark):
+    rng = np.random.default_rng(8)
+    n = 40
+    x = rng.normal(0, 0.01, size=(n, 3))
+    stocks = {"a": (0.001 + x @ [0.9, 0.4, -0.1] + rng.normal(0, 0.004, n)).tolist()}
+    panel, dates = panel_from(spark, [tuple(r) for r in x.tolist()], stocks)
+    data = fit_input(spark, panel, dates)
+    fits = factor_regression(panel, dates)
+    parts = return_attribution(data, fits).toPandas()
+    total = parts[["alpha", "market", "size", "value", "residual"]].sum(axis=1)
+    assert np.allclose(total, parts["ret"], atol=1e-15)
+    res = residuals(data, fits).toPandas().set_index("date")["residual"]
+    assert np.allclose(parts.set_index("date")["residual"].sort_index(), res.sort_index(), atol=1e-15)

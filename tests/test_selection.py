@@ -83,3 +83,21 @@ def test_market_level_needs_all_three(spark):
         "index_name string, date date, close double",
     )
     assert rows(market_level(closes)) == [(d1, 6.0), (d2, None)]
+
+
+def test_grouped_shortlist_matches_per_group(spark):
+    import random
+
+    random.seed(4)
+    data = []
+    for g in range(3):
+        for i in range(300):
+            obj = None if i % 50 == 0 else round(random.random(), 3)
+            data.append((g, f"s{i:03d}", obj, 0.1, 0.5))
+    scores = spark.createDataFrame(data, "g int, symbol string, objective double, alpha double, rsquared double")
+    got = rows(shortlist(scores, 10, by=["g"]), "g", "rank", "symbol")
+    expect = []
+    for g in range(3):
+        group = sorted((r for r in data if r[0] == g), key=lambda r: (r[2] is None, r[2] if r[2] is not None else 0, r[1]))
+        expect += [(g, k + 1, r[1]) for k, r in enumerate(group[:10])]
+    assert got == sorted(expect)
