@@ -9,7 +9,7 @@ from factorlake.functions import date_to_epoch_ms
 from factorlake.operators.universe import UNIVERSE_CLEAN_SQL
 from factorlake.sources.payloads import PARSED_CANDLES_SQL
 
-# Reference SQL (DuckDB dialect) of the close table and its derived queries.
+# Check SQL (DuckDB dialect) of the close table and its derived queries.
 DAILY_CLOSES_SQL = f"""
 SELECT symbol, date, close, fetch_id
 FROM ({PARSED_CANDLES_SQL})

@@ -10,7 +10,7 @@ from factorlake.sources.tables import MARKET_INDEX_CLOSES_SQL, MARKET_INDEX_NAME
 
 FACTOR_SERIES = ("rf", "mkt_excess", "smb", "hml")
 
-# Reference SQL (DuckDB dialect) of the market level and the daily risk-free
+# Check SQL (DuckDB dialect) of the market level and the daily risk-free
 # rate with default parameters, over the landed tables.
 MARKET_LEVEL_SQL = f"""
 WITH ix AS ({MARKET_INDEX_CLOSES_SQL})

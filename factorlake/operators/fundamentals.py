@@ -11,7 +11,7 @@ from factorlake.sources.payloads import PARSED_FUNDAMENTALS_SQL
 MIN_BOOK_TO_MARKET = 1e-5
 MIN_MARKET_CAP = 1e-4
 
-# Reference SQL (DuckDB dialect) of the snapshot, the screen and the buckets.
+# Check SQL (DuckDB dialect) of the snapshot, the screen and the buckets.
 FUNDAMENTALS_SNAPSHOT_SQL = f"""
 WITH clean AS ({UNIVERSE_CLEAN_SQL}),
 latest AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorlake.functions import canonical_symbol, normalize_sector
 
 
-# Reference SQL (DuckDB dialect) over the landed ``universe`` table, used as an
+# Check SQL (DuckDB dialect) over the landed ``universe`` table, used as an
 # independent check of the operators below.
 UNIVERSE_LINES_SQL = """
 SELECT replace(lower(trim(symbol)), '/', '.') AS symbol,

@@ -25,7 +25,7 @@ CANDLE_PAYLOAD_TYPE = (
     "volume: bigint, datetime: bigint>>, empty: boolean>"
 )
 
-# Reference SQL (DuckDB dialect) over the landed payload tables, an independent
+# Check SQL (DuckDB dialect) over the landed payload tables, an independent
 # check of the parsers below. Bare NaN tokens are rewritten to null first,
 # since DuckDB's JSON reader rejects them.
 FUNDAMENTAL_CLASSES_SQL = r"""

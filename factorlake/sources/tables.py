@@ -50,7 +50,7 @@ SCHEMAS = {
 MARKET_INDEX_NAMES = ("^NDX", "^NYA", "^XMI")
 
 
-# Reference SQL (DuckDB dialect) of the default index and bill-rate readers.
+# Check SQL (DuckDB dialect) of the default index and bill-rate readers.
 MARKET_INDEX_CLOSES_SQL = """
 SELECT DISTINCT index_symbol AS index_name, trade_date AS date,
        CASE WHEN isnan(close) THEN NULL ELSE close END AS close

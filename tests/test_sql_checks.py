@@ -1,4 +1,4 @@
-"""Spark jobs against DuckDB running the library's reference SQL on the landed tables."""
+"""Spark jobs against DuckDB running the library's check SQL on the landed tables."""
 
 import datetime as dt
 import math
@@ -57,7 +57,7 @@ def norm(v):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_check_sql(spark, data_root, scale, name):
     root = os.path.join(data_root, scale)
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
