@@ -239,50 +239,62 @@ def analysis(spark: SparkSession, root: str, **params) -> FactorAnalysis:
 
 
 def portfolio_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price-weighted level of each of the six portfolios per date (one share of each priced member)."""
     return analysis(spark, root).portfolio_prices
 
 
 def aligned_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks, portfolios, indices and the market on one common calendar, NULL where a series has no value."""
     return analysis(spark, root).aligned_panel
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' last known value carried forward over gaps."""
     return analysis(spark, root).forward_filled
 
 
 def simple_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily simple returns of every series on forward-filled values, the panel's first date removed."""
     return analysis(spark, root).returns
 
 
 def annualized_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Annualized volatility of each series' daily returns."""
     return analysis(spark, root).volatility
 
 
 def volatility_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks whose annualized volatility is below 0.2 (off in the analysis by default)."""
     return pn.volatility_screen(analysis(spark, root).volatility)
 
 
 def factor_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market excess, SMB and HML factor returns before gap filling."""
     return analysis(spark, root).factor_returns
 
 
 def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
+    """The regression panel: returns and factors with gaps filled linearly by row position."""
     return analysis(spark, root).regression_panel
 
 
 def complete_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The common regression sample: dates on which every series and factor has a value."""
     return analysis(spark, root).sample_dates
 
 
 def factor_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Three-factor OLS fit of every stock over the common sample (raw returns)."""
     return analysis(spark, root).fits
 
 
 def excess_return_fits(spark: SparkSession, root: str) -> DataFrame:
+    """Three-factor OLS fit of every stock on returns in excess of the risk-free rate."""
     return analysis(spark, root, excess=True).fits
 
 
 def residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Per ok fit and sample date, the fitted return and the part the model does not explain."""
     a = analysis(spark, root)
     return rg.residuals(a.regression_input, a.fits)
 
@@ -294,40 +306,49 @@ def return_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_factor_betas(spark: SparkSession, root: str) -> DataFrame:
+    """Three-factor fits over a trailing window of 60 sample dates, per stock and date."""
     return rg.rolling_factor_betas(analysis(spark, root).regression_input)
 
 
 def factor_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise correlations of the three factors over the regression sample."""
     a = analysis(spark, root)
     return rg.factor_correlation(rg.factor_matrix(a.regression_panel, a.sample_dates))
 
 
 def sector_fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean exposures and fit quality of the ok fits per sector."""
     a = analysis(spark, root)
     return rg.sector_fit_summary(a.fits, un.universe_clean(_t(spark, root, "universe")))
 
 
 def fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, best R-squared, best alpha, mean and standard deviation of alpha over ok fits."""
     return analysis(spark, root).fit_summary
 
 
 def alpha_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Fits whose alpha lies six or more standard deviations from the mean; dropped from scoring."""
     return analysis(spark, root).alpha_outliers
 
 
 def objective_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scored report: every remaining fit with its distance from the best R-squared and alpha."""
     return analysis(spark, root).objective_scores
 
 
 def shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """The ten lowest objectives."""
     return analysis(spark, root).shortlist
 
 
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Whole shares at the latest close for an equal split of 10,000 over the shortlist."""
     return analysis(spark, root).allocation
 
 
 def portfolio_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Number of picks and total cost of the allocation."""
     return analysis(spark, root).cost
 
 
@@ -367,16 +388,19 @@ def as_of_allocations(spark: SparkSession, root: str) -> DataFrame:
 
 # Monitoring
 def approximate_breakpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate decile breakpoints of book-to-market and market cap."""
     return mon.approximate_breakpoints(eligible_fundamentals(spark, root))
 
 
 def approximate_fetched_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and UTC day: responses and approximate distinct symbols requested."""
     return mon.approximate_fetched_symbols(
         _t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads")
     )
 
 
 def approximate_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: approximate 5%, 50% and 95% quantiles of stock returns."""
     return mon.approximate_return_quantiles(analysis(spark, root).returns)
 
 
