@@ -77,7 +77,7 @@ def refresh_market_data(
     """
     base = location.rstrip("/")
     rejects = quarantine(fundamental_payloads, candle_payloads)
-    rejects.repartition("source").write.mode("overwrite").partitionBy("source").parquet(f"{base}/quarantine")
+    rejects.write.mode("overwrite").partitionBy("source").parquet(f"{base}/quarantine")
 
     fundamentals = refresh_fundamentals(universe, fundamental_payloads)
     write_table(fundamentals, f"{base}/fundamentals")
