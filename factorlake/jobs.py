@@ -25,6 +25,8 @@ from factorlake.operators.factors import market_level as _market_level
 from factorlake.plans import refresh as rf
 from factorlake.plans.analysis import FactorAnalysis
 from factorlake.plans.backtest import as_of_allocations as _as_of_allocations
+from factorlake.plans.backtest import as_of_analysis as _as_of_analysis
+from factorlake.plans.backtest import beta_drift as _beta_drift
 from factorlake.plans.upsert import price_history_upsert as _price_history_upsert
 from factorlake.session import materialize, new_run_dir
 from factorlake.sources import payloads as pl
@@ -386,6 +388,19 @@ def as_of_allocations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def beta_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and back-test run date: its exposures and their change since the previous run."""
+    run = _as_of_analysis(
+        spark,
+        _t(spark, root, "universe"),
+        _t(spark, root, "fundamental_payloads"),
+        _t(spark, root, "candle_payloads"),
+        _t(spark, root, "index_levels"),
+        _t(spark, root, "tbill_rates"),
+    )
+    return _beta_drift(run)
+
+
 # Monitoring
 def approximate_breakpoints(spark: SparkSession, root: str) -> DataFrame:
     """Approximate decile breakpoints of book-to-market and market cap."""

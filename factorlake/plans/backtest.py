@@ -9,7 +9,7 @@ date, so attaching it is a broadcast of a bounded list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions import utc_date
@@ -44,7 +44,7 @@ def run_table(spark: SparkSession, fundamental_payloads: DataFrame, run_dates=No
     )
 
 
-def as_of_allocations(
+def as_of_analysis(
     spark: SparkSession,
     universe: DataFrame,
     fundamental_payloads: DataFrame,
@@ -52,14 +52,13 @@ def as_of_allocations(
     index_levels: DataFrame,
     tbill_rates: DataFrame,
     run_dates=None,
-) -> DataFrame:
-    """Allocation per run date D from data fetched before D 00:00 UTC.
+) -> FactorAnalysis:
+    """The analysis of every run date as one ``FactorAnalysis`` keyed by run_date.
 
-    Prices, index levels and bill rates are limited to [D - 1 year, D); the
-    sector calendars and the missing-close rule are recomputed inside that
-    window. A run whose data leaves a portfolio empty, or has no
-    fundamentals, contributes no rows. Output: run_date plus the allocation
-    columns.
+    Each run sees fundamentals and candles fetched before its cut-off (D
+    00:00 UTC) and prices, index levels and bill rates dated in
+    [D - 1 year, D); the sector calendars and the missing-close rule are
+    recomputed inside that window.
     """
     by = [RUN_KEY]
     runs = materialize(run_table(spark, fundamental_payloads, run_dates))
@@ -76,6 +75,47 @@ def as_of_allocations(
     prices = materialize(sector_prices(sector_candidates(closes, clean, by=by), by=by))
 
     windows = runs.select(RUN_KEY, "_start", "_end")
-    run = FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, by=by, windows=windows)
-    complete = run.complete_groups()
-    return run.allocation.join(complete, by, "left_semi")
+    return FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, by=by, windows=windows)
+
+
+def as_of_allocations(
+    spark: SparkSession,
+    universe: DataFrame,
+    fundamental_payloads: DataFrame,
+    candle_payloads: DataFrame,
+    index_levels: DataFrame,
+    tbill_rates: DataFrame,
+    run_dates=None,
+) -> DataFrame:
+    """Allocation per run date D from data known before D.
+
+    A run whose data leaves a portfolio empty, or has no fundamentals,
+    contributes no rows. Output: run_date plus the allocation columns.
+    """
+    run = as_of_analysis(
+        spark, universe, fundamental_payloads, candle_payloads, index_levels, tbill_rates, run_dates
+    )
+    return run.allocation.join(run.complete_groups(), [RUN_KEY], "left_semi")
+
+
+def beta_drift(run: FactorAnalysis) -> DataFrame:
+    """How each stock's fitted exposures moved between consecutive back-test runs.
+
+    Over the ok fits of a keyed analysis: per stock and run date with an ok
+    fit at the stock's previous run date, the exposures and their changes.
+    Output: symbol, run_date, previous_run_date, beta_market, beta_smb,
+    beta_hml, alpha, d_beta_market, d_beta_smb, d_beta_hml, d_alpha. Each
+    stock's history is bounded by the number of run dates.
+    """
+    ok = run.fits.join(run.complete_groups(), [RUN_KEY], "left_semi").where(F.col("status") == "ok")
+    by_run = Window.partitionBy("symbol").orderBy(RUN_KEY)
+    cols = ["beta_market", "beta_smb", "beta_hml", "alpha"]
+    prev = ok.select(
+        "symbol", RUN_KEY, *cols,
+        F.lag(RUN_KEY).over(by_run).alias("previous_run_date"),
+        *[F.lag(c).over(by_run).alias(f"_p_{c}") for c in cols],
+    ).where(F.col("previous_run_date").isNotNull())
+    return prev.select(
+        "symbol", RUN_KEY, "previous_run_date", *cols,
+        *[(F.col(c) - F.col(f"_p_{c}")).alias(f"d_{c}") for c in cols],
+    )

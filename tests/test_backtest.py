@@ -60,3 +60,22 @@ def test_keyed_runs_equal_separate_runs(spark, landed):
     for a, b in zip(keyed, sorted(separate)):
         assert a[:3] == b[:3]
         assert a[3:] == pytest.approx(b[3:], rel=1e-9, abs=1e-12)
+
+
+def test_beta_drift_against_pandas(spark, landed):
+    from factorlake.plans.backtest import as_of_analysis, beta_drift
+
+    run_dates = [dt.date(2026, 3, 2), dt.date(2026, 4, 15), dt.date(2026, 6, 15)]
+    run = as_of_analysis(spark, *landed.values(), run_dates=run_dates)
+    fits = run.fits.where("status = 'ok'").toPandas().sort_values(["symbol", "run_date"])
+    got = beta_drift(run).toPandas().set_index(["symbol", "run_date"])
+    expected = 0
+    for sym, g in fits.groupby("symbol"):
+        g = g.reset_index(drop=True)
+        for i in range(1, len(g)):
+            r = got.loc[(sym, g.run_date[i])]
+            assert r.previous_run_date == g.run_date[i - 1]
+            assert r.d_beta_market == pytest.approx(g.beta_market[i] - g.beta_market[i - 1], abs=1e-12)
+            assert r.d_alpha == pytest.approx(g.alpha[i] - g.alpha[i - 1], abs=1e-12)
+            expected += 1
+    assert len(got) == expected > 0
