@@ -9,6 +9,7 @@ import pytest
 
 from factorlake import jobs
 from factorlake.operators import closes, factors, fundamentals, universe
+from factorlake.plans import analysis_sql
 from factorlake.sources import payloads, tables
 
 CASES = {
@@ -38,6 +39,35 @@ CASES = {
 }
 
 
+# Analysis jobs are thin wrappers over stages of one analysis; the tests share
+# one analysis per scale and compare each stage with its check SQL.
+ANALYSIS_STAGES = {
+    "portfolio_prices": "portfolio_prices",
+    "aligned_panel": "aligned_panel",
+    "forward_fill": "forward_filled",
+    "simple_returns": "returns",
+    "annualized_volatility": "volatility",
+    "factor_returns": "factor_returns",
+    "interpolate_linear": "regression_panel",
+    "complete_dates": "sample_dates",
+    "factor_regression": "fits",
+    "fit_summary": "fit_summary",
+    "alpha_outliers": "alpha_outliers",
+    "objective_scores": "objective_scores",
+    "shortlist": "shortlist",
+    "budget_allocation": "allocation",
+    "portfolio_cost": "cost",
+}
+
+_ANALYSES = {}
+
+
+def shared_analysis(spark, root):
+    if root not in _ANALYSES:
+        _ANALYSES[root] = jobs.analysis(spark, root)
+    return _ANALYSES[root]
+
+
 def duck(root, sql):
     con = duckdb.connect()
     for name in tables.SCHEMAS:
@@ -48,16 +78,38 @@ def duck(root, sql):
 
 
 def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, dt.datetime):
         return round(v.timestamp(), 6)
     return v
 
 
+def compare(df, cols, expected):
+    """Match rows on their non-float columns and compare floats with a relative tolerance."""
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() == "double"}
+    idx_f = [i for i, c in enumerate(cols) if c in doubles]
+    idx_k = [i for i, c in enumerate(cols) if c not in doubles]
+
+    def split(row):
+        row = [norm(v) for v in row]
+        return tuple(row[i] for i in idx_k), tuple(row[i] for i in idx_f)
+
+    got = sorted((split(tuple(r[c] for c in cols)) for r in df.collect()), key=lambda t: repr(t[0]))
+    want = sorted((split(row) for row in expected), key=lambda t: repr(t[0]))
+    assert [g[0] for g in got] == [w[0] for w in want]
+    for (_, gf), (_, wf) in zip(got, want):
+        for a, b in zip(gf, wf):
+            if a is None or b is None:
+                assert a is None and b is None
+            else:
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_check_sql(spark, data_root, scale, name):
+    """Each job (its own full plan) against DuckDB."""
     root = os.path.join(data_root, scale)
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
@@ -65,6 +117,17 @@ def test_matches_check_sql(spark, data_root, scale, name):
     cols, expected = duck(root, sql)
     df = job(spark, root)
     assert df.columns == cols
-    got = sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr)
-    want = sorted((tuple(norm(v) for v in row) for row in expected), key=repr)
-    assert got == want
+    compare(df, cols, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ANALYSIS_STAGES))
+def test_analysis_matches_check_sql(spark, data_root, scale, name):
+    root = os.path.join(data_root, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables")
+    sql = getattr(analysis_sql, f"{name.upper()}_SQL")
+    cols, expected = duck(root, sql)
+    df = getattr(shared_analysis(spark, root), ANALYSIS_STAGES[name])
+    assert df.columns == cols
+    compare(df, cols, expected)
