@@ -56,6 +56,23 @@ SELECT max(date) AS latest_date,
 FROM ({SECTOR_PRICES_SQL})
 """
 
+HEALTH_CARE_PRICES_SQL = f"""
+SELECT * FROM ({SECTOR_PRICES_SQL}) WHERE sector = 'Health_Care'
+"""
+
+WIDE_CELLS_SQL = f"""
+WITH p AS ({SECTOR_PRICES_SQL}),
+dates AS (SELECT DISTINCT sector, date FROM p),
+syms AS (SELECT DISTINCT sector, symbol FROM p)
+SELECT s.sector, s.symbol, d.date, p.close
+FROM syms s JOIN dates d USING (sector)
+LEFT JOIN p ON p.sector = s.sector AND p.symbol = s.symbol AND p.date = d.date
+"""
+
+LATEST_CLOSE_ALL_SQL = f"""
+SELECT symbol, max(date) AS date, arg_max(close, date) AS close FROM ({DAILY_CLOSES_SQL}) GROUP BY symbol
+"""
+
 # A symbol missing more closes than this on its sector's calendar is dropped.
 MAX_MISSING = 10
 

@@ -51,6 +51,38 @@ SELECT s.symbol, substr(s.size_bucket, 1, 1) || substr(v.value_bucket, 1, 1) AS
 FROM ({SIZE_BUCKETS_SQL}) s JOIN ({VALUE_BUCKETS_SQL}) v USING (symbol)
 """
 
+FUNDAMENTALS_AS_OF_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL}),
+latest AS (
+  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL})
+  WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT l.symbol, c.sector, l.fetch_id, l.fetched_at, l.market_cap, l.book_value_per_share,
+       l.shares_outstanding, l.book_value_per_share * l.shares_outstanding AS equity,
+       CASE WHEN l.market_cap <> 0 THEN l.book_value_per_share * l.shares_outstanding / l.market_cap END
+         AS book_to_market
+FROM latest l JOIN clean c USING (symbol)
+"""
+
+FUNDAMENTALS_HISTORY_SQL = f"""
+WITH listed AS (
+  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL}) WHERE symbol IN (SELECT symbol FROM ({UNIVERSE_CLEAN_SQL}))),
+marked AS (
+  SELECT *,
+    coalesce(lag(market_cap) OVER w IS NOT DISTINCT FROM market_cap
+             AND lag(book_value_per_share) OVER w IS NOT DISTINCT FROM book_value_per_share
+             AND lag(shares_outstanding) OVER w IS NOT DISTINCT FROM shares_outstanding
+             AND lag(fetch_id) OVER w IS NOT NULL, false) AS same
+  FROM listed WINDOW w AS (PARTITION BY symbol ORDER BY fetched_at, fetch_id)),
+starts AS (SELECT * FROM marked WHERE NOT same)
+SELECT symbol, fetched_at AS valid_from,
+  lead(fetched_at) OVER (PARTITION BY symbol ORDER BY fetched_at, fetch_id) AS valid_to,
+  fetch_id, market_cap, book_value_per_share, shares_outstanding,
+  book_value_per_share * shares_outstanding AS equity,
+  CASE WHEN market_cap <> 0 THEN book_value_per_share * shares_outstanding / market_cap END AS book_to_market
+FROM starts
+"""
+
 _FIELDS = ("market_cap", "book_value_per_share", "shares_outstanding")
 
 

@@ -7,6 +7,7 @@ SQL of the stages before it; tests compare the Spark stages with them.
 from factorlake.operators.closes import LATEST_PRICES_SQL, SECTOR_PRICES_SQL
 from factorlake.operators.factors import DAILY_RISK_FREE_SQL, MARKET_LEVEL_SQL
 from factorlake.operators.fundamentals import SIX_PORTFOLIOS_SQL
+from factorlake.operators.universe import UNIVERSE_CLEAN_SQL
 from factorlake.sources.tables import MARKET_INDEX_CLOSES_SQL
 
 PORTFOLIO_PRICES_SQL = f"""
@@ -113,22 +114,25 @@ keep AS (SELECT kind, series FROM i GROUP BY kind, series HAVING kind <> 'stock'
 SELECT date FROM i JOIN keep USING (kind, series) GROUP BY date HAVING count(value) = count(*)
 """
 
-FACTOR_REGRESSION_SQL = f"""
+def _fits_sql(target: str) -> str:
+    """Fit SQL with dependent variable ``target`` (an expression of y and rf)."""
+    return f"""
 WITH i AS ({INTERPOLATE_LINEAR_SQL}),
 d AS ({COMPLETE_DATES_SQL}),
 x AS (
   SELECT date,
+    max(CASE WHEN series = 'rf' THEN value END) AS rf,
     max(CASE WHEN series = 'mkt_excess' THEN value END) AS x1,
     max(CASE WHEN series = 'smb' THEN value END) AS x2,
     max(CASE WHEN series = 'hml' THEN value END) AS x3
   FROM i WHERE kind = 'factor' AND date IN (SELECT date FROM d) GROUP BY date),
 y AS (SELECT series AS symbol, date, value AS y FROM i WHERE kind = 'stock' AND date IN (SELECT date FROM d)),
 m AS (
-  SELECT symbol, count(y) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
+  SELECT symbol, count(t) AS n, avg(t) AS my, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
     var_pop(x1) AS c11, var_pop(x2) AS c22, var_pop(x3) AS c33,
     covar_pop(x1, x2) AS c12, covar_pop(x1, x3) AS c13, covar_pop(x2, x3) AS c23,
-    covar_pop(x1, y) AS g1, covar_pop(x2, y) AS g2, covar_pop(x3, y) AS g3, var_pop(y) AS vy
-  FROM y JOIN x USING (date) GROUP BY symbol),
+    covar_pop(x1, t) AS g1, covar_pop(x2, t) AS g2, covar_pop(x3, t) AS g3, var_pop(t) AS vy
+  FROM (SELECT symbol, date, {target} AS t, x1, x2, x3 FROM y JOIN x USING (date)) GROUP BY symbol),
 stocks AS (SELECT DISTINCT series AS symbol FROM i WHERE kind = 'stock' AND value IS NOT NULL),
 adj AS (
   SELECT s.symbol, m.*,
@@ -156,6 +160,67 @@ SELECT symbol,
 FROM beta
 """
 
+
+FACTOR_REGRESSION_SQL = _fits_sql("y")
+
+EXCESS_RETURN_FITS_SQL = _fits_sql("y - rf")
+
+_FIT_INPUT_SQL = f"""
+WITH i AS ({INTERPOLATE_LINEAR_SQL}),
+d AS ({COMPLETE_DATES_SQL}),
+x AS (
+  SELECT date,
+    max(CASE WHEN series = 'rf' THEN value END) AS rf,
+    max(CASE WHEN series = 'mkt_excess' THEN value END) AS mkt_excess,
+    max(CASE WHEN series = 'smb' THEN value END) AS smb,
+    max(CASE WHEN series = 'hml' THEN value END) AS hml
+  FROM i WHERE kind = 'factor' AND date IN (SELECT date FROM d) GROUP BY date)
+SELECT i.series AS symbol, x.date, i.value AS y, x.rf, x.mkt_excess, x.smb, x.hml
+FROM i JOIN x ON i.date = x.date WHERE i.kind = 'stock'
+"""
+
+RESIDUALS_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTOR_REGRESSION_SQL}) WHERE status = 'ok')
+SELECT symbol, date,
+  alpha + beta_market * mkt_excess + beta_smb * smb + beta_hml * hml AS fitted,
+  y - (alpha + beta_market * mkt_excess + beta_smb * smb + beta_hml * hml) AS residual
+FROM ({_FIT_INPUT_SQL}) JOIN f USING (symbol)
+"""
+
+RETURN_ATTRIBUTION_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTOR_REGRESSION_SQL}) WHERE status = 'ok')
+SELECT symbol, date, y AS ret, alpha,
+  beta_market * mkt_excess AS market, beta_smb * smb AS size, beta_hml * hml AS value,
+  y - alpha - beta_market * mkt_excess - beta_smb * smb - beta_hml * hml AS residual
+FROM ({_FIT_INPUT_SQL}) JOIN f USING (symbol)
+"""
+
+FACTOR_CORRELATION_SQL = f"""
+WITH x AS (SELECT DISTINCT date, mkt_excess, smb, hml FROM ({_FIT_INPUT_SQL})),
+pairs AS (
+  SELECT 'mkt_excess' AS factor_a, 'smb' AS factor_b, count(*) AS n,
+         covar_pop(mkt_excess, smb) AS c, var_pop(mkt_excess) AS va, var_pop(smb) AS vb FROM x
+  UNION ALL
+  SELECT 'mkt_excess', 'hml', count(*), covar_pop(mkt_excess, hml), var_pop(mkt_excess), var_pop(hml) FROM x
+  UNION ALL
+  SELECT 'smb', 'hml', count(*), covar_pop(smb, hml), var_pop(smb), var_pop(hml) FROM x)
+SELECT factor_a, factor_b, n AS n_obs,
+  CASE WHEN va > 0 AND vb > 0 AND n >= 2 THEN least(greatest(c / sqrt(va * vb), -1.0), 1.0) END AS correlation
+FROM pairs
+"""
+
+SECTOR_FIT_SUMMARY_SQL = f"""
+SELECT c.sector, count(*) AS fits, avg(alpha) AS mean_alpha, avg(beta_market) AS mean_beta_market,
+       avg(beta_smb) AS mean_beta_smb, avg(beta_hml) AS mean_beta_hml, avg(rsquared) AS mean_rsquared
+FROM ({FACTOR_REGRESSION_SQL}) f JOIN ({UNIVERSE_CLEAN_SQL}) c USING (symbol)
+WHERE status = 'ok' GROUP BY c.sector
+"""
+
+VOLATILITY_SCREEN_SQL = f"""
+SELECT series AS symbol, volatility FROM ({ANNUALIZED_VOLATILITY_SQL})
+WHERE kind = 'stock' AND volatility < 0.2
+"""
+
 FIT_SUMMARY_SQL = f"""
 SELECT count(*) AS fits, max(rsquared) AS max_rsquared, max(alpha) AS max_alpha,
        avg(alpha) AS mean_alpha, CASE WHEN count(*) >= 2 THEN stddev_samp(alpha) END AS std_alpha

@@ -5,15 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.operators.closes import MAX_MISSING, daily_closes, sector_candidates, sector_prices
-from factorlake.operators.fundamentals import latest_fundamentals
-from factorlake.operators.universe import universe_clean
+from factorlake.operators.closes import (
+    DAILY_CLOSES_SQL,
+    MAX_MISSING,
+    SECTOR_PRICES_SQL,
+    daily_closes,
+    sector_candidates,
+    sector_prices,
+)
+from factorlake.operators.fundamentals import FUNDAMENTALS_SNAPSHOT_SQL, latest_fundamentals
+from factorlake.operators.universe import UNIVERSE_CLEAN_SQL, universe_clean
 from factorlake.session import materialize
-from factorlake.sources.payloads import candle_rejects, candle_rows, fundamental_rejects, parse_fundamentals
+from factorlake.sources.payloads import (
+    CANDLE_REJECTS_SQL,
+    FUNDAMENTAL_REJECTS_SQL,
+    candle_rejects,
+    candle_rows,
+    fundamental_rejects,
+    parse_fundamentals,
+)
 from factorlake.sources.sinks import write_sector_partitions, write_table
 
 MANIFEST_SCHEMA = "dataset string, sector string, rows bigint"
 
+# Check SQL (DuckDB dialect) of the refresh manifest and the quality report.
+MANIFEST_SQL = f"""
+SELECT 'fundamentals' AS dataset, CAST(NULL AS VARCHAR) AS sector, count(*) AS rows
+FROM ({FUNDAMENTALS_SNAPSHOT_SQL})
+UNION ALL
+SELECT 'prices', sector, count(*) FROM ({SECTOR_PRICES_SQL}) GROUP BY sector
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH clean AS ({UNIVERSE_CLEAN_SQL}),
+f AS (SELECT symbol FROM ({FUNDAMENTALS_SNAPSHOT_SQL})),
+c AS (SELECT DISTINCT symbol FROM ({DAILY_CLOSES_SQL})),
+k AS (SELECT symbol, count(*) AS n FROM ({SECTOR_PRICES_SQL}) GROUP BY symbol),
+fr AS (SELECT cl.sector, count(DISTINCT r.fetch_id) AS n
+       FROM ({FUNDAMENTAL_REJECTS_SQL}) r JOIN clean cl USING (symbol) GROUP BY cl.sector),
+cr AS (SELECT cl.sector, count(DISTINCT r.fetch_id) AS n
+       FROM ({CANDLE_REJECTS_SQL}) r JOIN clean cl USING (symbol) GROUP BY cl.sector),
+per AS (
+  SELECT clean.sector, count(*) AS listed, count(f.symbol) AS with_fundamentals,
+         count(c.symbol) AS with_closes, count(k.symbol) AS kept, coalesce(sum(k.n), 0) AS closes
+  FROM clean LEFT JOIN f USING (symbol) LEFT JOIN c USING (symbol) LEFT JOIN k USING (symbol)
+  GROUP BY clean.sector)
+SELECT per.sector, listed, with_fundamentals, with_closes, kept, CAST(closes AS BIGINT) AS closes,
+       coalesce(fr.n, 0) AS fundamental_rejects, coalesce(cr.n, 0) AS candle_rejects
+FROM per LEFT JOIN fr USING (sector) LEFT JOIN cr USING (sector)
+"""
+
 
 def refresh_fundamentals(universe: DataFrame, fundamental_payloads: DataFrame, as_of=None) -> DataFrame:
     """Latest valid response per listed symbol, with equity and book-to-market."""

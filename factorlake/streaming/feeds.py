@@ -22,6 +22,9 @@ from factorlake.functions import hour_start_utc
 from factorlake.operators.closes import latest_prices, merge_closes
 from factorlake.operators.fundamentals import with_book_to_market
 from factorlake.sources.payloads import (
+    CANDLE_REJECTS_SQL,
+    FUNDAMENTAL_REJECTS_SQL,
+    PARSED_FUNDAMENTALS_SQL,
     candle_reject_rows,
     candle_rejects,
     candle_rows,
@@ -40,6 +43,32 @@ STORED_FUNDAMENTALS_SCHEMA = (
 LATEST_CLOSE_SCHEMA = "symbol string, date date, close double"
 WINDOWS_SCHEMA = "source string, window_start timestamp, responses bigint, late bigint, max_delay_seconds double"
 
+# Check SQL (DuckDB dialect) of the final tables the streams maintain.
+FUNDAMENTALS_LATEST_ANY_SQL = f"""
+SELECT symbol, fetch_id, fetched_at, market_cap, book_value_per_share, shares_outstanding,
+       book_value_per_share * shares_outstanding AS equity,
+       CASE WHEN market_cap <> 0 THEN book_value_per_share * shares_outstanding / market_cap END AS book_to_market
+FROM ({PARSED_FUNDAMENTALS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+QUARANTINE_SQL = f"""
+SELECT 'fundamentals' AS source, fetch_id, symbol, fetched_at, reason FROM ({FUNDAMENTAL_REJECTS_SQL})
+UNION ALL
+SELECT 'candles', fetch_id, symbol, fetched_at, reason FROM ({CANDLE_REJECTS_SQL})
+"""
+
+DELAY_WINDOWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'fundamentals' AS source, fetch_id, fetched_at, landed_at FROM fundamental_payloads
+  UNION ALL
+  SELECT DISTINCT 'candles', fetch_id, fetched_at, landed_at FROM candle_payloads),
+d AS (SELECT *, (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS delay FROM r)
+SELECT source, time_bucket(INTERVAL 1 HOUR, fetched_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       count(*) AS responses, count(*) FILTER (WHERE delay > 3600) AS late, max(delay) AS max_delay_seconds
+FROM d GROUP BY ALL
+"""
+
 
 def feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed payload table read as a stream: a folder of Parquet files, or one file.

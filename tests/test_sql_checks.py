@@ -9,8 +9,12 @@ import pytest
 
 from factorlake import jobs
 from factorlake.operators import closes, factors, fundamentals, universe
-from factorlake.plans import analysis_sql
+from factorlake.operators import regression as rg
+from factorlake.operators.universe import universe_clean
+from factorlake.plans import analysis_sql, refresh
 from factorlake.sources import payloads, tables
+from factorlake.sources.tables import read_table
+from factorlake.streaming import feeds
 
 CASES = {
     "universe_clean": (jobs.universe_clean, universe.UNIVERSE_CLEAN_SQL),
@@ -36,27 +40,47 @@ CASES = {
     "value_buckets": (jobs.value_buckets, fundamentals.VALUE_BUCKETS_SQL),
     "size_buckets": (jobs.size_buckets, fundamentals.SIZE_BUCKETS_SQL),
     "six_portfolios": (jobs.six_portfolios, fundamentals.SIX_PORTFOLIOS_SQL),
+    "fundamentals_as_of": (jobs.fundamentals_as_of, fundamentals.FUNDAMENTALS_AS_OF_SQL),
+    "fundamentals_history": (jobs.fundamentals_history, fundamentals.FUNDAMENTALS_HISTORY_SQL),
+    "refresh_one_sector": (jobs.refresh_one_sector, closes.HEALTH_CARE_PRICES_SQL),
+    "wide_to_long": (jobs.wide_to_long, closes.WIDE_CELLS_SQL),
+    "refresh_market_data": (jobs.refresh_market_data, refresh.MANIFEST_SQL),
+    "refresh_quality_report": (jobs.refresh_quality_report, refresh.QUALITY_REPORT_SQL),
+    "price_history_upsert": (jobs.price_history_upsert, closes.DAILY_CLOSES_SQL),
+    "candle_stream_ingest": (jobs.candle_stream_ingest, closes.DAILY_CLOSES_SQL),
+    "streaming_latest_close": (jobs.streaming_latest_close, closes.LATEST_CLOSE_ALL_SQL),
+    "fundamentals_stream_upsert": (jobs.fundamentals_stream_upsert, feeds.FUNDAMENTALS_LATEST_ANY_SQL),
+    "payload_stream_quarantine": (jobs.payload_stream_quarantine, feeds.QUARANTINE_SQL),
+    "landing_delay_windows": (jobs.landing_delay_windows, feeds.DELAY_WINDOWS_SQL),
+    "excess_return_fits": (jobs.excess_return_fits, analysis_sql.EXCESS_RETURN_FITS_SQL),
 }
 
 
 # Analysis jobs are thin wrappers over stages of one analysis; the tests share
 # one analysis per scale and compare each stage with its check SQL.
 ANALYSIS_STAGES = {
-    "portfolio_prices": "portfolio_prices",
-    "aligned_panel": "aligned_panel",
-    "forward_fill": "forward_filled",
-    "simple_returns": "returns",
-    "annualized_volatility": "volatility",
-    "factor_returns": "factor_returns",
-    "interpolate_linear": "regression_panel",
-    "complete_dates": "sample_dates",
-    "factor_regression": "fits",
-    "fit_summary": "fit_summary",
-    "alpha_outliers": "alpha_outliers",
-    "objective_scores": "objective_scores",
-    "shortlist": "shortlist",
-    "budget_allocation": "allocation",
-    "portfolio_cost": "cost",
+    "portfolio_prices": lambda a, spark, root: a.portfolio_prices,
+    "aligned_panel": lambda a, spark, root: a.aligned_panel,
+    "forward_fill": lambda a, spark, root: a.forward_filled,
+    "simple_returns": lambda a, spark, root: a.returns,
+    "annualized_volatility": lambda a, spark, root: a.volatility,
+    "volatility_screen": lambda a, spark, root: __import__(
+        "factorlake.operators.panel", fromlist=["x"]).volatility_screen(a.volatility),
+    "factor_returns": lambda a, spark, root: a.factor_returns,
+    "interpolate_linear": lambda a, spark, root: a.regression_panel,
+    "complete_dates": lambda a, spark, root: a.sample_dates,
+    "factor_regression": lambda a, spark, root: a.fits,
+    "residuals": lambda a, spark, root: rg.residuals(a.regression_input, a.fits),
+    "return_attribution": lambda a, spark, root: rg.return_attribution(a.regression_input, a.fits),
+    "factor_correlation": lambda a, spark, root: rg.factor_correlation(rg.factor_matrix(a.regression_panel, a.sample_dates)),
+    "sector_fit_summary": lambda a, spark, root: rg.sector_fit_summary(
+        a.fits, universe_clean(read_table(spark, root, "universe"))),
+    "fit_summary": lambda a, spark, root: a.fit_summary,
+    "alpha_outliers": lambda a, spark, root: a.alpha_outliers,
+    "objective_scores": lambda a, spark, root: a.objective_scores,
+    "shortlist": lambda a, spark, root: a.shortlist,
+    "budget_allocation": lambda a, spark, root: a.allocation,
+    "portfolio_cost": lambda a, spark, root: a.cost,
 }
 
 _ANALYSES = {}
@@ -128,6 +152,6 @@ def test_analysis_matches_check_sql(spark, data_root, scale, name):
         pytest.skip(f"no {scale} tables")
     sql = getattr(analysis_sql, f"{name.upper()}_SQL")
     cols, expected = duck(root, sql)
-    df = getattr(shared_analysis(spark, root), ANALYSIS_STAGES[name])
+    df = ANALYSIS_STAGES[name](shared_analysis(spark, root), spark, root)
     assert df.columns == cols
     compare(df, cols, expected)
