@@ -80,8 +80,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     then parse every payload alone. Large tables have many splits already and
     are returned unchanged, so no big table is ever shuffled here.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as planned.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
