@@ -1,4 +1,4 @@
-"""Where jobs put their shared work files."""
+"""Where jobs put their shared work files (the storage paths are made up for the test)."""
 
 from factorlake.session import checkpoint_dir, work_root
 
