@@ -16,21 +16,26 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorlake.llm.words import blocks
+
 SENTENCE_PENALTY = 4.0  # in tokens of padding
 SPLIT_PENALTY = 64.0
 SPLIT_EVERY = 32  # inside sentences longer than SPLIT_OVER there is a place to cut at each of so many tokens
 SPLIT_OVER = 256
 SENTENCE_ENDS = (".", "!", "?")
-STREAM_TOKENS = 2_000_000  # so many tokens are held at most before finished windows are handed on, or one document
-CACHED_CHUNKS = 1_000_000
+STREAM_TOKENS = 2_000_000  # with so many tokens waiting, finished windows are handed on
+CACHED_CHUNKS = 1_500_000
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -38,8 +43,9 @@ PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 class ChunkEncoder:
     """Token ids of texts by way of a cache of their space-separated chunks.
 
-    It holds for tokenizers that never join text across white space. A chunk goes
-    through the tokenizer's own normalizer, pre-tokenizer and model.
+    It holds for tokenizers that never join text across white space. New chunks go
+    together through the tokenizer's own normalizer and pre-tokenizer, and every
+    new piece through its model. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,38 +54,62 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks: dict[bytes, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        known = self.pieces.get(piece)
+        if known is None:
+            known = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+        return known
 
-    def _ids(self, chunk: bytes) -> list[int]:
-        text = chunk.decode()
-        if any(s in chunk for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _learn_singly(self, new: Iterable[bytes]) -> None:
+        for chunk in new:
+            self.chunks[chunk] = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, new: list[bytes]) -> None:
+        text = b" ".join(new).decode()
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
-        ids = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            ids += known
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        lengths = [len(chunk) + 1 for chunk in text.split(" ")]
+        if len(lengths) != len(new):  # the normalizer made white space of something else
+            return self._learn_singly(new)
+        ids: list[list[bytes]] = [[] for _ in new]
+        at, end = 0, lengths[0]
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= end:
+                at += 1
+                end += lengths[at]
+            ids[at].append(self._piece(piece))
+        self.chunks.update(zip(new, map(b"".join, ids)))
+
+    def encode(self, block: list[bytes]) -> list[bytes]:
+        """The ids of each text."""
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
             self.pieces.clear()
-        words, chunks = (text or "").encode().split(), self.chunks
-        for word in set(words).difference(chunks):
-            chunks[word] = np.array(self._ids(word), "<u4").tobytes()
-        return b"".join(map(chunks.__getitem__, words))
+        split = [text.split() for text in block]
+        new = set(chain.from_iterable(split)).difference(self.chunks)
+        odd = {c for c in new if not c.isascii() and len(c.decode().split()) != 1 or any(s in c for s in self.special)}
+        self._learn_singly(odd)
+        if new := list(new - odd):
+            self._learn(new)
+        return [b"".join(map(self.chunks.__getitem__, words)) for words in split]
+
+
+def sentence_ends(encoder: ChunkEncoder) -> np.ndarray:
+    """By id: whether the token ends a sentence."""
+    ends = np.zeros(encoder.tokenizer.get_vocab_size() + 1, bool)
+    for ids in encoder.encode([f"a{mark}".encode() for mark in SENTENCE_ENDS]):
+        ends[np.frombuffer(ids, "<u4")[-1]] = True
+    return ends
+
+
+@lru_cache(1)
+def shared_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """One encoder per process, so that later tasks find its cache filled."""
+    return ChunkEncoder(tokenizer_json)
+
 
-    def sentence_ends(self) -> np.ndarray:
-        """By id: whether the token ends a sentence."""
-        ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        for mark in SENTENCE_ENDS:
-            ends[self._ids(f"a{mark}".encode())[-1]] = True
-        return ends
 
 
 def places_to_cut(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,19 +196,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
     key_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, stream, held = ChunkEncoder(tokenizer_json), None, 0
-        ends = encoder.sentence_ends()
+        encoder, stream = shared_encoder(tokenizer_json), None
+        ends = sentence_ends(encoder)
         end = np.array([end_id], "<u4").tobytes()
         frame = lambda rows: pd.DataFrame(rows, columns=["doc_id", *[c.split()[0] for c in PIECES.split(", ")]])
         for batch in batches:
-            for key, text, home in zip(batch["doc_id"], batch["text"], batch["home"]):
-                stream = stream or Stream(length, int(home) << 36)
-                ids = np.frombuffer(encoder.encode(text) + end, "<u4")
-                stream.add(None if key is pd.NA or key != key else key, ids, ends)
-                held += len(ids)
-                if held >= STREAM_TOKENS:
+            keys = iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
+            if len(batch):
+                stream = stream or Stream(length, int(batch["home"].iat[0]) << 36)
+            for block in blocks(batch["text"]):
+                for ids in encoder.encode(block):
+                    stream.add(next(keys), np.frombuffer(ids + end, "<u4"), ends)
+                if stream.places[-1] >= STREAM_TOKENS:
                     yield frame(list(stream.settle(last=False)))
-                    held = stream.places[-1]
         if stream:
             yield frame(list(stream.settle(last=True)))
 
