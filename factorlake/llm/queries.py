@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.llm import languages, mixing, near_copies, packing, pii, quality, sharding, urls
+from factorlake.llm import katz, languages, mixing, near_copies, packing, pii, quality, sharding, urls
 
 # Rules of the page filter: all of com is allowed but for one site's English part, whose www host is allowed again;
 # under net, Spanish and French parts are blocked.
@@ -59,3 +59,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of copies of every document, by the Jaccard index of five-word shingles."""
     return near_copies.find_near_copies(_table(spark, folder, "documents"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a Katz backoff model."""
+    return katz.score_texts(_table(spark, folder, "documents"))
