@@ -2,11 +2,12 @@
 
 The similarity of two texts is the Jaccard index of their sets of five-word
 shingles. Equal texts are joined by hash first and count as one text. The others go
-through chosen-path joins: a text samples a few of its shingles per level, by hash
-values that all texts share, so that similar texts sample alike; texts that agree on
-the samples of all levels so far share a bucket. Buckets that are still large are
-split by a further level. In the last buckets all pairs are compared by their whole
-sets. Several independent runs bring the recall to its target.
+through chosen-path joins: at each level a text chooses the one of its shingles whose
+hash is least, with hashes that all texts share, so that similar texts mostly choose
+alike; texts that chose the same shingles at all levels so far share a bucket. Buckets
+that are still large are split by a further level. In the last buckets all pairs are
+compared by their whole sets. Several independent runs bring the recall to its target.
+A text has one place per run at every level, so a large group never multiplies rows.
 
 Defined results: letter case and white space don't count. A text of one to four
 words is one shingle. Null texts and texts without a word link with nothing. Extra
@@ -24,23 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.graph import component_roots
+from factorlake.llm.tiles import TILE, groups, in_tiles, sides
 from factorlake.llm.words import blocks, numbered_words, window_hashes, word_hashes
 from factorlake.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SAMPLED = 2.0  # shingles that a text samples per level, on average
 FIRST_LEVELS, MOST_LEVELS = 2, 6
-SMALL_BUCKET = 64  # texts; larger buckets are split again while levels are left
-TILE = 1024  # texts on either side that one comparison takes
 DENSE = 4_000_000  # cells of a comparison's matrix held at once
 
 
 def runs_needed(recall: float) -> int:
     """Independent runs that find a pair at the threshold with probability ``recall``."""
-    shared = SAMPLED * 2 * SIMILARITY / (1 + SIMILARITY)  # samples that two texts of equal size have in common
-    found = (1 - math.exp(-shared)) ** FIRST_LEVELS
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+    return math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY**FIRST_LEVELS))
 
 
 def shingle_sets(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,40 +56,41 @@ def shingle_sets(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (keys & np.uint64(2**32 - 1)).astype(np.uint32), np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(block))
 
 
-def sampled_shingles(shingles: np.ndarray, sizes: np.ndarray, slots: int) -> list[np.ndarray]:
-    """Per text, its samples for all slots (levels of all runs) as slot * 2**32 + shingle."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    limit = np.repeat(np.minimum(2**32 - 1, 2**32 * SAMPLED / np.maximum(sizes, 1)).astype(np.uint32), sizes)
-    factors = np.random.default_rng(5).integers(0, 2**31, (slots, 2), np.uint32) * np.uint32(2) + np.uint32(1)
-    chosen = [np.flatnonzero((shingles ^ shift) * factor < limit) for factor, shift in factors]
-    where = np.concatenate(chosen)
-    codes = np.repeat(np.arange(slots, dtype=np.int64), [len(c) for c in chosen]) << 32 | shingles[where]
-    order = np.argsort(owner[where], kind="stable")
-    return np.split(codes[order], np.bincount(owner[where], minlength=len(sizes)).cumsum()[:-1])
+def chosen_shingles(shingles: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
+    """Per text (row) and slot (a level of a run), the hash of the chosen shingle."""
+    out = np.zeros((len(sizes), slots), np.uint32)
+    starts = (sizes.cumsum() - sizes)[sizes > 0]
+    factors = np.random.default_rng(5).integers(0, 2**31, (slots, 2)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+    for slot, (factor, shift) in enumerate(factors):
+        if len(starts):
+            mixed = (shingles ^ shift) * factor
+            out[sizes > 0, slot] = np.minimum.reduceat(mixed ^ (mixed >> np.uint32(15)), starts)
+    return out.view(np.int32)
 
 
 def _sketches(slots: int):
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        sets, samples = [], []
+        sets, chosen = [], []
         for block in blocks(texts):
             shingles, sizes = shingle_sets(block)
             sets += [s.tobytes() for s in np.split(shingles, sizes.cumsum()[:-1])]
-            samples += sampled_shingles(shingles, sizes, slots)
-        return pd.DataFrame({"shingles": pd.Series(sets, dtype=object), "samples": pd.Series(samples, dtype=object)})
+            chosen += list(chosen_shingles(shingles, sizes, slots))
+        return pd.DataFrame({"shingles": pd.Series(sets, dtype=object), "chosen": pd.Series(chosen, dtype=object)})
 
-    return F.pandas_udf(sketch, "shingles binary, samples array<long>")
+    return F.pandas_udf(sketch, "shingles binary, chosen array<int>")
 
 
 def _deeper(rows: DataFrame, level: int) -> DataFrame:
-    """Each row's path lengthened by each shingle that its text samples at this level."""
-    slot = F.col("run") * MOST_LEVELS + level
-    chosen = F.filter("samples", lambda x: F.shiftright(x, 32) == slot)
-    return rows.select("text_id", "run", "samples", F.explode(F.transform(chosen, lambda x: F.xxhash64("path", x))).alias("path"))
+    """Each row's path lengthened by the shingle that its text chooses at this level."""
+    return rows.withColumn("path", F.xxhash64("path", F.get("chosen", F.col("run") * MOST_LEVELS + level)))
 
 
-def _buckets(samples: DataFrame, runs: int) -> DataFrame:
-    """Texts (text_id) and the buckets (bucket) in which they meet others, with the bucket's size."""
-    rows = samples.select("text_id", "samples", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).withColumn("path", F.col("run").cast("long"))
+def _buckets(choices: DataFrame, runs: int) -> DataFrame:
+    """Texts (text_id) and the buckets (bucket) in which they meet others, with the bucket's size.
+
+    Buckets that don't fit a tile are split again while levels are left.
+    """
+    rows = choices.select("text_id", "chosen", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).withColumn("path", F.col("run").cast("long"))
     for level in range(FIRST_LEVELS):
         rows = _deeper(rows, level)
     found = []
@@ -102,12 +100,12 @@ def _buckets(samples: DataFrame, runs: int) -> DataFrame:
         sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("text_id"), 20)).alias("texts")).where("size > 1")
         sizes = materialize(sizes)
         last = level == MOST_LEVELS
-        kept = sizes.where(F.lit(last) | (F.col("size") <= SMALL_BUCKET)).groupBy("size", "texts").agg(F.min("path").alias("path")).drop("texts")
+        kept = sizes.where(F.lit(last) | (F.col("size") <= TILE)).groupBy("size", "texts").agg(F.min("path").alias("path")).drop("texts")
         found.append(rows.join(kept, "path").select("text_id", F.col("path").alias("bucket"), "size"))
-        large = sizes.where(F.col("size") > SMALL_BUCKET).select("path")
+        large = sizes.where(F.col("size") > TILE).select("path")
         if last or large.isEmpty():
             break
-        rows = _deeper(rows.join(large, "path").join(samples, "text_id"), level)
+        rows = _deeper(rows.join(large, "path").join(choices, "text_id"), level)
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
@@ -118,7 +116,11 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     """How many shingles each left set shares with each right one."""
     out = np.zeros((len(left), len(right)), np.float32)
     a, b = np.concatenate(left), np.concatenate(right)
-    common = np.intersect1d(a, b)
+    if left is right:  # only shingles of two or more sets count
+        common, times = np.unique(a, return_counts=True)
+        common = common[times > 1]
+    else:
+        common = np.intersect1d(a, b)
     cells = []
     for sets, items in ((left, a), (right, b)):
         place = np.searchsorted(common, items).clip(max=max(len(common) - 1, 0))
@@ -149,11 +151,12 @@ def bucket_links(texts: pd.DataFrame, bucket: int) -> pd.DataFrame:
     """Compares the texts of one tile of a bucket: per text, its links counted here and a text it is connected with."""
     texts = texts.drop_duplicates("text_id").reset_index(drop=True)
     sets = [np.frombuffer(s, np.uint32) for s in texts["shingles"]]
-    first = texts["block"].to_numpy() == texts["block"].min()
-    halves = (np.flatnonzero(first), np.flatnonzero(~first))
-    left, right = halves if len(halves[1]) else (halves[0], halves[0])
-    shared = shared_counts([sets[i] for i in left], [sets[i] for i in right])
+    left, right = sides(texts)
     sizes = np.array([len(s) for s in sets], np.float64)
+    left_sets = [sets[i] for i in left]
+    shared = shared_counts(left_sets, left_sets if left is right else [sets[i] for i in right])
+    if left is right:
+        np.fill_diagonal(shared, sizes)
     linked = shared >= SIMILARITY * (sizes[left][:, None] + sizes[right] - shared) - 1e-6
     linked &= left[:, None] != right
     if not linked.any():
@@ -176,47 +179,28 @@ def bucket_links(texts: pd.DataFrame, bucket: int) -> pd.DataFrame:
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Tile by tile; a tile's rows are neighbours but may lie in several batches."""
-    rest = None
-    for batch in batches:
-        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        ends = np.flatnonzero((rest["bucket"].diff() != 0) | (rest["tile"].diff() != 0))
-        for start, end in zip(ends[:-1], ends[1:]):
-            yield bucket_links(rest.iloc[start:end], rest["bucket"].iat[start])
-        rest = rest.iloc[ends[-1] :] if len(ends) else rest
-    if rest is not None and len(rest):
-        yield bucket_links(rest, rest["bucket"].iat[0])
+    for tile in groups(batches, ["bucket", "tile"]):
+        yield bucket_links(tile, tile["bucket"].iat[0])
 
 
 def text_links(sketched: DataFrame, recall: float) -> DataFrame:
     """Per distinct text and tile: links (links) and a text of the same group (near).
 
     ``sketched`` is a stored table with one row per distinct text: text_id,
-    shingles and samples.
+    shingles and chosen.
     """
-    buckets = materialize(_buckets(sketched.select("text_id", "samples"), runs_needed(recall)))
+    buckets = materialize(_buckets(sketched.select("text_id", "chosen"), runs_needed(recall)))
     places = buckets.groupBy("text_id").agg(F.collect_list(F.struct("bucket", "size")).alias("places"))
-    tiles = F.ceil(F.col("place.size") / TILE).cast("int")
     rows = (
         places.join(sketched.select("text_id", "shingles"), "text_id")
         .withColumn("buckets", F.col("places.bucket"))
-        .select("text_id", "shingles", "buckets", F.explode("places").alias("place"))
-        .withColumn("block", F.pmod(F.xxhash64("text_id"), tiles).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            F.col("place.bucket").alias("bucket"),
-            (F.least("block", "other") * F.lit(2**20).cast("long") + F.greatest("block", "other")).alias("tile"),
-            "block",
-            "text_id",
-            "buckets",
-            "shingles",
-        )
+        .select("text_id", "shingles", "buckets", F.inline("places"))
     )
-    rows = rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+    rows = in_tiles(rows, "bucket", F.col("size"), "text_id")
     return materialize(rows.mapInPandas(_compare, "text_id long, links long, near long"))
 
 
-def find_near_copies(docs: DataFrame, recall: float = 0.99) -> DataFrame:
+def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     """Every document's group of copies.
 
     Returns doc_id, text_hash, class_id (the smallest doc_id of the group, itself if
@@ -230,7 +214,7 @@ def find_near_copies(docs: DataFrame, recall: float = 0.99) -> DataFrame:
     # A text is known by its hash; its sets are taken from its first document.
     texts = materialize(sketched.where(~wordless).groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
     distinct = sketched.join(texts.select("text_hash", "first_id"), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    distinct = distinct.select(F.col("text_hash").alias("text_id"), "shingles", "samples")
+    distinct = distinct.select(F.col("text_hash").alias("text_id"), "shingles", "chosen")
 
     links = text_links(distinct, recall)
     roots = component_roots(links.select(F.col("text_id").alias("a"), F.col("near").alias("b")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.llm import katz, languages, mixing, near_copies, packing, pii, quality, sharding, urls
+from factorlake.llm import katz, languages, mixing, near_copies, packing, pii, quality, sharding, urls, vectors
 
 # Rules of the page filter: all of com is allowed but for one site's English part, whose www host is allowed again;
 # under net, Spanish and French parts are blocked.
@@ -64,3 +64,8 @@ def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a Katz backoff model."""
     return katz.score_texts(_table(spark, folder, "documents"))
+
+
+def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of near-duplicate embeddings for every vector."""
+    return vectors.find_near_vectors(_table(spark, folder, "embeddings"))
