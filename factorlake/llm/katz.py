@@ -1,13 +1,13 @@
 """Scoring texts with a Katz backoff language model learned from the same corpus.
 
-Words that make up at least a millionth of the training tokens are the model's
+Words that make up at least a hundred-thousandth of the training tokens are the model's
 vocabulary; all others form one class, within which a word's share follows its
 own count. Pairs of neighbours have Good-Turing discounted counts; what the
 discounts and the pruned pairs leave goes to single tokens, by backoff weights
 that make every context's probabilities add up to one.
 
 Both thresholds are shares of the corpus, so vocabulary and pairs that are sent to
-every task have at most 1,000,000 and 10,000,000 entries whatever its size. The
+every task have at most 100,000 and 1,000,000 entries whatever its size. The
 counts of all other words stay in tables, and blocks of texts get the counts of
 their words by a join.
 
@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from factorlake.llm.words import blocks, numbered_words, word_hashes
 from factorlake.session import materialize
 
-VOCABULARY_SHARE = 1e-6
-PAIR_SHARE = 1e-7
+VOCABULARY_SHARE = 1e-5
+PAIR_SHARE = 1e-6
 DISCOUNTED = 5  # counts up to this are discounted
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 16_000_000
 END = word_hashes([b"\n"])  # no word contains white space
 OTHER = 0  # the class of words outside the vocabulary
 
