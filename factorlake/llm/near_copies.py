@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from factorlake.llm.graph import component_roots
 from factorlake.llm.tiles import TILE, groups, in_tiles, sides
+from factorlake.llm.urls import MOST_FILTER_BITS, Filter
 from factorlake.llm.words import blocks, numbered_words, window_hashes, word_hashes
 from factorlake.session import materialize
 
@@ -183,16 +184,32 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield bucket_links(tile, tile["bucket"].iat[0])
 
 
-def text_links(sketched: DataFrame, recall: float) -> DataFrame:
+def _probably_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Fewer rows to shuffle before a join: those whose text_id may be in ``keys``.
+
+    A Bloom filter of the keys decides, if it is small enough for every task; else
+    all rows stay, and the join alone decides.
+    """
+    count = keys.count()
+    if Filter.bits_needed(count, 0.02) > MOST_FILTER_BITS:
+        return rows
+    bloom = Filter.of(keys.select(F.col("text_id").alias("key")), count, 0.02, seed=7)
+    return rows.where(bloom.passes(F.col("text_id"), bloom.row.scalar()))
+
+
+def text_links(choices: DataFrame, sets: DataFrame, recall: float) -> DataFrame:
     """Per distinct text and tile: links (links) and a text of the same group (near).
 
-    ``sketched`` is a stored table with one row per distinct text: text_id,
-    shingles and chosen.
+    ``choices`` has text_id, first_id and chosen, once for each distinct text;
+    ``sets`` has text_id, doc_id and shingles of all documents.
     """
-    buckets = materialize(_buckets(sketched.select("text_id", "chosen"), runs_needed(recall)))
+    buckets = materialize(_buckets(choices.select("text_id", "chosen"), runs_needed(recall)))
     places = buckets.groupBy("text_id").agg(F.collect_list(F.struct("bucket", "size")).alias("places"))
+    places = materialize(places.join(choices.select("text_id", "first_id"), "text_id"))
     rows = (
-        places.join(sketched.select("text_id", "shingles"), "text_id")
+        _probably_in(sets, places)
+        .join(places, "text_id")
+        .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .withColumn("buckets", F.col("places.bucket"))
         .select("text_id", "shingles", "buckets", F.inline("places"))
     )
@@ -213,10 +230,10 @@ def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     wordless = F.octet_length("shingles") == 0
     # A text is known by its hash; its sets are taken from its first document.
     texts = materialize(sketched.where(~wordless).groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
-    distinct = sketched.join(texts.select("text_hash", "first_id"), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    distinct = distinct.select(F.col("text_hash").alias("text_id"), "shingles", "chosen")
+    choices = sketched.select("text_hash", "doc_id", "chosen").join(texts.select("text_hash", "first_id"), "text_hash")
+    choices = materialize(choices.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(F.col("text_hash").alias("text_id"), "first_id", "chosen"))
 
-    links = text_links(distinct, recall)
+    links = text_links(choices, sketched.select(F.col("text_hash").alias("text_id"), "doc_id", "shingles"), recall)
     roots = component_roots(links.select(F.col("text_id").alias("a"), F.col("near").alias("b")))
     counts = links.groupBy("text_id").agg(F.sum("links").alias("n_links"))
     grouped = (

@@ -63,20 +63,24 @@ class Filter:
     def positions(key: Column, bits: int, hashes: int, seed: int) -> list[Column]:
         return [F.pmod(F.xxhash64(F.lit(seed * 64 + h), key), F.lit(bits)) for h in range(hashes)]
 
+    @staticmethod
+    def bits_needed(count: int, false_rate: float) -> int:
+        return max(1, math.ceil(count * max(1, round(-math.log2(false_rate))) / math.log(2) / WORD_BITS)) * WORD_BITS
+
     @classmethod
     def of(cls, keys: DataFrame, count: int, false_rate: float, seed: int) -> Filter:
         hashes = max(1, round(-math.log2(false_rate)))
-        words = max(1, math.ceil(count * hashes / math.log(2) / WORD_BITS))
-        if words * WORD_BITS > MOST_FILTER_BITS:
-            raise ValueError(f"{count} keys need a filter of {words * WORD_BITS} bits; at most {MOST_FILTER_BITS} are sent to every task")
-        spots = keys.select(F.explode(F.array(*cls.positions(F.col("key"), words * WORD_BITS, hashes, seed))).alias("spot"))
+        bits = cls.bits_needed(count, false_rate)
+        if bits > MOST_FILTER_BITS:
+            raise ValueError(f"{count} keys need a filter of {bits} bits; at most {MOST_FILTER_BITS} are sent to every task")
+        spots = keys.select(F.explode(F.array(*cls.positions(F.col("key"), bits, hashes, seed))).alias("spot"))
         set_bits = spots.select(
             F.floor(F.col("spot") / WORD_BITS).alias("word"),
             F.expr(f"shiftleft(1L, cast(spot % {WORD_BITS} as int))").alias("bits"),
         )
-        dense = set_bits.union(keys.sparkSession.range(words).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        dense = set_bits.union(keys.sparkSession.range(bits // WORD_BITS).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
         row = dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("words"))
-        return cls(words * WORD_BITS, hashes, seed, materialize(row))
+        return cls(bits, hashes, seed, materialize(row))
 
     def passes(self, key: Column, words: Column) -> Column:
         hit = F.lit(True)
