@@ -10,7 +10,7 @@ import xxhash
 
 # Words are runs of anything but ASCII white space; bytes.split() cuts UTF-8 text at exactly these.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def blocks(texts: Iterable[str | None], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
