@@ -25,8 +25,8 @@ def _col(c) -> Column:
 
 
 def canonical_symbol(c) -> Column:
-    """Trim, lower-case and write class shares with a dot: ' BRK/B' -> 'brk.b'."""
-    return F.replace(F.lower(F.trim(_col(c))), F.lit("/"), F.lit("."))
+    """Trim white space, lower-case and write class shares with a dot: ' BRK/B' -> 'brk.b'."""
+    return F.replace(F.lower(F.btrim(_col(c), F.lit(" \t\n\r\f\v"))), F.lit("/"), F.lit("."))
 
 
 def normalize_sector(c) -> Column:

@@ -363,11 +363,13 @@ def factor_analysis(spark: SparkSession, root: str, start=None, end=None, locati
     """
     run = location or new_run_dir(spark, "factor_analysis")
     universe = _t(spark, root, "universe")
-    rf.refresh_market_data(
+    manifest = rf.refresh_market_data(
         spark, universe, _t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads"), run,
         start=start, end=end,
     )
-    stored_prices = spark.read.parquet(f"{run}/prices").select("sector", "symbol", "date", "close")
+    # A reused location may hold sectors of earlier runs that this refresh didn't write.
+    refreshed = manifest.where("dataset = 'prices'").select("sector")
+    stored_prices = spark.read.parquet(f"{run}/prices").select("sector", "symbol", "date", "close").join(refreshed, "sector", "left_semi")
     stored_fundamentals = spark.read.parquet(f"{run}/fundamentals")
     a = FactorAnalysis(
         stored_fundamentals, stored_prices, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates"),

@@ -11,6 +11,7 @@ from factorlake.sources.payloads import candle_rejects, candle_rows
 from factorlake.sources.sinks import SnapshotTable
 
 STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
+RUNS_PER_MONTH = 1_000_000
 
 
 def landing_month(c="landed_at"):
@@ -24,26 +25,28 @@ def landing_batches(candle_payloads: DataFrame) -> list[int]:
     return sorted(r["b"] for r in candle_payloads.select(landing_month().alias("b")).distinct().collect())
 
 
-def apply_batch(table: SnapshotTable, batch: DataFrame, version: int, quarantine_root: str) -> None:
-    """Merge one batch of landed responses into version ``version`` of the table."""
-    merged = merge_closes(table.read(before=version), candle_rows(batch))
-    table.write(merged, version)
-    candle_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_root}/version={version}")
+def apply_batch(table: SnapshotTable, batch: DataFrame, version: int, quarantine: str) -> None:
+    """Quarantine a batch's unusable responses, then commit its merge as version ``version``."""
+    candle_rejects(batch).write.mode("overwrite").parquet(quarantine)
+    table.write(merge_closes(table.read(before=version), candle_rows(batch)), version)
 
 
 def price_history_upsert(spark: SparkSession, candle_payloads: DataFrame, location: str) -> DataFrame:
     """Apply landed responses month by month of landing and return the stored table.
 
-    Batches already committed under ``location`` are skipped, so a stopped run
-    resumes where it stopped. The merge keeps the latest response per (symbol,
-    date), so re-applying a batch changes nothing. Output: symbol, date, close,
+    ``candle_payloads`` is the whole landed table. A later run goes on with the last
+    applied month, since more rows may have landed in it, and keeps earlier months.
+    The merge keeps the latest response per (symbol, date), so re-applying a month
+    changes nothing else. A month's rejects are replaced as a whole, before the table
+    is committed, so a stop in between loses none. Output: symbol, date, close,
     fetch_id.
     """
-    table = SnapshotTable(spark, f"{location.rstrip('/')}/closes", STORED_CLOSES_SCHEMA)
-    done = set(table.versions())
-    for version, key in enumerate(landing_batches(candle_payloads)):
-        if version in done:
-            continue
-        batch = candle_payloads.where(landing_month() == F.lit(key))
-        apply_batch(table, batch, version, f"{location.rstrip('/')}/quarantine")
+    base = location.rstrip("/")
+    table = SnapshotTable(spark, f"{base}/closes", STORED_CLOSES_SCHEMA)
+    # A version is its month followed by a run number.
+    last = max(table.versions(), default=-1)
+    for month in landing_batches(candle_payloads):
+        if month >= last // RUNS_PER_MONTH:
+            version = max(last + 1, month * RUNS_PER_MONTH)
+            apply_batch(table, candle_payloads.where(landing_month() == F.lit(month)), version, f"{base}/quarantine/month={month}")
     return table.read().select("symbol", "date", "close", "fetch_id")

@@ -100,15 +100,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ticker list delivered as CSV with a header (Symbol, Sector[, name])."""
-    raw = spark.read.option("header", True).schema(
-        "Symbol string, Sector string, security_name string"
-    ).csv(path)
-    return raw.select(
-        F.col("Symbol").alias("symbol"),
-        F.col("Sector").alias("sector"),
-        F.col("security_name"),
-    )
+    """Read a ticker list delivered as CSV, by the names in its header: Symbol, Sector and optionally security_name."""
+    raw = spark.read.option("header", True).csv(path)
+    name = F.col("security_name") if "security_name" in map(str.lower, raw.columns) else F.lit(None).cast("string")
+    return raw.select(F.col("Symbol").alias("symbol"), F.col("Sector").alias("sector"), name.alias("security_name"))
 
 
 def read_index_levels(

@@ -72,3 +72,8 @@ def test_round_half_even_matches_numpy(spark):
     values = [1.015, 2.675, 5.995, 0.125, -0.125, 6.0049, 5.925]
     got = one(spark, round_half_even("x", 2), [(v,) for v in values], "x double")
     assert got == [float(np.round(v, 2)) for v in values]
+
+
+def test_symbols_lose_all_white_space_around(spark):
+    df = spark.createDataFrame([("\tBRK/B \n",)], "s string")
+    assert df.select(canonical_symbol("s")).first()[0] == "brk.b"

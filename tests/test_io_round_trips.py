@@ -19,6 +19,9 @@ def test_universe_csv_round_trip(spark, sf0001, tmp_path):
     back = read_universe_csv(spark, path)
     # CSV cannot tell an empty sector from a missing one; both are dropped by the cleaner.
     assert rows(universe_clean(back)) == rows(universe_clean(u))
+    swapped = str(tmp_path / "swapped")
+    u.select(F.col("sector").alias("Sector"), F.col("symbol").alias("Symbol")).write.option("header", True).csv(swapped)
+    assert rows(universe_clean(read_universe_csv(spark, swapped))) == rows(universe_clean(u))
 
 
 def test_report_round_trip(spark, tmp_path):

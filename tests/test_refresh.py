@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from factorlake import jobs
 from factorlake.operators.closes import daily_closes
 from factorlake.plans import refresh as rf
 from factorlake.plans.upsert import price_history_upsert
-from factorlake.sources.payloads import candle_rows
+from factorlake.sources.payloads import candle_rejects, candle_rows
 from factorlake.sources.tables import read_table
 from conftest import rows
 
@@ -59,10 +60,18 @@ def test_upsert_batches_restart(spark, landed, tmp_path):
     c = landed["candle_payloads"]
     loc = str(tmp_path / "upsert")
     expect = rows(daily_closes(candle_rows(c)), "symbol", "date", "close", "fetch_id")
-    # A first run that only saw the rows landed before March stops early.
-    early = c.where(F.col("landed_at") < F.lit("2026-03-01").cast("timestamp"))
-    price_history_upsert(spark, early, loc)
+    # Two runs stop within a month; more rows of that month land later.
+    for day in ("2026-03-01", "2026-03-10"):
+        price_history_upsert(spark, c.where(F.col("landed_at") < F.lit(day).cast("timestamp")), loc)
     got = price_history_upsert(spark, c, loc)
     assert rows(got, "symbol", "date", "close", "fetch_id") == expect
-    fresh = price_history_upsert(spark, c, str(tmp_path / "fresh"))
-    assert rows(fresh, "symbol", "date", "close", "fetch_id") == expect
+    rejects = spark.read.parquet(f"{loc}/quarantine")
+    assert rows(rejects.select("fetch_id")) == rows(candle_rejects(c).select("fetch_id"))
+
+
+def test_analysis_ignores_sectors_of_earlier_runs(spark, sf0001, landed, tmp_path):
+    reused = str(tmp_path / "reused")
+    fresh = rows(jobs.factor_analysis(spark, sf0001, location=reused))
+    stale = spark.read.parquet(f"{reused}/prices").where("sector = 'Health_Care'").drop("sector").withColumn("close", F.col("close") * 7)
+    stale.withColumn("symbol", F.concat("symbol", F.lit("x"))).write.parquet(f"{reused}/prices/sector=Gone")
+    assert rows(jobs.factor_analysis(spark, sf0001, location=reused)) == fresh
