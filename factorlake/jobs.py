@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.functions import utc_date
 from factorlake.operators import closes as cl
 from factorlake.operators import fundamentals as fd
 from factorlake.operators import monitoring as mon
@@ -20,19 +21,26 @@ from factorlake.operators import panel as pn
 from factorlake.operators import portfolios as pf
 from factorlake.operators import regression as rg
 from factorlake.operators import universe as un
+from factorlake.operators.adjustments import adjusted_returns as _adjusted_returns
 from factorlake.operators.factors import daily_risk_free as _daily_risk_free
 from factorlake.operators.factors import market_level as _market_level
+from factorlake.operators.selection import sector_neutral_shortlist as _sector_neutral_shortlist
+from factorlake.plans import performance as pe
 from factorlake.plans import refresh as rf
 from factorlake.plans.analysis import FactorAnalysis
+from factorlake.plans.analysis import analyze_stored_tables as _analyze_stored_tables
 from factorlake.plans.backtest import as_of_allocations as _as_of_allocations
 from factorlake.plans.backtest import as_of_analysis as _as_of_analysis
 from factorlake.plans.backtest import beta_drift as _beta_drift
+from factorlake.plans.backtest import run_allocations
 from factorlake.plans.upsert import price_history_upsert as _price_history_upsert
 from factorlake.session import materialize, new_run_dir
 from factorlake.sources import payloads as pl
+from factorlake.sources.sinks import write_sector_partitions
 from factorlake.sources.tables import read_index_levels as _read_index_levels
 from factorlake.sources.tables import read_table
 from factorlake.sources.tables import read_tbill as _read_tbill
+from factorlake.sources.wide import export_wide_tables as _export_wide_tables
 from factorlake.sources.wide import long_to_wide as _long_to_wide
 from factorlake.sources.wide import wide_to_long as _wide_to_long
 from factorlake.sources.wide import wide_sector_tables
@@ -43,6 +51,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return rf.refresh_fundamentals(_t(spark, root, "universe"), _t(spark, root, "fundamental_payloads"))
+
+
+def _closes(spark: SparkSession, root: str) -> DataFrame:
+    return rf.refresh_sector_prices(_t(spark, root, "universe"), _t(spark, root, "candle_payloads"))
+
+
 # Universe
 def universe_clean(spark: SparkSession, root: str) -> DataFrame:
     """One row per canonical symbol with its single normalized sector."""
@@ -97,8 +113,9 @@ def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 # Fundamentals
 def refresh_fundamentals(spark: SparkSession, root: str) -> DataFrame:
-    """The fundamentals snapshot: latest valid response per listed symbol."""
-    return rf.refresh_fundamentals(_t(spark, root, "universe"), _t(spark, root, "fundamental_payloads"))
+    """Store the fundamentals snapshot (latest valid response per listed symbol) and quarantine invalid responses."""
+    run = new_run_dir(spark, "refresh_fundamentals")
+    return rf.store_fundamentals(_t(spark, root, "universe"), _t(spark, root, "fundamental_payloads"), run)
 
 
 def fundamentals_history(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +133,7 @@ def fundamentals_as_of(spark: SparkSession, root: str, as_of: str = "2026-04-01
 
 def eligible_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     """Symbols usable for size and value sorting."""
-    return fd.eligible_fundamentals(refresh_fundamentals(spark, root))
+    return fd.eligible_fundamentals(_snapshot(spark, root))
 
 
 def value_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -137,36 +154,53 @@ def six_portfolios(spark: SparkSession, root: str) -> DataFrame:
 
 # Prices
 def refresh_sector_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Stored closes of listed symbols that pass the missing-close rule."""
-    return rf.refresh_sector_prices(_t(spark, root, "universe"), _t(spark, root, "candle_payloads"))
+    """Store the closes of listed symbols that pass the missing-close rule and quarantine rejected responses."""
+    run = new_run_dir(spark, "refresh_sector_prices")
+    return rf.store_sector_prices(_t(spark, root, "universe"), _t(spark, root, "candle_payloads"), run)
 
 
 def sparse_symbol_report(spark: SparkSession, root: str) -> DataFrame:
     """Each candidate symbol's gaps on its sector calendar and whether it is kept."""
-    universe = _t(spark, root, "universe")
-    clean = un.universe_clean(universe)
-    rows = pl.candle_rows(_t(spark, root, "candle_payloads")).join(clean.select("symbol"), "symbol", "left_semi")
-    return cl.symbol_coverage(cl.sector_candidates(cl.daily_closes(rows), clean))
+    clean = un.universe_clean(_t(spark, root, "universe"))
+    return cl.symbol_coverage(cl.sector_candidates(rf.stored_closes(_t(spark, root, "candle_payloads")), clean))
+
+
+def backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges to request again: every gap in a listed symbol's closes."""
+    clean = un.universe_clean(_t(spark, root, "universe"))
+    return cl.calendar_gaps(cl.sector_candidates(rf.stored_closes(_t(spark, root, "candle_payloads")), clean), clean)
+
+
+def adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Store closes adjusted for dividends, with total returns."""
+    adjusted = materialize(_adjusted_returns(materialize(_closes(spark, root)), _t(spark, root, "corporate_actions")))
+    write_sector_partitions(adjusted, f"{new_run_dir(spark, 'adjusted_returns')}/prices")
+    return adjusted
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
     """Each stored symbol's last known close."""
-    return cl.latest_prices(refresh_sector_prices(spark, root))
+    return cl.latest_prices(_closes(spark, root))
 
 
 def latest_date(spark: SparkSession, root: str) -> DataFrame:
     """Latest stored trading date and its New York midnight in epoch milliseconds."""
-    return cl.latest_date(refresh_sector_prices(spark, root))
+    return cl.latest_date(_closes(spark, root))
 
 
 def long_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """Stored closes as wide sector tables, stacked: one row per sector and date."""
-    return _long_to_wide(refresh_sector_prices(spark, root))
+    return _long_to_wide(materialize(_closes(spark, root)))
+
+
+def export_wide_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write one wide table per sector and return the catalogue of its ticker columns."""
+    return _export_wide_tables(materialize(_closes(spark, root)), new_run_dir(spark, "export_wide_tables"))
 
 
 def wide_to_long(spark: SparkSession, root: str) -> DataFrame:
     """Legacy wide sector tables back to the long close panel, NULL cells included."""
-    return _wide_to_long(wide_sector_tables(refresh_sector_prices(spark, root)))
+    return _wide_to_long(wide_sector_tables(materialize(_closes(spark, root))))
 
 
 def refresh_market_data(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +378,12 @@ def shortlist(spark: SparkSession, root: str) -> DataFrame:
     return analysis(spark, root).shortlist
 
 
+def sector_neutral_shortlist(spark: SparkSession, root: str, n: int = 10, max_per_sector: int = 2) -> DataFrame:
+    """The lowest objectives with at most two stocks of one sector."""
+    clean = un.universe_clean(_t(spark, root, "universe"))
+    return _sector_neutral_shortlist(analysis(spark, root).objective_scores, clean, n, max_per_sector)
+
+
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Whole shares at the latest close for an equal split of 10,000 over the shortlist."""
     return analysis(spark, root).allocation
@@ -363,19 +403,28 @@ def factor_analysis(spark: SparkSession, root: str, start=None, end=None, locati
     """
     run = location or new_run_dir(spark, "factor_analysis")
     universe = _t(spark, root, "universe")
-    manifest = rf.refresh_market_data(
+    rf.refresh_market_data(
         spark, universe, _t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads"), run,
         start=start, end=end,
     )
-    # A reused location may hold sectors of earlier runs that this refresh didn't write.
-    refreshed = manifest.where("dataset = 'prices'").select("sector")
-    stored_prices = spark.read.parquet(f"{run}/prices").select("sector", "symbol", "date", "close").join(refreshed, "sector", "left_semi")
-    stored_fundamentals = spark.read.parquet(f"{run}/fundamentals")
-    a = FactorAnalysis(
-        stored_fundamentals, stored_prices, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates"),
-        start=start, end=end, **params,
+    return _analyze_stored_tables(
+        spark, run, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates"), start=start, end=end, **params
     )
-    return a.run(report_location=f"{run}/reports")
+
+
+def analyze_stored_tables(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Refresh a store from what had landed before ``cutoff``, then analyse the store alone.
+
+    ``cutoff`` defaults to midnight UTC of the latest day on which fundamentals were fetched.
+    """
+    fundamentals = _t(spark, root, "fundamental_payloads")
+    if cutoff is None:
+        day = fundamentals.agg(F.max(utc_date("fetched_at"))).first()[0] or dt.date.max
+        cutoff = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    landed = F.col("landed_at") < F.lit(cutoff)
+    run = new_run_dir(spark, "analyze_stored_tables")
+    rf.refresh_market_data(spark, _t(spark, root, "universe"), fundamentals.where(landed), _t(spark, root, "candle_payloads").where(landed), run)
+    return _analyze_stored_tables(spark, run, _t(spark, root, "index_levels"), _t(spark, root, "tbill_rates"))
 
 
 def as_of_allocations(spark: SparkSession, root: str) -> DataFrame:
@@ -390,9 +439,8 @@ def as_of_allocations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def beta_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Per stock and back-test run date: its exposures and their change since the previous run."""
-    run = _as_of_analysis(
+def _backtest(spark: SparkSession, root: str) -> FactorAnalysis:
+    return _as_of_analysis(
         spark,
         _t(spark, root, "universe"),
         _t(spark, root, "fundamental_payloads"),
@@ -400,7 +448,29 @@ def beta_drift(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "index_levels"),
         _t(spark, root, "tbill_rates"),
     )
-    return _beta_drift(run)
+
+
+def beta_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and back-test run date: its exposures and their change since the previous run."""
+    return _beta_drift(_backtest(spark, root))
+
+
+def portfolio_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per back-test run date: how many of the previous run's picks it replaces."""
+    return pe.portfolio_turnover(materialize(as_of_allocations(spark, root)))
+
+
+def backtest_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per back-test run date: the return of its shares until the next run, beside the market's."""
+    allocations = materialize(as_of_allocations(spark, root))
+    return pe.backtest_performance(allocations, rf.stored_closes(_t(spark, root, "candle_payloads")), market_level(spark, root))
+
+
+def alpha_forecast_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per back-test run date: whether stocks with a high alpha then earned more."""
+    run = _backtest(spark, root)
+    closes = rf.stored_closes(_t(spark, root, "candle_payloads"))
+    return pe.alpha_forecast_check(run.objective_scores, materialize(run_allocations(run)), closes)
 
 
 # Monitoring

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions import date_to_epoch_ms
@@ -82,8 +82,8 @@ def _latest_response_order():
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
-def daily_closes(candles: DataFrame, by=()) -> DataFrame:
-    """One close per (symbol, date): the non-NULL close of the latest response.
+def latest_closes(candles: DataFrame, by=()) -> DataFrame:
+    """One row per (symbol, date): the non-NULL close of the latest response, with fetch_id and fetched_at.
 
     ``candles`` are rows of ``candle_rows`` or ``parse_candles``. The latest
     response is the one with the greatest fetched_at, ties to the larger
@@ -93,12 +93,13 @@ def daily_closes(candles: DataFrame, by=()) -> DataFrame:
     """
     by = list(by)
     known = candles.where(F.col("close").isNotNull())
-    winner = F.max_by(F.struct("close", "fetch_id"), _latest_response_order())
-    return (
-        known.groupBy(*by, "symbol", "date")
-        .agg(winner.alias("_w"))
-        .select(*by, "symbol", "date", F.col("_w.close").alias("close"), F.col("_w.fetch_id").alias("fetch_id"))
-    )
+    winner = F.max_by(F.struct("close", "fetch_id", "fetched_at"), _latest_response_order())
+    return known.groupBy(*by, "symbol", "date").agg(winner.alias("_w")).select(*by, "symbol", "date", "_w.*")
+
+
+def daily_closes(candles: DataFrame, by=()) -> DataFrame:
+    """One close per (symbol, date), that of the latest response: symbol, date, close, fetch_id."""
+    return latest_closes(candles, by).drop("fetched_at")
 
 
 def merge_closes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -110,14 +111,7 @@ def merge_closes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     table.
     """
     cols = ["symbol", "date", "close", "fetch_id", "fetched_at"]
-    new = incoming.where(F.col("close").isNotNull()).select(*cols)
-    both = stored.select(*cols).unionByName(new)
-    winner = F.max_by(F.struct("close", "fetch_id", "fetched_at"), _latest_response_order())
-    return (
-        both.groupBy("symbol", "date")
-        .agg(winner.alias("_w"))
-        .select("symbol", "date", "_w.close", "_w.fetch_id", "_w.fetched_at")
-    )
+    return latest_closes(stored.select(*cols).unionByName(incoming.select(*cols)))
 
 
 def candle_revisions(candles: DataFrame) -> DataFrame:
@@ -171,6 +165,39 @@ def symbol_coverage(candidate_closes: DataFrame, max_missing: int = MAX_MISSING,
     )
 
 
+def calendar_gaps(candidate_closes: DataFrame, clean_universe: DataFrame) -> DataFrame:
+    """Every gap in a listed symbol's closes: sector, symbol, first_date, last_date, missing.
+
+    Missing dates that follow each other on the sector's calendar form one gap. A
+    symbol without any close misses the whole calendar. Gaps are read off the
+    distance between neighbouring closes, so missing dates are never listed singly.
+    """
+    sector = Window.partitionBy("sector")
+    in_order = sector.orderBy("date")
+    days = candidate_closes.select("sector", "date").distinct()
+    calendar = days.select(
+        "sector", "date",
+        F.row_number().over(in_order).alias("place"),
+        F.lag("date").over(in_order).alias("before"),
+        F.lead("date").over(in_order).alias("after"),
+        F.min("date").over(sector).alias("opening"),
+    )
+    # One row past the calendar's end closes each symbol's last gap.
+    ends = days.groupBy("sector").agg(
+        (F.count("*") + 1).cast("int").alias("place"), F.max("date").alias("before"), F.min("date").alias("opening")
+    )
+    cols = ["sector", "symbol", "place", "before", "after", "opening"]
+    closing = clean_universe.join(ends, "sector").withColumn("after", F.lit(None).cast("date"))
+    rows = candidate_closes.join(calendar, ["sector", "date"]).select(*cols).unionByName(closing.select(*cols))
+    by_place = Window.partitionBy("sector", "symbol").orderBy("place")
+    return rows.select(
+        "sector", "symbol",
+        F.coalesce(F.lag("after").over(by_place), "opening").alias("first_date"),
+        F.col("before").alias("last_date"),
+        (F.col("place") - F.lag("place", 1, 0).over(by_place) - 1).cast("bigint").alias("missing"),
+    ).where("missing > 0")
+
+
 def sector_prices(candidate_closes: DataFrame, max_missing: int = MAX_MISSING, by=()) -> DataFrame:
     """Closes of the candidates that pass the missing-close rule: sector, symbol, date, close."""
     by = list(by)

@@ -22,6 +22,7 @@ def calendar_row(dates: DataFrame, by=()) -> DataFrame:
     return (
         dates.select(*by, "date")
         .where(F.col("date").isNotNull())
+        .distinct()
         .groupBy(*by)
         .agg(F.sort_array(F.collect_set("date")).alias("_cal"))
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.session import broadcast_if_small
 
 FACTORS = ("mkt_excess", "smb", "hml")
 FIT_COLUMNS = ("alpha", "beta_market", "beta_smb", "beta_hml", "rsquared")
@@ -44,11 +43,10 @@ def regression_input(panel: DataFrame, dates: DataFrame, excess: bool = False, b
     """Per stock and sample date: symbol, date, y, mkt_excess, smb, hml.
 
     With ``excess`` y is the stock's value minus the factor series rf. The
-    factor matrix has one row per sample date (a trading-day bound) and is
-    broadcast after a count check.
+    factor matrix has one row per sample date; Spark chooses the join from its size.
     """
     by = list(by)
-    x = broadcast_if_small(factor_matrix(panel, dates, by))
+    x = factor_matrix(panel, dates, by)
     y = panel.where(F.col("kind") == "stock").join(F.broadcast(dates), [*by, "date"], "left_semi")
     joined = y.join(x, [*by, "date"])
     target = F.col("value") - F.col("rf") if excess else F.col("value")

@@ -94,6 +94,17 @@ def shortlist(scores: DataFrame, n: int = PICKS, by=()) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "symbol", "objective", "alpha", "rsquared")
 
 
+def sector_neutral_shortlist(scores: DataFrame, clean_universe: DataFrame, n: int = PICKS, max_per_sector: int = 2) -> DataFrame:
+    """The ``n`` lowest objectives with at most ``max_per_sector`` of one sector, in the order of ``shortlist``.
+
+    Going down the order and passing over full sectors picks the best of each
+    sector, and of those the best overall: two distributed top-k steps.
+    """
+    best = shortlist(scores.join(clean_universe, "symbol"), max_per_sector, by=["sector"])
+    picks = shortlist(best, n)
+    return picks.join(clean_universe, "symbol").select("rank", "symbol", "sector", "objective", "alpha", "rsquared")
+
+
 def budget_allocation(
     picks: DataFrame, prices: DataFrame, budget: float = BUDGET, n: int = PICKS, by=()
 ) -> DataFrame:

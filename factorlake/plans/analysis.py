@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.operators import factors as fx
@@ -24,6 +24,7 @@ from factorlake.operators import regression as rg
 from factorlake.operators import selection as sel
 from factorlake.operators.closes import latest_prices
 from factorlake.operators.fundamentals import eligible_fundamentals
+from factorlake.plans.refresh import stored_tables
 from factorlake.session import materialize
 from factorlake.sources.sinks import write_report
 from factorlake.sources.tables import MARKET_INDEX_NAMES, read_index_levels, read_tbill
@@ -255,3 +256,16 @@ class FactorAnalysis:
         write_report(allocation, f"{base}/allocation")
         write_report(sel.portfolio_cost(allocation), f"{base}/cost")
         return allocation
+
+
+def analyze_stored_tables(
+    spark: SparkSession, location: str, index_levels: DataFrame, tbill_rates: DataFrame, **params
+) -> DataFrame:
+    """Analyse the tables that a refresh stored under ``location``, without reading any response.
+
+    Writes the scored report, the allocation and its cost to ``location/reports``
+    and returns the allocation. ``params`` go to ``FactorAnalysis``.
+    """
+    fundamentals, prices = stored_tables(spark, location)
+    run = FactorAnalysis(fundamentals, prices, index_levels, tbill_rates, **params)
+    return run.run(report_location=f"{location.rstrip('/')}/reports")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions import utc_date
-from factorlake.operators.closes import daily_closes, sector_candidates, sector_prices
+from factorlake.operators.closes import daily_closes, latest_closes, sector_candidates, sector_prices
 from factorlake.operators.fundamentals import latest_fundamentals
 from factorlake.operators.universe import universe_clean
 from factorlake.plans.analysis import FactorAnalysis
@@ -44,6 +44,17 @@ def run_table(spark: SparkSession, fundamental_payloads: DataFrame, run_dates=No
     )
 
 
+def arrival_periods(runs: DataFrame) -> DataFrame:
+    """Per run, the span of fetch times that it is the first to see: _arrival (its cut-off) and _since."""
+    # The runs are a short list, so ordering them in one task is fine.
+    since = F.lag("_cutoff").over(Window.orderBy("_cutoff"))
+    return runs.select(F.col("_cutoff").alias("_arrival"), since.alias("_since"))
+
+
+def _arrived():
+    return (F.col("fetched_at") < F.col("_arrival")) & (F.col("_since").isNull() | (F.col("fetched_at") >= F.col("_since")))
+
+
 def as_of_analysis(
     spark: SparkSession,
     universe: DataFrame,
@@ -68,10 +79,11 @@ def as_of_analysis(
     parsed = parse_fundamentals(fundamental_payloads).join(seen, F.col("fetched_at") < F.col("_cutoff"))
     fundamentals = materialize(latest_fundamentals(parsed, clean, by=by))
 
-    candles = candle_rows(candle_payloads).join(clean.select("symbol"), "symbol", "left_semi")
-    visible = (F.col("fetched_at") < F.col("_cutoff")) & (F.col("date") >= F.col("_start")) & (F.col("date") < F.col("_end"))
-    candles = candles.join(seen, visible)
-    closes = daily_closes(candles, by)
+    # Of the responses that a run is the first to see, one close per day is kept; only those are repeated for later runs.
+    arrived = candle_rows(candle_payloads).join(F.broadcast(arrival_periods(runs)), _arrived())
+    arrived = materialize(latest_closes(arrived, ["_arrival"]))
+    visible = (F.col("_arrival") <= F.col("_cutoff")) & (F.col("date") >= F.col("_start")) & (F.col("date") < F.col("_end"))
+    closes = daily_closes(arrived.join(seen, visible), by)
     prices = materialize(sector_prices(sector_candidates(closes, clean, by=by), by=by))
 
     windows = runs.select(RUN_KEY, "_start", "_end")
@@ -95,6 +107,11 @@ def as_of_allocations(
     run = as_of_analysis(
         spark, universe, fundamental_payloads, candle_payloads, index_levels, tbill_rates, run_dates
     )
+    return run_allocations(run)
+
+
+def run_allocations(run: FactorAnalysis) -> DataFrame:
+    """Allocations of a keyed analysis, without runs that leave a portfolio empty."""
     return run.allocation.join(run.complete_groups(), [RUN_KEY], "left_semi")
 
 

@@ -78,11 +78,12 @@ def refresh_sector_prices(
     clean = universe_clean(universe)
     if sector is not None:
         clean = clean.where(F.col("sector") == F.lit(sector))
-    listed = clean.select("symbol")
-    candles = candle_rows(candle_payloads)
-    candles = candles.join(listed, "symbol", "left_semi")
-    closes = daily_closes(candles)
-    return sector_prices(sector_candidates(closes, clean, start, end), max_missing)
+    return sector_prices(sector_candidates(stored_closes(candle_payloads), clean, start, end), max_missing)
+
+
+def stored_closes(candle_payloads: DataFrame) -> DataFrame:
+    """The merged close table, written once: payloads are parsed once, and only merged closes are joined."""
+    return materialize(daily_closes(candle_rows(candle_payloads)))
 
 
 def quarantine(fundamental_payloads: DataFrame | None, candle_payloads: DataFrame | None) -> DataFrame:
@@ -98,6 +99,25 @@ def quarantine(fundamental_payloads: DataFrame | None, candle_payloads: DataFram
     return out.select("source", "fetch_id", "symbol", "fetched_at", "reason")
 
 
+def store_fundamentals(universe: DataFrame, fundamental_payloads: DataFrame, location: str) -> DataFrame:
+    """Quarantine invalid responses, replace the stored fundamentals under ``location`` and return them."""
+    base = location.rstrip("/")
+    write_table(fundamental_rejects(fundamental_payloads), f"{base}/quarantine/source=fundamentals")
+    write_table(refresh_fundamentals(universe, fundamental_payloads), f"{base}/fundamentals")
+    return universe.sparkSession.read.parquet(f"{base}/fundamentals")
+
+
+def store_sector_prices(
+    universe: DataFrame, candle_payloads: DataFrame, location: str, start=None, end=None, max_missing: int = MAX_MISSING
+) -> DataFrame:
+    """Quarantine rejected responses, replace the sectors' stored closes under ``location`` and return those written."""
+    base = location.rstrip("/")
+    write_table(candle_rejects(candle_payloads), f"{base}/quarantine/source=candles")
+    prices = materialize(refresh_sector_prices(universe, candle_payloads, start, end, max_missing))
+    write_sector_partitions(prices, f"{base}/prices")
+    return prices
+
+
 def refresh_market_data(
     spark: SparkSession,
     universe: DataFrame,
@@ -111,29 +131,31 @@ def refresh_market_data(
     """Run the full refresh into ``location`` and return its manifest.
 
     Writes ``quarantine`` (rejected responses, partitioned by source),
-    ``fundamentals`` (replaced as a whole) and ``prices`` (partitioned by
-    sector; only sectors with kept symbols are replaced, others stay). Every
-    write replaces what it covers, so a rerun or a restart after a stop ends
-    with the same tables. Manifest: dataset, sector, rows.
+    ``fundamentals`` (replaced as a whole), ``prices`` (partitioned by sector;
+    only sectors with kept symbols are replaced, others stay) and last the
+    ``manifest``. Every write replaces what it covers, so a rerun or a restart
+    after a stop ends with the same tables. Manifest: dataset, sector, rows.
     """
-    base = location.rstrip("/")
-    rejects = quarantine(fundamental_payloads, candle_payloads)
-    rejects.write.mode("overwrite").partitionBy("source").parquet(f"{base}/quarantine")
-
-    fundamentals = refresh_fundamentals(universe, fundamental_payloads)
-    write_table(fundamentals, f"{base}/fundamentals")
-
-    prices = materialize(refresh_sector_prices(universe, candle_payloads, start, end, max_missing))
-    write_sector_partitions(prices, f"{base}/prices")
-
-    stored_f = spark.read.parquet(f"{base}/fundamentals")
-    f_rows = stored_f.agg(F.count(F.lit(1)).alias("rows")).select(
+    fundamentals = store_fundamentals(universe, fundamental_payloads, location)
+    prices = store_sector_prices(universe, candle_payloads, location, start, end, max_missing)
+    f_rows = fundamentals.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("fundamentals").alias("dataset"), F.lit(None).cast("string").alias("sector"), "rows"
     )
     p_rows = prices.groupBy("sector").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("prices").alias("dataset"), "sector", "rows"
     )
-    return f_rows.unionByName(p_rows)
+    manifest = f"{location.rstrip('/')}/manifest"
+    write_table(f_rows.unionByName(p_rows), manifest)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+
+
+def stored_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Stored fundamentals and closes, without sectors that the latest refresh didn't write."""
+    base = location.rstrip("/")
+    written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/manifest").where("dataset = 'prices'").select("sector")
+    prices = spark.read.schema("symbol string, date date, close double, sector string").parquet(f"{base}/prices")
+    prices = prices.join(written, "sector", "left_semi").select("sector", "symbol", "date", "close")
+    return spark.read.parquet(f"{base}/fundamentals"), prices
 
 
 def refresh_one_sector(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorlake.functions import utc_date
 from factorlake.operators.closes import merge_closes
 from factorlake.sources.payloads import candle_rejects, candle_rows
-from factorlake.sources.sinks import SnapshotTable
+from factorlake.sources.sinks import SnapshotTable, quarantine_batch
 
 STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
 RUNS_PER_MONTH = 1_000_000
@@ -25,9 +25,9 @@ def landing_batches(candle_payloads: DataFrame) -> list[int]:
     return sorted(r["b"] for r in candle_payloads.select(landing_month().alias("b")).distinct().collect())
 
 
-def apply_batch(table: SnapshotTable, batch: DataFrame, version: int, quarantine: str) -> None:
-    """Quarantine a batch's unusable responses, then commit its merge as version ``version``."""
-    candle_rejects(batch).write.mode("overwrite").parquet(quarantine)
+def apply_batch(table: SnapshotTable, batch: DataFrame, version: int, quarantine: str, month: int) -> None:
+    """Quarantine a month's unusable responses, then commit its merge as version ``version``."""
+    quarantine_batch(candle_rejects(batch), quarantine, "month", month)
     table.write(merge_closes(table.read(before=version), candle_rows(batch)), version)
 
 
@@ -48,5 +48,5 @@ def price_history_upsert(spark: SparkSession, candle_payloads: DataFrame, locati
     for month in landing_batches(candle_payloads):
         if month >= last // RUNS_PER_MONTH:
             version = max(last + 1, month * RUNS_PER_MONTH)
-            apply_batch(table, candle_payloads.where(landing_month() == F.lit(month)), version, f"{base}/quarantine/month={month}")
+            apply_batch(table, candle_payloads.where(landing_month() == F.lit(month)), version, f"{base}/quarantine", month)
     return table.read().select("symbol", "date", "close", "fetch_id")

@@ -1,14 +1,10 @@
-"""Session-level helpers: shared work folder, lineage cuts and bounded broadcasts."""
+"""Session-level helpers: shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast by ``broadcast_if_small``.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def _spark_of(df: DataFrame) -> SparkSession:
@@ -60,14 +56,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/factorlake-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if its row count is within ``max_rows``.
-
-    ``df`` should already be materialized, since the count runs it. Beyond the
-    bound the plain DataFrame is returned and Spark plans a shuffle join.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -7,6 +7,7 @@ session's Hadoop configuration, never the local disk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "version="
 
@@ -33,6 +34,20 @@ def write_sector_partitions(df: DataFrame, path: str, column: str = "sector") ->
     )
 
 
+def quarantine_batch(rejects: DataFrame, path: str, key: str, number: int) -> None:
+    """Write a batch's rejects to ``path/key=number``, without responses that a batch of a lower number holds.
+
+    A batch applied again replaces its own rejects.
+    """
+    spark = rejects.sparkSession
+    fs, root = hadoop_path(spark, path)
+    if fs.exists(root):
+        stored = spark.read.schema(f"fetch_id bigint, {key} bigint").parquet(path)
+        earlier = stored.where(F.col(key) < number).select("fetch_id")
+        rejects = rejects.join(earlier, "fetch_id", "left_anti").select(*rejects.columns)
+    rejects.write.mode("overwrite").parquet(f"{path}/{key}={number}")
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a small report (scores, allocation) as CSV with a header, or Parquet."""
     writer = df.coalesce(1).write.mode("overwrite")

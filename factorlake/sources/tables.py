@@ -38,12 +38,18 @@ TBILL_RATES_SCHEMA = (
     "wk26_coupon_equiv double, wk52_bank_discount double, wk52_coupon_equiv double"
 )
 
+CORPORATE_ACTIONS_SCHEMA = (
+    "action_id bigint, revision bigint, symbol string, action_type string, ex_date date, "
+    "cash_amount double, split_ratio double, cancelled boolean, landed_at timestamp"
+)
+
 SCHEMAS = {
     "universe": UNIVERSE_SCHEMA,
     "fundamental_payloads": FUNDAMENTAL_PAYLOADS_SCHEMA,
     "candle_payloads": CANDLE_PAYLOADS_SCHEMA,
     "index_levels": INDEX_LEVELS_SCHEMA,
     "tbill_rates": TBILL_RATES_SCHEMA,
+    "corporate_actions": CORPORATE_ACTIONS_SCHEMA,
 }
 
 # Index series that make up the market portfolio.

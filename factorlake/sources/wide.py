@@ -13,14 +13,9 @@ from factorlake.functions import escape_keyword, unescape_keyword
 
 
 def long_to_wide(prices: DataFrame) -> DataFrame:
-    """Per sector and date, the sector's closes keyed by escaped ticker.
-
-    Output: sector, date, closes (map of ticker column name to close). Each
-    row is one row of that sector's wide table; tickers absent from the map
-    have no close that date.
-    """
-    entries = F.struct(escape_keyword("symbol").alias("k"), F.col("close").alias("v"))
-    return prices.groupBy("sector", "date").agg(F.map_from_entries(F.collect_list(entries)).alias("closes"))
+    """All sectors' wide tables stacked: sector, date and one column per ticker with its close or NULL."""
+    tickers = sorted(t for names in sector_tickers(prices).values() for t in names)
+    return prices.withColumn("_t", escape_keyword("symbol")).groupBy("sector", "date").pivot("_t", tickers).agg(F.first("close"))
 
 
 def sector_tickers(prices: DataFrame) -> dict[str, list[str]]:
@@ -41,10 +36,17 @@ def wide_sector_tables(prices: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def export_wide_tables(prices: DataFrame, location: str) -> None:
-    """Write each sector's wide table under ``location/<sector>``."""
+def export_wide_tables(prices: DataFrame, location: str) -> DataFrame:
+    """Write each sector's wide table under ``location/<sector>`` and return the catalogue of ticker columns.
+
+    ``prices`` should be a written table, since every sector reads it. Output:
+    sector, symbol, column_name, dates (rows of the table), closes (values in the column).
+    """
     for sector, table in wide_sector_tables(prices).items():
         table.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{sector}")
+    dates = prices.groupBy("sector").agg(F.count_distinct("date").alias("dates"))
+    columns = prices.groupBy("sector", "symbol").agg(F.count("close").alias("closes"))
+    return columns.join(dates, "sector").select("sector", "symbol", escape_keyword("symbol").alias("column_name"), "dates", "closes")
 
 
 def wide_to_long(tables: dict[str, DataFrame]) -> DataFrame:

@@ -32,7 +32,7 @@ from factorlake.sources.payloads import (
     fundamental_rejects,
     valid_fundamentals,
 )
-from factorlake.sources.sinks import SnapshotTable, hadoop_path
+from factorlake.sources.sinks import SnapshotTable, hadoop_path, quarantine_batch
 from factorlake.sources.tables import SCHEMAS, table_path
 
 STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
@@ -102,7 +102,7 @@ def ingest_candles(stream: DataFrame, location: str) -> SnapshotTable:
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_closes(table.read(before=batch_id), candle_rows(batch))
         table.write(merged, batch_id)
-        candle_rejects(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
+        quarantine_batch(candle_rejects(batch), f"{base}/quarantine", "batch", batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
     return table
@@ -127,7 +127,7 @@ def upsert_fundamentals(stream: DataFrame, location: str) -> SnapshotTable:
         latest = F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "fetch_id"))
         merged = both.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.*")
         table.write(merged, batch_id)
-        fundamental_rejects(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
+        quarantine_batch(fundamental_rejects(batch), f"{base}/quarantine", "batch", batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
     return table

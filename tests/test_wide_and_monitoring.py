@@ -34,7 +34,9 @@ def test_wide_round_trip(spark, tables):
     cols = {c for t in wide.values() for c in t.columns}
     assert not cols & {"all", "asc", "else", "for", "on"}
     stacked = long_to_wide(prices)
-    assert stacked.select(F.sum(F.size("closes"))).first()[0] == prices.count()
+    assert set(stacked.columns) == {"sector", "date"} | cols
+    cells = stacked.unpivot(["sector", "date"], sorted(cols - {"date"}), "ticker", "close").where("close IS NOT NULL")
+    assert cells.count() == prices.count()
 
 
 def test_fetched_symbols_within_tolerance(spark, tables, sf0001):
