@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.llm.words import blocks, numbered_words, word_hashes
+from factorlake.llm.words import blocks, limit_batches, numbered_words, word_hashes
 from factorlake.session import materialize
 
 VOCABULARY_SHARE = 1e-5
@@ -165,6 +165,7 @@ def count_pairs(token_table: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts, by the backoff model and by smoothed single words; a fifth is held out."""
+    limit_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     token_table = materialize(token_blocks(docs.withColumn("held_out", held_out)))
     counted = materialize(word_counts(token_table))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.words import scrambled
+from factorlake.llm.words import limit_batches, scrambled
 from factorlake.session import materialize
 
 DIMENSIONS = 512
@@ -138,6 +138,7 @@ def predict(profile: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Predicted languages of all documents, learned from three quarters of them."""
+    limit_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     profiled = materialize(docs.select("doc_id", "lang", held_out.alias("held_out"), profile_of(F.col("text")).alias("profile")))
     prototypes = learn_prototypes(profiled.where("not held_out"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from factorlake.llm.graph import component_roots
 from factorlake.llm.tiles import TILE, groups, in_tiles, sides
 from factorlake.llm.urls import MOST_FILTER_BITS, Filter
-from factorlake.llm.words import blocks, numbered_words, window_hashes, word_hashes
+from factorlake.llm.words import blocks, limit_batches, numbered_words, window_hashes, word_hashes
 from factorlake.session import materialize
 
 SHINGLE_WORDS = 5
@@ -224,6 +224,7 @@ def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     it has no copy), n_copies (documents with the same text) and n_links (other
     texts that its text is similar to).
     """
+    limit_batches(docs.sparkSession)
     slots = runs_needed(recall) * MOST_LEVELS
     sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketches(slots)(F.col("text")).alias("sketch"))
     sketched = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.words import blocks
+from factorlake.llm.words import blocks, limit_batches
 
 SENTENCE_PENALTY = 4.0  # in tokens of padding
 SPLIT_PENALTY = 64.0
@@ -191,6 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
     Documents keep the order in which they are stored. ``tokenizer_file`` defaults
     to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
+    limit_batches(docs.sparkSession)
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer_json = f.read()
     key_type = docs.schema["doc_id"].dataType.simpleString()

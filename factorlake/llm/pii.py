@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from factorlake.llm.words import limit_batches
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("iban", "secret", "national_id", "local_phone")
@@ -145,6 +146,7 @@ def redact(text: str | None) -> str | None:
 
 def detect_personal_data(docs: DataFrame) -> DataFrame:
     """Counts, a digest of the base spans and all spans of every document."""
+    limit_batches(docs.sparkSession)
     found = F.pandas_udf(_span_columns, SPANS)(F.col("text"))
     return docs.select("doc_id", found.alias("found")).select(
         "doc_id",
@@ -160,4 +162,5 @@ def redacted(text: Column) -> Column:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """The documents with personal data and secrets replaced in their texts."""
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(docs["text"]))

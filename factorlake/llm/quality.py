@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.words import blocks, numbered_words, scrambled, window_hashes
+from factorlake.llm.words import blocks, limit_batches, numbered_words, scrambled, window_hashes
 from factorlake.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -167,6 +167,7 @@ def stratum_of(lang: Column) -> Column:
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document with its counts, the base rule's and the final verdict."""
+    limit_batches(docs.sparkSession)
     counted = materialize(docs.select("doc_id", stratum_of(F.col("lang")).alias("stratum"), text_counts(F.col("text")).alias("counts")))
     cutoffs = fit_cutoffs(counted, labels)
     counts = F.col("counts")
@@ -184,6 +185,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Texts are counted twice, once for the cutoffs and once for the verdict,
     which costs less than shuffling them to join the verdicts.
     """
+    limit_batches(docs.sparkSession)
     counted = docs.select("doc_id", stratum_of(docs["lang"]).alias("stratum"), text_counts(docs["text"]).alias("counts"))
     cutoffs = fit_cutoffs(counted, labels)
     return docs.where(~rejected(stratum_of(docs["lang"]), text_counts(docs["text"]), cutoffs))

@@ -7,10 +7,20 @@ from itertools import chain
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
 
 # Words are runs of anything but ASCII white space; bytes.split() cuts UTF-8 text at exactly these.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1_000_000
+BATCH_BYTES = 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size, however long they are.
+
+    Spark's usual bound of 10,000 rows lets a worker's memory grow with the length of the texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def blocks(texts: Iterable[str | None], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
