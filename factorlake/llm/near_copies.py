@@ -69,16 +69,43 @@ def chosen_shingles(shingles: np.ndarray, sizes: np.ndarray, slots: int) -> np.n
     return out.view(np.int32)
 
 
-def _sketches(slots: int):
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        sets, chosen = [], []
+def _choices(slots: int):
+    """A text's chosen shingles by slot; none if it has no word."""
+
+    def choose(texts: pd.Series) -> pd.Series:
+        chosen = []
+        for block in blocks(texts):
+            shingles, sizes = shingle_sets(block)
+            chosen += [row[: slots * (size > 0)] for row, size in zip(chosen_shingles(shingles, sizes, slots), sizes)]
+        return pd.Series(chosen, dtype=object)
+
+    return F.pandas_udf(choose, "array<int>")
+
+
+def _whole_sets():
+    """A text's set of shingles as bytes."""
+
+    def collect(texts: pd.Series) -> pd.Series:
+        sets = []
         for block in blocks(texts):
             shingles, sizes = shingle_sets(block)
             sets += [s.tobytes() for s in np.split(shingles, sizes.cumsum()[:-1])]
-            chosen += list(chosen_shingles(shingles, sizes, slots))
-        return pd.DataFrame({"shingles": pd.Series(sets, dtype=object), "chosen": pd.Series(chosen, dtype=object)})
+        return pd.Series(sets, dtype=object)
 
-    return F.pandas_udf(sketch, "shingles binary, chosen array<int>")
+    return F.pandas_udf(collect, "binary")
+
+
+def _probably_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Fewer rows to shuffle before a join: those whose key may be in ``keys``.
+
+    A Bloom filter of the keys decides, if it is small enough for every task; else
+    all rows stay, and the join alone decides.
+    """
+    count = keys.count()
+    if Filter.bits_needed(count, 0.02) > MOST_FILTER_BITS:
+        return rows
+    bloom = Filter.of(keys.select(F.col(on).alias("key")), count, 0.02, seed=7)
+    return rows.where(bloom.passes(F.col(on), bloom.row.scalar()))
 
 
 def _deeper(rows: DataFrame, level: int) -> DataFrame:
@@ -102,11 +129,13 @@ def _buckets(choices: DataFrame, runs: int) -> DataFrame:
         sizes = materialize(sizes)
         last = level == MOST_LEVELS
         kept = sizes.where(F.lit(last) | (F.col("size") <= TILE)).groupBy("size", "texts").agg(F.min("path").alias("path")).drop("texts")
-        found.append(rows.join(kept, "path").select("text_id", F.col("path").alias("bucket"), "size"))
+        kept = materialize(kept)
+        found.append(_probably_in(rows, kept, "path").join(kept, "path").select("text_id", F.col("path").alias("bucket"), "size"))
         large = sizes.where(F.col("size") > TILE).select("path")
         if last or large.isEmpty():
             break
-        rows = _deeper(rows.join(large, "path").join(choices, "text_id"), level)
+        rows = materialize(_probably_in(rows, large, "path").join(large, "path"))
+        rows = _deeper(rows.join(_probably_in(choices, rows.select("text_id").distinct(), "text_id"), "text_id"), level)
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
@@ -184,30 +213,19 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield bucket_links(tile, tile["bucket"].iat[0])
 
 
-def _probably_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fewer rows to shuffle before a join: those whose text_id may be in ``keys``.
-
-    A Bloom filter of the keys decides, if it is small enough for every task; else
-    all rows stay, and the join alone decides.
-    """
-    count = keys.count()
-    if Filter.bits_needed(count, 0.02) > MOST_FILTER_BITS:
-        return rows
-    bloom = Filter.of(keys.select(F.col("text_id").alias("key")), count, 0.02, seed=7)
-    return rows.where(bloom.passes(F.col("text_id"), bloom.row.scalar()))
-
-
-def text_links(choices: DataFrame, sets: DataFrame, recall: float) -> DataFrame:
+def text_links(choices: DataFrame, docs: DataFrame, recall: float) -> DataFrame:
     """Per distinct text and tile: links (links) and a text of the same group (near).
 
     ``choices`` has text_id, first_id and chosen, once for each distinct text;
-    ``sets`` has text_id, doc_id and shingles of all documents.
+    ``docs`` has text_id, doc_id and text of all documents. Whole sets are made only
+    of texts that meet others.
     """
     buckets = materialize(_buckets(choices.select("text_id", "chosen"), runs_needed(recall)))
     places = buckets.groupBy("text_id").agg(F.collect_list(F.struct("bucket", "size")).alias("places"))
     places = materialize(places.join(choices.select("text_id", "first_id"), "text_id"))
     rows = (
-        _probably_in(sets, places)
+        _probably_in(docs, places, "text_id")
+        .select("text_id", "doc_id", _whole_sets()("text").alias("shingles"))
         .join(places, "text_id")
         .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .withColumn("buckets", F.col("places.bucket"))
@@ -226,15 +244,15 @@ def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     """
     limit_batches(docs.sparkSession)
     slots = runs_needed(recall) * MOST_LEVELS
-    sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketches(slots)(F.col("text")).alias("sketch"))
-    sketched = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))
-    wordless = F.octet_length("shingles") == 0
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    sketched = materialize(hashed.select("doc_id", "text_hash", _choices(slots)("text").alias("chosen")))
+    wordless = F.size("chosen") == 0
     # A text is known by its hash; its sets are taken from its first document.
     texts = materialize(sketched.where(~wordless).groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
     choices = sketched.select("text_hash", "doc_id", "chosen").join(texts.select("text_hash", "first_id"), "text_hash")
     choices = materialize(choices.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(F.col("text_hash").alias("text_id"), "first_id", "chosen"))
 
-    links = text_links(choices, sketched.select(F.col("text_hash").alias("text_id"), "doc_id", "shingles"), recall)
+    links = text_links(choices, hashed.withColumnRenamed("text_hash", "text_id"), recall)
     roots = component_roots(links.select(F.col("text_id").alias("a"), F.col("near").alias("b")))
     counts = links.groupBy("text_id").agg(F.sum("links").alias("n_links"))
     grouped = (
