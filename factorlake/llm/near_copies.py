@@ -17,11 +17,11 @@ columns are ignored.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.graph import component_roots
@@ -95,17 +95,21 @@ def _whole_sets():
     return F.pandas_udf(collect, "binary")
 
 
-def _probably_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Fewer rows to shuffle before a join: those whose key may be in ``keys``.
+def _membership(keys: DataFrame) -> Callable[[Column], Column]:
+    """Tells of a key whether it may be among ``keys``, a one-column table; false alarms are rare.
 
-    A Bloom filter of the keys decides, if it is small enough for every task; else
-    all rows stay, and the join alone decides.
+    A Bloom filter decides, if it is small enough for every task; else every key may be.
     """
     count = keys.count()
     if Filter.bits_needed(count, 0.02) > MOST_FILTER_BITS:
-        return rows
-    bloom = Filter.of(keys.select(F.col(on).alias("key")), count, 0.02, seed=7)
-    return rows.where(bloom.passes(F.col(on), bloom.row.scalar()))
+        return lambda key: F.lit(True)
+    bloom = Filter.of(keys.toDF("key"), count, 0.02, seed=7)
+    return lambda key: bloom.passes(key, bloom.row.scalar())
+
+
+def _probably_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Fewer rows to shuffle before a join: those whose key may be in ``keys``."""
+    return rows.where(_membership(keys.select(on))(F.col(on)))
 
 
 def _deeper(rows: DataFrame, level: int) -> DataFrame:
@@ -281,7 +285,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     same = docs["doc_id"].eqNullSafe(F.col("copy_id")) & (F.xxhash64(docs["text"]) == F.col("copy_hash"))
     dropped = materialize(found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(*row).distinct())
     repeated = materialize(found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(*row).count().where("count > 1").drop("count"))
+    gone = dropped.union(repeated)
+    # Only texts that may go are shuffled; all others stay where they are.
+    may_go = _membership(gone.select(F.xxhash64("copy_id", "copy_hash")))(F.xxhash64("doc_id", F.xxhash64("text")))
+    stay = docs.where(~may_go).union(docs.where(may_go).join(gone, same, "left_anti"))
     if repeated.isEmpty():
-        return docs.join(dropped, same, "left_anti")
-    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(dropped.union(repeated), same, "left_anti").union(once)
+        return stay
+    return stay.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
