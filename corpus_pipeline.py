@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences."""
-    return packing.pack_documents(docs)
+    # Workers still hold memory of the stages before, so the tokenizer's cache is kept small.
+    return packing.pack_documents(docs, cached_chunks=200_000)
 
 
 STAGES = [

@@ -35,7 +35,7 @@ SPLIT_EVERY = 32  # inside sentences longer than SPLIT_OVER there is a place to
 SPLIT_OVER = 256
 SENTENCE_ENDS = (".", "!", "?")
 STREAM_TOKENS = 2_000_000  # with so many tokens waiting, finished windows are handed on
-CACHED_CHUNKS = 1_500_000
+CACHED_CHUNKS = 1_500_000  # about 400 bytes each, in every worker
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -48,11 +48,12 @@ class ChunkEncoder:
     new piece through its model. Ids are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached_chunks: int = CACHED_CHUNKS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cached_chunks = cached_chunks
         self.chunks: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -84,11 +85,12 @@ class ChunkEncoder:
 
     def encode(self, block: list[bytes]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-            self.pieces.clear()
         split = [text.split() for text in block]
-        new = set(chain.from_iterable(split)).difference(self.chunks)
+        found = set(chain.from_iterable(split))
+        if len(self.chunks) > self.cached_chunks:  # those of this block stay, as they are likely to return
+            self.chunks = {chunk: self.chunks[chunk] for chunk in found.intersection(self.chunks)}
+            self.pieces.clear()
+        new = found.difference(self.chunks)
         odd = {c for c in new if not c.isascii() and len(c.decode().split()) != 1 or any(s in c for s in self.special)}
         self._learn_singly(odd)
         if new := list(new - odd):
@@ -105,11 +107,9 @@ def sentence_ends(encoder: ChunkEncoder) -> np.ndarray:
 
 
 @lru_cache(1)
-def shared_encoder(tokenizer_json: str) -> ChunkEncoder:
+def shared_encoder(tokenizer_json: str, cached_chunks: int) -> ChunkEncoder:
     """One encoder per process, so that later tasks find its cache filled."""
-    return ChunkEncoder(tokenizer_json)
-
-
+    return ChunkEncoder(tokenizer_json, cached_chunks)
 
 
 def places_to_cut(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,11 +185,14 @@ class Stream:
             self.penalties = self.penalties[cuts[-1] :]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, length: int = 4096, end_id: int = 2, cached_chunks: int = CACHED_CHUNKS
+) -> DataFrame:
     """The pieces of all documents, each in one sequence of at most ``length`` tokens.
 
     Documents keep the order in which they are stored. ``tokenizer_file`` defaults
-    to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    to word_bpe_49k.json in the folder that TOKENIZER_DIR names. With fewer
+    ``cached_chunks``, workers need less memory and more time.
     """
     limit_batches(docs.sparkSession)
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -197,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: i
     key_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, stream = shared_encoder(tokenizer_json), None
+        encoder, stream = shared_encoder(tokenizer_json, cached_chunks), None
         ends = sentence_ends(encoder)
         end = np.array([end_id], "<u4").tobytes()
         frame = lambda rows: pd.DataFrame(rows, columns=["doc_id", *[c.split()[0] for c in PIECES.split(", ")]])
