@@ -49,8 +49,8 @@ def quarantine_batch(rejects: DataFrame, path: str, key: str, number: int) -> No
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a small report (scores, allocation) as CSV with a header, or Parquet."""
-    writer = df.coalesce(1).write.mode("overwrite")
+    """Write a report (scores, allocation) as CSV files with a header, or Parquet."""
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from factorlake.operators.universe import universe_clean
 from factorlake.plans.refresh import refresh_sector_prices
-from factorlake.sources.sinks import write_report
+from factorlake.sources.sinks import quarantine_batch, write_report
 from factorlake.sources.tables import read_table, read_universe_csv
 from factorlake.sources.wide import export_wide_tables, wide_to_long
 from conftest import rows
@@ -34,6 +34,16 @@ def test_report_round_trip(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "report_parquet"))) == rows(df)
 
 
+def test_rejects_are_quarantined_once(spark, tmp_path):
+    path = str(tmp_path / "rejects")
+    batch = lambda *ids: spark.createDataFrame([(i, "bad json") for i in ids], "fetch_id bigint, reason string")
+    quarantine_batch(batch(1, 2), path, "batch", 0)
+    quarantine_batch(batch(2, 3), path, "batch", 1)  # response 2 is delivered again
+    quarantine_batch(batch(2, 3), path, "batch", 1)  # the batch is applied again after a stop
+    found = spark.read.parquet(path).select("fetch_id", "batch").collect()
+    assert sorted(map(tuple, found)) == [(1, 0), (2, 0), (3, 1)]
+
+
 def test_wide_export_round_trip(spark, sf0001, tmp_path):
     prices = refresh_sector_prices(read_table(spark, sf0001, "universe"), read_table(spark, sf0001, "candle_payloads"))
     loc = str(tmp_path / "wide")
