@@ -28,7 +28,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
 SECRET = re.compile(r"[=:]\s?[\"']?([A-Za-z0-9_/+.-]{12,512})")
 NATIONAL_ID = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"[0-9](?<![0-9+-][0-9])[0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
@@ -45,6 +45,37 @@ SURE = {"iban": 0.9, "secret": 0.2, "national_id": 0.3, "local_phone": 0.3}
 CONTEXT_GAIN = 0.5
 LEAST_SCORE = 0.6
 
+# Characters of a bank account number by country, so that a word after it isn't taken for a part of it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern(length: int) -> re.Pattern[str]:
+    """So many characters, with or without a space after every fourth."""
+    rest = f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else ""
+    return re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}{rest}\b")
+
+
+IBANS = {country: _iban_pattern(length) for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 SPANS = "n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"
 
 
@@ -70,6 +101,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each of its country's length."""
+    free = 0
+    for start in IBAN_START.finditer(text):
+        pattern = IBANS.get(start[1])
+        m = pattern.match(text, start.start()) if pattern and start.start() >= free else None
+        if m and mod97(m[0].replace(" ", "")):
+            free = m.end()
+            yield m.span()
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -92,9 +134,8 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _proposals(text: str) -> Iterator[tuple[str, int, int, int]]:
     """Validated further spans, and where the context before each ends."""
-    for m in IBAN.finditer(text):
-        if len(iban := m[0].replace(" ", "")) >= 15 and mod97(iban):
-            yield "iban", *m.span(), m.start()
+    for start, end in _ibans(text):
+        yield "iban", start, end, start
     for m in SECRET.finditer(text):
         if re.search("[0-9]", m[1]):
             yield "secret", *m.span(1), m.start()

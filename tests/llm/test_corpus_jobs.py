@@ -106,6 +106,13 @@ def test_personal_data():
     pii.find_spans("1" * 300_000 + "a" * 300_000)  # in linear time
 
 
+def test_bank_accounts_before_other_words():
+    # Made up for the test: published sample numbers, no real accounts.
+    for text in ("IBAN BE68539007547034 BIC GKCCBEBB", "BE68 5390 0754 7034 12 May", "ID12 ABCD BE68539007547034", "BE68539007547034 AT611904300234573201"):
+        found = [text[s:e].replace(" ", "") for k, s, e in pii.find_spans(text)[1] if k == "iban"]
+        assert found == [n for n in ("BE68539007547034", "AT611904300234573201") if n in text.replace(" ", "")]
+
+
 def test_quality_counts_and_cutoffs(spark, docs):
     labels = spark.createDataFrame([(5, 1, 0), (999, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     found = _rows(quality.judge_documents(docs, labels))
