@@ -29,7 +29,7 @@ IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
-SECRET = re.compile(r"[=:]\s?[\"']?([A-Za-z0-9_/+.-]{12,512})")
+SECRET = re.compile(r"[=:]\s?[\"']?([A-Za-z0-9_/+.-]{12,})")
 NATIONAL_ID = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"[0-9](?<![0-9+-][0-9])[0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 
@@ -145,11 +145,18 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int, int]]:
 
 
 def added_spans(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Bank accounts, secrets, national ids and local phone numbers beside the base spans."""
+    """Bank accounts, secrets, national ids and local phone numbers beside the base spans.
+
+    A secret may hold digits that look like a base span; it counts unless that span covers it.
+    """
     for kind, start, end, before in _proposals(text):
         context = CONTEXT.get(kind)
         told = bool(context and context.search(text[max(0, before - CONTEXT_CHARS) : before]))
-        if SURE[kind] + CONTEXT_GAIN * told >= LEAST_SCORE and not any(s < end and start < e for _, s, e in base):
+        if kind == "secret":
+            known = any(s <= start and end <= e for _, s, e in base)
+        else:
+            known = any(s < end and start < e for _, s, e in base)
+        if SURE[kind] + CONTEXT_GAIN * told >= LEAST_SCORE and not known:
             yield kind, start, end
 
 

@@ -113,6 +113,13 @@ def test_bank_accounts_before_other_words():
         assert found == [n for n in ("BE68539007547034", "AT611904300234573201") if n in text.replace(" ", "")]
 
 
+def test_long_secrets_go_as_a_whole():
+    # Made up for the test: no real secrets; the second one holds digits that pass as a card number.
+    for secret in ("ab1_" * 200, "ab1_" * 100 + "x4111111111111111x" + "ab1_" * 100):
+        assert pii.redact(f"token={secret} end") == "token=<SECRET> end"
+    pii.find_spans("token=" + "a" * 300_000 + "=:" * 100_000)  # in linear time
+
+
 def test_quality_counts_and_cutoffs(spark, docs):
     labels = spark.createDataFrame([(5, 1, 0), (999, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     found = _rows(quality.judge_documents(docs, labels))
