@@ -1,18 +1,18 @@
 """Scoring texts with a Katz backoff language model learned from the same corpus.
 
-Words that make up at least a hundred-thousandth of the training tokens are the model's
-vocabulary; all others form one class, within which a word's share follows its
-own count. Pairs of neighbours have Good-Turing discounted counts; what the
-discounts and the pruned pairs leave goes to single tokens, by backoff weights
-that make every context's probabilities add up to one.
-
-Both thresholds are shares of the corpus, so vocabulary and pairs that are sent to
-every task have at most 100,000 and 1,000,000 entries whatever its size. The
-counts of all other words stay in tables, and blocks of texts get the counts of
-their words by a join.
-
-Defined results: a null or empty text is its end token alone; without training
-texts every token has the class's share.
+A token's probability follows the token before it. N-grams seen in training
+have Good-Turing discounted counts; what the discounts leave in a context goes to the
+tokens not seen there, in proportion to their probability after one token less, and so
+on down to single words. Backoff weights make every context's probabilities add up to
+one. No count is pruned.
+
+The counts of all n-grams lie in tables. For each length of n-grams, blocks of texts
+list their distinct ones, which are dealt into buckets by context; each bucket adds up
+the counts and answers every block. Very common contexts are spread over several
+buckets. A context that only one block has is settled within that block.
+
+Defined results: a null or empty text is its end token alone; the tokens before a text
+are one start mark; words without training count share the chance of one unseen word.
 """
 
 from __future__ import annotations
@@ -22,18 +22,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.words import blocks, limit_batches, numbered_words, word_hashes
+from factorlake.llm.words import blocks, limit_batches, numbered_words, scrambled, word_hashes
 from factorlake.session import materialize
 
-VOCABULARY_SHARE = 1e-5
-PAIR_SHARE = 1e-6
+ORDER = 2  # tokens of the longest n-grams
 DISCOUNTED = 5  # counts up to this are discounted
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
+BUCKET = 1_000_000  # n-grams per bucket, about; contexts seen more often are spread
 END = word_hashes([b"\n"])  # no word contains white space
-OTHER = 0  # the class of words outside the vocabulary
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+START = 1  # the context of a text's first token
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                 done += len(block)
                 ids, lengths, words = numbered_words([t.lower() for t in block])  # of bytes: A-Z only
                 tokens = np.insert(ids, lengths.cumsum(), len(words)).astype(np.int32)
-                seen = np.repeat(~rows["held_out"].to_numpy(bool), lengths + 1)
+                seen = ~rows["held_out"].to_numpy(bool)
                 yield pd.DataFrame(
                     {
                         "block": [(int(rows["home"].iat[0]) << 32) + n],
@@ -61,61 +62,21 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                         "lengths": [(lengths + 1).astype(np.int32).tobytes()],
                         "tokens": [tokens.tobytes()],
                         "words": [np.concatenate([word_hashes(words), END]).tobytes()],
-                        "trained": [np.bincount(tokens[seen], minlength=len(words) + 1).astype(np.int32).tobytes()],
+                        "n_tokens": [len(tokens)],
+                        "n_trained": [int((lengths + 1)[seen].sum())],
+                        "n_texts": [int(seen.sum())],
                     }
                 )
                 n += 1
 
-    schema = f"block long, doc_ids array<{key}>, held_out array<boolean>, lengths binary, tokens binary, words binary, trained binary"
+    schema = f"block long, doc_ids array<{key}>, held_out array<boolean>, lengths binary, tokens binary, words binary, n_tokens long, n_trained long, n_texts long"
     return docs.select("doc_id", "text", "held_out", F.spark_partition_id().alias("home")).mapInPandas(tokenize, schema)
 
 
-def word_counts(token_table: DataFrame) -> DataFrame:
-    """For each block and distinct word: its training count in the whole corpus; one row per word is marked as first."""
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, words, trained in zip(batch["block"], batch["words"], batch["trained"]):
-                hashes = np.frombuffer(words, np.int64)
-                yield pd.DataFrame({"block": block, "place": np.arange(len(hashes), dtype=np.int32), "word": hashes, "n": np.frombuffer(trained, np.int32)})
-
-    rows = token_table.select("block", "words", "trained").mapInPandas(listed, "block long, place int, word long, n int")
-    same = Window.partitionBy("word")
-    return rows.select("block", "place", "word", F.sum("n").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("first"))
-
-
-@dataclass
-class Backoff:
-    """The model: sorted vocabulary, single-token and pair probabilities (log10), backoff weights (log10)."""
-
-    words: np.ndarray  # hashes; a word's token is its place plus one
-    single: np.ndarray
-    weight: np.ndarray
-    pairs: np.ndarray  # context * 2**32 + token
-    paired: np.ndarray
-    class_total: float  # tokens of the class, smoothed
-
-    def tokens(self, hashes: np.ndarray) -> np.ndarray:
-        return _looked_up(self.words, np.arange(1, len(self.words) + 1), hashes, OTHER).astype(np.int64)
-
-    def log_probability(self, context: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Of each token after its context: the pair's own, else the weighted single token's."""
-        backed_off = self.weight[context] + self.single[token]
-        found = _looked_up(self.pairs, self.paired, context.astype(np.int64) << 32 | token, np.nan)
-        return np.where(np.isnan(found), backed_off, found)
-
-
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    place = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], default)
-
-
 def discounts(times: dict[int, int]) -> np.ndarray:
-    """By count: the share of it that Good-Turing keeps; ``times`` tells how many pairs have each count.
+    """By count: the share of it that Good-Turing keeps; ``times`` tells how many n-grams have each count.
 
-    Where too few pairs tell, half an occurrence goes.
+    Where too few n-grams tell, half an occurrence goes.
     """
     keep = np.ones(DISCOUNTED + 2)
     n = [times.get(r, 0) for r in range(DISCOUNTED + 2)]
@@ -127,40 +88,185 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return keep
 
 
-def backoff_model(words: np.ndarray, counts: np.ndarray, pairs: pd.DataFrame, times: dict[int, int], class_total: float) -> Backoff:
-    """``counts`` has the class's count first, then the sorted vocabulary's; ``pairs`` has context, token and n."""
-    counts = np.maximum(counts, 1).astype(float)
-    single = counts / counts.sum()
-    pairs = pairs.sort_values(["context", "token"])
-    context, token, n = (pairs[c].to_numpy(np.int64) for c in ("context", "token", "n"))
-    # One unseen event is kept free in every context, so that some mass is always left.
-    paired = discounts(times)[n.clip(max=DISCOUNTED + 1)] * n / (counts[context] + 1)
-    left = 1 - np.bincount(context, paired, len(counts))
-    open_mass = 1 - np.bincount(context, single[token], len(counts))
-    weight = left / np.maximum(open_mass, 1e-12)
-    return Backoff(words, np.log10(single), np.log10(weight), context << 32 | token, np.log10(paired), class_total)
+@dataclass
+class Followers:
+    """N-grams (one per row, repeated ones included) with what training saw of them and of their contexts."""
+
+    count: np.ndarray
+    shared: np.ndarray  # whether several rows have the n-gram
+    context: np.ndarray  # place among contexts
+    contexts: np.ndarray  # sorted
+    sums: np.ndarray  # per context: tokens by discounted count, then the followers' lower probability
+    times: np.ndarray  # how many distinct n-grams have each count; the last place is for all larger ones
+
+    @classmethod
+    def of(cls, context: np.ndarray, gram: np.ndarray, n: np.ndarray, lower: np.ndarray) -> Followers:
+        _, first, place = np.unique(gram, return_index=True, return_inverse=True)
+        count = np.bincount(place, n, len(first)).astype(np.int64)
+        contexts, of = np.unique(context[first], return_inverse=True)
+        sums = np.zeros((len(contexts), DISCOUNTED + 1))
+        for r in range(1, DISCOUNTED + 1):
+            sums[:, r - 1] = r * np.bincount(of[count == r], minlength=len(contexts))
+        sums[:, -1] = np.bincount(of, lower[first] * (count > 0), len(contexts))
+        times = np.bincount(count.clip(max=DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+        return cls(count[place], (np.bincount(place, minlength=len(first)) > 1)[place], of[place], contexts, sums, times)
+
+
+def probabilities(count: np.ndarray, total: np.ndarray, sums: np.ndarray, lower: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """Of n-grams: the discounted share of their context, or if unseen what the context leaves, by lower probability.
+
+    ``sums`` has rows for the unseen ones only. One unseen event is kept free in every
+    context, so that some mass is always left.
+    """
+    out = keep[count.clip(max=DISCOUNTED + 1)] * count / (total + 1)
+    new = count == 0
+    left = (1 + sums[:, :-1] @ (1 - keep[1 : DISCOUNTED + 1])) / (total[new] + 1)
+    out[new] = left / np.maximum(1 - sums[:, -1], 1e-12) * lower[new]
+    return out
 
 
-def _neighbours(row, model_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts, tokens and document lengths of a block; an end token is also what comes before a text."""
-    tokens = model_tokens[np.frombuffer(row["tokens"], np.int32)]
-    return np.concatenate([model_tokens[-1:], tokens[:-1]]), tokens, np.frombuffer(row["lengths"], np.int32)
+@dataclass
+class Level:
+    """What all blocks know of the n-grams of one length: discounts, and the sums of contexts that were spread."""
 
+    keep: np.ndarray
+    contexts: np.ndarray
+    sums: np.ndarray
 
-def count_pairs(token_table: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Training counts of neighbouring tokens; blocks add up their own first."""
-    lookup = Backoff(vocabulary, *[np.zeros(0)] * 4, 0.0)
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                context, token, lengths = _neighbours(row, lookup.tokens(np.frombuffer(row["words"], np.int64)))
-                seen = np.repeat(~np.array(row["held_out"], bool), lengths)
-                keys, n = np.unique(context[seen] << 32 | token[seen], return_counts=True)
-                yield pd.DataFrame({"context": (keys >> 32).astype(np.int32), "token": (keys & (2**32 - 1)).astype(np.int32), "n": n})
-
-    found = token_table.select("tokens", "lengths", "held_out", "words").mapInPandas(pairs, "context int, token int, n long")
-    return found.groupBy("context", "token").agg(F.sum("n").alias("n"))
+@dataclass
+class Corpus:
+    trained: int  # tokens
+    texts: int
+    buckets: int
+    bucket_size: int
+    distinct: int = 0  # words
+
+
+def _requests(context: np.ndarray, gram: np.ndarray, total: np.ndarray, asked: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the n-grams to ask for, in order of their buckets; the buckets; and whether their contexts are spread."""
+    places = np.flatnonzero(asked)
+    context, gram, total = context[places], gram[places], total[places]
+    spread = total > corpus.bucket_size
+    parts = (2 * total // corpus.bucket_size + 1).astype(np.uint64)
+    key = np.where(spread, scrambled(context + gram % parts), context)
+    order = np.argsort(key, kind="stable")
+    bucket = ((key[order] >> np.uint64(32)) * np.uint64(corpus.buckets)) >> np.uint64(32)
+    return places[order], bucket.astype(np.int64), spread[order]
+
+
+def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
+    """Goes up through all n-gram lengths that are answered.
+
+    Returns each token's probability and its word's training count, or, while lengths
+    are left, the block's requests for the next one.
+    """
+    lengths = np.frombuffer(row["lengths"], np.int32)
+    word = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+    starts = lengths.cumsum() - lengths
+    seen = np.repeat(~np.array(row["held_out"], bool), lengths)
+
+    def before(values: np.ndarray, at_start) -> np.ndarray:
+        out = np.roll(values, 1)
+        out[starts] = at_start
+        return out
+
+    context, total, shared = np.zeros(len(word), np.uint64), np.full(len(word), corpus.trained), np.ones(len(word), bool)
+    lower, known = np.zeros(len(word)), None
+    for order in range(1, ORDER + 1):
+        grams = scrambled(context * np.uint64(0xD6E8FEB86659FD93) + word)
+        gram, first, place = np.unique(grams, return_index=True, return_inverse=True)
+        n = np.bincount(place, seen, len(gram)).astype(np.int64)
+        own = [a[first] for a in (context, lower, total, shared)]
+        places, bucket, spread = _requests(own[0], gram, own[2], own[3], corpus)
+        alone = np.flatnonzero(~own[3])
+        local = Followers.of(own[0][alone], gram[alone], n[alone], own[1][alone])
+        if order > len(levels):
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            rows = []
+            for start, end in zip(cuts, [*cuts[1:], len(bucket)]):
+                at = places[start:end]
+                rows.append(
+                    {
+                        "bucket": bucket[start],
+                        "block": row["block"],
+                        "context": own[0][at].tobytes(),
+                        "gram": gram[at].tobytes(),
+                        "n": n[at].astype(np.int32).tobytes(),
+                        "lower": own[1][at].astype(np.float32).tobytes(),
+                        "spread": np.unique(own[0][at][spread[start:end]]).tobytes(),
+                        "times": (local.times * (start == 0)).tobytes(),
+                    }
+                )
+            return pd.DataFrame(rows)
+        level, mine = levels[order - 1], answers[answers["length"] == order].sort_values("bucket")
+        count, met = np.zeros(len(gram), np.int64), np.zeros(len(gram), bool)
+        count[places] = np.frombuffer(b"".join(mine["count"]), np.int64)
+        met[places] = np.frombuffer(b"".join(mine["shared"]), bool)
+        count[alone] = local.count
+        if order == 1:
+            p = (count + 0.5) / (corpus.trained + 0.5 * (corpus.distinct + 1))
+            known = count[place]
+        else:
+            sums = np.zeros((len(gram), DISCOUNTED + 1), np.float32)
+            sums[places[count[places] == 0]] = np.frombuffer(b"".join(mine["sums"]), np.float32).reshape(-1, DISCOUNTED + 1)
+            sums[alone] = local.sums[local.context]
+            wide = places[spread]
+            if len(wide):
+                sums[wide] = level.sums[np.searchsorted(level.contexts, own[0][wide])]
+            p = probabilities(count, own[2], sums[count == 0].astype(float), own[1], level.keep)
+        lower, context = p[place], before(grams, START)
+        total, shared = before(count[place], corpus.texts), before(met[place], True)
+    return lower, known
+
+
+REQUEST = "bucket long, block long, context binary, gram binary, n binary, lower binary, spread binary, times binary"
+ANSWER = "length int, bucket long, block long, count binary, shared binary, sums binary, times binary, spread binary, spread_sums binary"
+
+
+def _answers(requests: DataFrame, length: int) -> DataFrame:
+    """For every request: counts of its n-grams in the whole corpus, and what their contexts leave to unseen ones."""
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        context, gram, n, lower, spread = (
+            np.frombuffer(b"".join(asked[c]), kind) for c, kind in (("context", np.uint64), ("gram", np.uint64), ("n", np.int32), ("lower", np.float32), ("spread", np.uint64))
+        )
+        found = Followers.of(context, gram, n, lower.astype(float))
+        times = found.times + np.frombuffer(b"".join(asked["times"]), np.int64).reshape(len(asked), -1).sum(axis=0)
+        spread = np.unique(spread)
+        rows, start = [], 0
+        for block, size in zip(asked["block"], asked["gram"].map(len) // 8):
+            part = slice(start, start + size)
+            start += size
+            new = found.context[part][found.count[part] == 0]
+            sums = found.sums[new].astype(np.float32).tobytes()
+            rows.append((length, asked["bucket"].iat[0], block, found.count[part].tobytes(), found.shared[part].tobytes(), sums, None, None, None))
+        out = pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWER.split(", ")])
+        out.loc[0, ["times", "spread", "spread_sums"]] = [times.tobytes(), spread.tobytes(), found.sums[np.searchsorted(found.contexts, spread)].tobytes()]
+        return out
+
+    return requests.groupBy("bucket").applyInPandas(answer, ANSWER)
+
+
+def _level(answers: DataFrame) -> tuple[Level, int]:
+    """The discounts and spread contexts of one length, from a few numbers per bucket; and its distinct n-grams."""
+    told = answers.where("times is not null").select("times", "spread", "spread_sums").toPandas()
+    times = np.frombuffer(b"".join(told["times"]), np.int64).reshape(-1, DISCOUNTED + 3).sum(axis=0)
+    contexts, place = np.unique(np.frombuffer(b"".join(told["spread"]), np.uint64), return_inverse=True)
+    sums = np.zeros((len(contexts), DISCOUNTED + 1))
+    np.add.at(sums, place, np.frombuffer(b"".join(told["spread_sums"]), np.float64).reshape(-1, DISCOUNTED + 1))
+    return Level(discounts(dict(enumerate(times.tolist()))), contexts, sums), int(times[1:].sum())
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, stored; what was shuffled for it isn't kept."""
+    conf = table.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(table)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -168,41 +274,39 @@ def score_texts(docs: DataFrame) -> DataFrame:
     limit_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     token_table = materialize(token_blocks(docs.withColumn("held_out", held_out)))
-    counted = materialize(word_counts(token_table))
-    total, distinct = counted.where("first and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    common = counted.where(F.col("first") & (F.col("count") >= max(2, VOCABULARY_SHARE * total))).select("word", "count").toPandas().sort_values("word")
-    words, counts = common["word"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
-    rare = total - int(counts.sum())
-    pairs = materialize(count_pairs(token_table, words))
-    times = {r["n"]: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    kept = pairs.where(F.col("n") >= max(2, PAIR_SHARE * total)).toPandas()
-    class_total = rare + 0.5 * (distinct - len(words) + 1)
-    model = docs.sparkSession.sparkContext.broadcast(backoff_model(words, np.concatenate([[rare], counts]), kept, times, class_total))
-    base_total = total + 0.5 * (distinct + 1)
-
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row, katz = texts.iloc[0], model.value
-        count = np.zeros(len(known))
-        count[known["place"]] = known["count"]
-        ids = katz.tokens(np.frombuffer(row["words"], np.int64))
-        context, token, lengths = _neighbours(row, ids)
-        within = np.where(ids == OTHER, np.log10((count + 0.5) / katz.class_total), 0.0)
-        places = np.frombuffer(row["tokens"], np.int32)
+    tokens, trained, texts = token_table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_trained", "n_texts")]).first()
+    corpus, levels = Corpus(trained, texts, max(16, tokens // BUCKET), BUCKET), []
+
+    def ask(row: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return _climb(row.iloc[0], answers, levels, corpus)
+
+    def score(row: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = row.iloc[0]
+        probability, count = _climb(row, answers, levels, corpus)
+        lengths = np.frombuffer(row["lengths"], np.int32)
         starts = lengths.cumsum() - lengths
         return pd.DataFrame(
             {
                 "doc_id": row["doc_ids"],
                 "held_out": row["held_out"],
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat((count > 0)[places].astype(np.int64), starts),
-                "train_tokens": total,
-                "base_score": np.add.reduceat(np.log10((count + 0.5) / base_total)[places], starts),
-                "score": np.add.reduceat(katz.log_probability(context, token) + within[places], starts),
+                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "train_tokens": corpus.trained,
+                "base_score": np.add.reduceat(np.log10((count + 0.5) / (corpus.trained + 0.5 * (corpus.distinct + 1))), starts),
+                "score": np.add.reduceat(np.log10(probability), starts),
             }
         )
 
+    texts_by_block = token_table.drop("n_tokens", "n_trained", "n_texts").groupBy("block")
+    answers = docs.sparkSession.createDataFrame([], ANSWER)
+    for length in range(1, ORDER + 1):
+        requests = texts_by_block.cogroup(answers.drop("times", "spread", "spread_sums").groupBy("block")).applyInPandas(ask, REQUEST)
+        found = _stored(_answers(requests, length))
+        level, distinct = _level(found)
+        if length == 1:
+            corpus.distinct = distinct
+        levels.append(level)
+        answers = answers.union(found)
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    answers = counted.select("block", "place", "count").groupBy("block")
-    return token_table.drop("trained").groupBy("block").cogroup(answers).applyInPandas(score, schema)
+    return texts_by_block.cogroup(answers.drop("times", "spread", "spread_sums").groupBy("block")).applyInPandas(score, schema)

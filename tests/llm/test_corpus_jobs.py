@@ -3,6 +3,8 @@
 import os
 import re
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -170,13 +172,59 @@ def test_near_vectors(spark):
     assert [found[i]["n_links"] for i in range(204)] == [*links, 0, 0, 0, 0]
 
 
-def test_backoff_model_is_normalised(docs):
-    import pandas as pd
-
-    pairs = pd.DataFrame({"context": [1, 1, 2, 3], "token": [1, 2, 3, 0], "n": [2, 7, 1, 3]})
-    model = katz.backoff_model(np.arange(3), np.array([4, 9, 5, 3]), pairs, {1: 1, 2: 1, 3: 1}, 5.0)
-    for context in range(4):
-        assert (10 ** model.log_probability(np.full(4, context), np.arange(4))).sum() == pytest.approx(1)
+def _katz(trained):
+    """The backoff model over plain dictionaries: P(token | context)."""
+    counts = [Counter() for _ in range(katz.ORDER + 1)]
+    for text in trained:
+        tokens = ["^"] * (katz.ORDER - 1) + text
+        for i in range(katz.ORDER - 1, len(tokens)):
+            for n in range(1, katz.ORDER + 1):
+                counts[n][tuple(tokens[i - n + 1 : i + 1])] += 1
+    keep = [katz.discounts(Counter(c.values())) for c in counts]
+    followers = defaultdict(dict)
+    for n in range(2, katz.ORDER + 1):
+        for gram, count in counts[n].items():
+            followers[gram[:-1]][gram[-1]] = count
+    size = sum(counts[1].values()) + 0.5 * (len(counts[1]) + 1)
+
+    @cache
+    def weight(context):
+        seen, total = followers[context], sum(followers[context].values())
+        left = 1 - sum(keep[len(context) + 1][min(c, 6)] * c for c in seen.values()) / (total + 1)
+        return left / (1 - sum(probability(context[1:], w) for w in seen)), total
+
+    @cache
+    def probability(context, token):
+        if not context:
+            return (counts[1][(token,)] + 0.5) / size
+        if not followers.get(context):
+            return probability(context[1:], token)
+        left, total = weight(context)
+        count = followers[context].get(token, 0)
+        return keep[len(context) + 1][min(count, 6)] * count / (total + 1) if count else left * probability(context[1:], token)
+
+    return probability, [w for (w,) in counts[1]]
+
+
+@pytest.mark.parametrize("bucket", [katz.BUCKET, 40])
+def test_backoff_model_keeps_all_counts(spark, monkeypatch, bucket):
+    """Scores equal those of a model over dictionaries, also if common contexts are spread over buckets."""
+    monkeypatch.setattr(katz, "BUCKET", bucket)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2000)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 60) % 50) for _ in range(150)] + ["", None, "w1 new words"]
+    found = _rows(katz.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)))
+    tokens = [[*(t or "").split(), "$"] for t in texts]
+    probability, words = _katz([t for i, t in enumerate(tokens) if not found[i]["held_out"]])
+    for context in ((), ("w1",), ("w1", "w2"), ("^", "w1", "w1"), ("w2", "w1", "w1")):
+        assert sum(probability(context, w) for w in [*words, "unseen"]) == pytest.approx(1)
+    for i, text in enumerate(tokens):
+        padded = ["^"] * (katz.ORDER - 1) + text
+        score = sum(np.log10(probability(tuple(padded[k : k + katz.ORDER - 1]), w)) for k, w in enumerate(text))
+        assert found[i]["score"] == pytest.approx(score, rel=1e-4)
+
+
+def test_texts_of_any_length_are_scored(docs):
     found = _rows(katz.score_texts(docs))
     assert found[0]["n_tokens"] == 1 and found[3]["n_tokens"] == 20_001 and all(r["score"] < 0 for r in found.values())
 
