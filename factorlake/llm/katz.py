@@ -1,6 +1,6 @@
 """Scoring texts with a Katz backoff language model learned from the same corpus.
 
-A token's probability follows the token before it. N-grams seen in training
+A token's probability follows the three tokens before it. N-grams seen in training
 have Good-Turing discounted counts; what the discounts leave in a context goes to the
 tokens not seen there, in proportion to their probability after one token less, and so
 on down to single words. Backoff weights make every context's probabilities add up to
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from factorlake.llm.words import blocks, limit_batches, numbered_words, scrambled, word_hashes
 from factorlake.session import materialize
 
-ORDER = 2  # tokens of the longest n-grams
+ORDER = 4  # tokens of the longest n-grams
 DISCOUNTED = 5  # counts up to this are discounted
 BLOCK_BYTES = 8_000_000
 BUCKET = 1_000_000  # n-grams per bucket, about; contexts seen more often are spread

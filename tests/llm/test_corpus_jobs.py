@@ -224,6 +224,12 @@ def test_backoff_model_keeps_all_counts(spark, monkeypatch, bucket):
         assert found[i]["score"] == pytest.approx(score, rel=1e-4)
 
 
+def test_three_tokens_of_context_count(spark):
+    rows = [(i, "a x y b" if i % 2 else "c x y d") for i in range(300)]
+    found = _rows(katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(r["score"] > -0.45 for r in found.values())  # only the first token is open, at one in two
+
+
 def test_texts_of_any_length_are_scored(docs):
     found = _rows(katz.score_texts(docs))
     assert found[0]["n_tokens"] == 1 and found[3]["n_tokens"] == 20_001 and all(r["score"] < 0 for r in found.values())
