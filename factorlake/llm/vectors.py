@@ -4,7 +4,7 @@ Random hyperplanes deal the vectors into small groups, in which each finds its
 first neighbours. Then neighbours of a vector are compared with each other, which
 again and again finds nearer ones (NN-descent). Vectors whose whole list lies above
 the threshold get longer lists. An audit compares a sample with all vectors; while
-it finds too few of the true links, more groups and rounds follow. Links above the
+it finds too few of a vector's true links, more groups and rounds follow. Links above the
 threshold form components, and within each component all links are counted.
 
 Defined results: vectors that are null, zero or hold null or non-finite components
@@ -30,7 +30,9 @@ COSINE = 0.9
 NEIGHBOURS = 8
 GROUP = 512  # vectors per group of the start, on average
 HUB = 256  # neighbours of a vector that are compared at once
-AUDITED = 256
+AUDITED = 1024  # vectors per sample, about
+MOST_SAMPLES = 16  # samples compared at once
+LEAST_LINKED = 200  # vectors with links that an audit needs
 RECALL = 0.98
 MOST_ROUNDS = 6
 
@@ -109,23 +111,47 @@ def _descend(vectors: DataFrame, links: DataFrame) -> DataFrame:
     return _nearest(dealt.join(vectors, "vec_id").withColumn("room", F.lit(2)))
 
 
-def _recall(vectors: DataFrame, roots: DataFrame) -> float:
-    """The share of a sample's true links that lie within components; the sample has a fixed size."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toPandas()
-    by_length = {length: (part["vec_id"].to_numpy(), _matrix(part["vector"])) for length, part in sample.groupby(sample["vector"].map(len))}
-
-    def true_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _recall(vectors: DataFrame, roots: DataFrame, count: int) -> float:
+    """The share of a vector's true links that lie within its component, on average over a sample of linked vectors.
+
+    Members of very large components are averaged apart, so that they can't hide what
+    small groups lost; the lower average counts. Samples are drawn until enough other
+    vectors with links are among them, or all vectors were.
+    """
+    sizes = roots.groupBy("root").agg((F.count("*") > max(TILE, count / 100)).alias("crowded"))
+    rooted = vectors.join(roots.join(sizes, "root").withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    rooted = materialize(rooted.select("vec_id", "vector", F.coalesce("root", "vec_id").alias("root"), F.coalesce("crowded", F.lit(False)).alias("crowded")))
+    parts = max(1, count // AUDITED)
+    shares = {True: [], False: []}
+    done = 0
+    while done < parts and len(shares[False]) < LEAST_LINKED:
+        more = min(done + 1, MOST_SAMPLES)  # the samples grow, since links may be rare
+        sample = rooted.where(F.pmod(F.xxhash64("vec_id", F.lit(11)), F.lit(parts)).between(done, done + more - 1)).toPandas()
+        done += more
+        links = _true_links(rooted, sample).groupBy("vec_id").agg(F.sum("inside") / F.sum("links")).toPandas()
+        crowded = links["vec_id"].isin(sample["vec_id"][sample["crowded"]])
+        for kind in shares:
+            shares[kind] += links.iloc[:, 1][crowded == kind].tolist()
+    return min((float(np.mean(s)) for s in shares.values() if s), default=1.0)
+
+
+def _true_links(rooted: DataFrame, sample: pd.DataFrame) -> DataFrame:
+    """Parts of each sampled vector's links to all vectors, and how many of them lie within its component."""
+    pieces = sample.groupby([sample["vector"].map(len), np.arange(len(sample)) // AUDITED])
+    compared = [(length, part["vec_id"].to_numpy(), part["root"].to_numpy(), _matrix(part["vector"])) for (length, _), part in pieces]
+
+    def count_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, part in batch.groupby(batch["vector"].map(len)):
+            by_length = {length: (part, _matrix(part["vector"])) for length, part in batch.groupby(batch["vector"].map(len))}
+            for length, ids, roots, matrix in compared:
                 if length in by_length:
-                    ids, matrix = by_length[length]
-                    row, column = np.nonzero(_matrix(part["vector"]) @ matrix.T >= COSINE)
-                    yield pd.DataFrame({"a": part["vec_id"].to_numpy()[row], "b": ids[column]}).query("a != b")
+                    part, others = by_length[length]
+                    linked = others @ matrix.T >= COSINE
+                    linked &= part["vec_id"].to_numpy()[:, None] != ids
+                    inside = linked & (part["root"].to_numpy()[:, None] == roots)
+                    yield pd.DataFrame({"vec_id": ids, "links": linked.sum(axis=0), "inside": inside.sum(axis=0)}).query("links > 0")
 
-    found = vectors.mapInPandas(true_links, "a long, b long")
-    for side in "ab":
-        found = found.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    return found.agg(F.coalesce(F.avg(F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False)).cast("double")), F.lit(1.0))).first()[0]
+    return rooted.mapInPandas(count_links, "vec_id long, links long, inside long")
 
 
 def _count_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +177,7 @@ def find_near_vectors(embeddings: DataFrame) -> DataFrame:
         links = materialize(_best(links.union(_hyperplane_groups(vectors, count, seed=step)), NEIGHBOURS * 2**step))
         links = materialize(_best(links.union(_descend(vectors, links)), NEIGHBOURS * 2**step))
         roots = materialize(component_roots(links.where(F.col("cosine") >= COSINE).select(F.col("vec_id").alias("a"), F.col("near").alias("b"))))
-        if _recall(vectors, roots) >= RECALL:
+        if _recall(vectors, roots, count) >= RECALL:
             break
 
     sizes = roots.groupBy("root").count()

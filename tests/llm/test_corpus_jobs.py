@@ -172,6 +172,15 @@ def test_near_vectors(spark):
     assert [found[i]["n_links"] for i in range(204)] == [*links, 0, 0, 0, 0]
 
 
+def test_large_groups_hide_no_lost_links(spark):
+    """One group holds most vectors and is found; of the pairs beside it none is."""
+    rng = np.random.default_rng(7)
+    matrix = np.concatenate([np.repeat(rng.standard_normal((1, 32)), 1500, axis=0), np.repeat(rng.standard_normal((50, 32)), 2, axis=0)])
+    rows = [(i, vectors.unit_vector(v)) for i, v in enumerate(matrix)]
+    roots = spark.createDataFrame([(i, 0) for i in range(1500)], "node long, root long")
+    assert vectors._recall(spark.createDataFrame(rows, "vec_id long, vector binary"), roots, len(rows)) < 0.1
+
+
 def _katz(trained):
     """The backoff model over plain dictionaries: P(token | context)."""
     counts = [Counter() for _ in range(katz.ORDER + 1)]
