@@ -4,7 +4,9 @@ Random hyperplanes deal the vectors into small groups, in which each finds its
 first neighbours. Then neighbours of a vector are compared with each other, which
 again and again finds nearer ones (NN-descent). Vectors whose whole list lies above
 the threshold get longer lists. An audit compares a sample with all vectors; while
-it finds too few of a vector's true links, more groups and rounds follow. Links above the
+it finds too few of a vector's true links, more groups and rounds follow. If these don't
+suffice, whole groups are compared, coarser each time, in the end all vectors with each
+other, so that the search never ends with too few links. Links above the
 threshold form components, and within each component all links are counted.
 
 Defined results: vectors that are null, zero or hold null or non-finite components
@@ -34,7 +36,7 @@ AUDITED = 1024  # vectors per sample, about
 MOST_SAMPLES = 16  # samples compared at once
 LEAST_LINKED = 200  # vectors with links that an audit needs
 RECALL = 0.98
-MOST_ROUNDS = 6
+MOST_ROUNDS = 6  # after these, whole groups are compared
 
 
 def unit_vector(values) -> bytes | None:
@@ -53,9 +55,12 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1)
 
 
-def _hyperplane_groups(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """First lists: each vector's nearest within a random group of similar direction."""
-    bits = max(0, math.ceil(math.log2(max(count, 1) / GROUP)))
+def _bits(count: int) -> int:
+    return max(0, math.ceil(math.log2(max(count, 1) / GROUP)))
+
+
+def _coded(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
+    """The vectors with the side of ``bits`` random hyperplanes on which they lie, as a code."""
 
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -67,7 +72,12 @@ def _hyperplane_groups(vectors: DataFrame, count: int, seed: int) -> DataFrame:
                 out[lengths == length] = (signs << np.arange(bits)).sum(axis=1) + (int(length) << 32)
             yield pd.Series(out)
 
-    coded = materialize(vectors.withColumn("code", F.pandas_udf(code, "long")("vector")))
+    return materialize(vectors.withColumn("code", F.pandas_udf(code, "long")("vector")))
+
+
+def _hyperplane_groups(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """First lists: each vector's nearest within a random group of similar direction."""
+    coded = _coded(vectors, _bits(count), seed)
     sizes = coded.groupBy("code").count()
     # Larger groups are dealt into random parts: enough to find some near neighbours.
     part = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.ceil(F.col("count") / TILE))
@@ -111,6 +121,28 @@ def _descend(vectors: DataFrame, links: DataFrame) -> DataFrame:
     return _nearest(dealt.join(vectors, "vec_id").withColumn("room", F.lit(2)))
 
 
+def _connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links every vector of a tile to the smallest one that it reaches there."""
+    for tile in groups(batches, ["code", "tile"]):
+        left, right = sides(tile)
+        ids, matrix = tile["vec_id"].to_numpy(), _matrix(tile["vector"])
+        row, column = np.nonzero(matrix[left] @ matrix[right].T >= COSINE)
+        a, b = left[row], right[column]
+        near, before = ids.copy(), None
+        while before is None or (near != before).any():
+            before = near.copy()
+            np.minimum.at(near, a, before[b])
+            np.minimum.at(near, b, before[a])
+        yield pd.DataFrame({"a": ids, "b": near})[near != ids]
+
+
+def _whole_groups(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
+    """Connects all linked vectors that lie on the same sides of ``bits`` hyperplanes; without any, all linked ones."""
+    coded = _coded(vectors, bits, seed)
+    members = coded.join(coded.groupBy("code").count(), "code")
+    return materialize(in_tiles(members, "code", F.col("count"), "vec_id").mapInPandas(_connect, "a long, b long"))
+
+
 def _recall(vectors: DataFrame, roots: DataFrame, count: int) -> float:
     """The share of a vector's true links that lie within its component, on average over a sample of linked vectors.
 
@@ -179,6 +211,12 @@ def find_near_vectors(embeddings: DataFrame) -> DataFrame:
         roots = materialize(component_roots(links.where(F.col("cosine") >= COSINE).select(F.col("vec_id").alias("a"), F.col("near").alias("b"))))
         if _recall(vectors, roots, count) >= RECALL:
             break
+    else:
+        for bits in range(_bits(count), -1, -1):
+            more = _whole_groups(vectors, bits, seed=MOST_ROUNDS + 1 + bits)
+            roots = materialize(component_roots(more.union(roots.select("node", "root"))))
+            if bits and _recall(vectors, roots, count) >= RECALL:
+                break
 
     sizes = roots.groupBy("root").count()
     members = roots.join(sizes, "root").join(vectors, F.col("node") == F.col("vec_id")).select("root", "count", "vec_id", "vector")

@@ -181,6 +181,17 @@ def test_large_groups_hide_no_lost_links(spark):
     assert vectors._recall(spark.createDataFrame(rows, "vec_id long, vector binary"), roots, len(rows)) < 0.1
 
 
+def test_vector_search_goes_on_until_links_are_found(spark, monkeypatch):
+    """The neighbour lists find nothing here; the result is whole all the same."""
+    best = vectors._best
+    monkeypatch.setattr(vectors, "_best", lambda links, lengths: best(links, lengths).limit(0))
+    monkeypatch.setattr(vectors, "MOST_ROUNDS", 1)
+    matrix = np.repeat(np.random.default_rng(8).standard_normal((700, 32)), 2, axis=0)
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    found = vectors.find_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] // 2 * 2 for r in found)
+
+
 def _katz(trained):
     """The backoff model over plain dictionaries: P(token | context)."""
     counts = [Counter() for _ in range(katz.ORDER + 1)]
