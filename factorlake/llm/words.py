@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1_000_000
 BATCH_BYTES = 4_000_000
+# Bytes of UTF-8 text: digits and letters stay, letters in lower case, other ASCII characters become spaces.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -36,9 +38,18 @@ def blocks(texts: Iterable[str | None], size: int = BLOCK_BYTES) -> Iterator[lis
         yield block
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text without punctuation: runs of digits, letters and anything beyond ASCII, with A-Z in lower case."""
+    return text.translate(PLAIN).split()
+
+
 def numbered_words(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Each word's number within the block, the words per text, and the distinct words by number."""
-    split = [text.split() for text in block]
+    return numbered([text.split() for text in block])
+
+
+def numbered(split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The same for texts that are split already."""
     lengths = np.fromiter(map(len, split), np.int64, len(split))
     numbers: dict[bytes, int] = {}
     ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(split)), np.int64, int(lengths.sum()))
