@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.llm import katz, languages, mixing, near_copies, packing, pii, quality, sharding, urls, vectors
+from factorlake.llm import decontamination, katz, languages, mixing, near_copies, packing, pii, quality, search, sharding, urls, vectors
 
 # Rules of the page filter: all of com is allowed but for one site's English part, whose www host is allowed again;
 # under net, Spanish and French parts are blocked.
@@ -69,3 +69,13 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of near-duplicate embeddings for every vector."""
     return vectors.find_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    return decontamination.summarize_test_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
