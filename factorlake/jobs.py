@@ -124,6 +124,11 @@ def fundamentals_history(spark: SparkSession, root: str) -> DataFrame:
     return fd.fundamentals_history(parsed, un.universe_clean(_t(spark, root, "universe")))
 
 
+def fundamentals_at_close(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored close beside the fundamentals known on that trading day."""
+    return fd.fundamentals_at_close(_closes(spark, root), pl.parse_fundamentals(_t(spark, root, "fundamental_payloads")))
+
+
 def fundamentals_as_of(spark: SparkSession, root: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
     """The fundamentals snapshot as it stood at ``as_of``, a UTC date-time in ISO form."""
     parsed = pl.parse_fundamentals(_t(spark, root, "fundamental_payloads"))
@@ -299,6 +304,11 @@ def annualized_volatility(spark: SparkSession, root: str) -> DataFrame:
     return analysis(spark, root).volatility
 
 
+def exponential_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' annualized volatility on every date, recent returns weighing most."""
+    return pn.exponential_volatility(analysis(spark, root).returns)
+
+
 def volatility_screen(spark: SparkSession, root: str) -> DataFrame:
     """Stocks whose annualized volatility is below 0.2 (off in the analysis by default)."""
     return pn.volatility_screen(analysis(spark, root).volatility)
@@ -329,6 +339,18 @@ def excess_return_fits(spark: SparkSession, root: str) -> DataFrame:
     return analysis(spark, root, excess=True).fits
 
 
+def alpha_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Standard errors of every stock's alpha and betas, from refits without a twentieth of the sample."""
+    a = analysis(spark, root)
+    return rg.alpha_confidence(a.regression_input, a.sample_dates, a.fits)
+
+
+def factor_premia(spark: SparkSession, root: str) -> DataFrame:
+    """What stocks earned per day and unit of each exposure, with its significance."""
+    a = analysis(spark, root)
+    return rg.factor_premia(a.regression_input, a.fits)
+
+
 def residuals(spark: SparkSession, root: str) -> DataFrame:
     """Per ok fit and sample date, the fitted return and the part the model does not explain."""
     a = analysis(spark, root)
@@ -515,3 +537,8 @@ def streaming_latest_close(spark: SparkSession, root: str) -> DataFrame:
 def landing_delay_windows(spark: SparkSession, root: str) -> DataFrame:
     """Responses and landing delays per hour of fetch time, from both streams."""
     return st.landing_delay_windows(spark, root, new_run_dir(spark, "landing_delay_windows"))
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of responses of both feeds and the silence after each, from both streams."""
+    return st.feed_outages(spark, root, new_run_dir(spark, "feed_outages"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlake.functions import epoch_ms_to_date
+from factorlake.operators.closes import SECTOR_PRICES_SQL
 from factorlake.operators.universe import UNIVERSE_CLEAN_SQL
 from factorlake.sources.payloads import PARSED_FUNDAMENTALS_SQL
 
@@ -66,7 +68,8 @@ FROM latest l JOIN clean c USING (symbol)
 
 FUNDAMENTALS_HISTORY_SQL = f"""
 WITH listed AS (
-  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL}) WHERE symbol IN (SELECT symbol FROM ({UNIVERSE_CLEAN_SQL}))),
+  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL}) WHERE symbol IN (SELECT symbol FROM ({UNIVERSE_CLEAN_SQL}))
+  QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY fetch_id DESC) = 1),
 marked AS (
   SELECT *,
     coalesce(lag(market_cap) OVER w IS NOT DISTINCT FROM market_cap
@@ -83,6 +86,19 @@ SELECT symbol, fetched_at AS valid_from,
 FROM starts
 """
 
+FUNDAMENTALS_AT_CLOSE_SQL = f"""
+WITH responses AS (
+  SELECT * FROM ({PARSED_FUNDAMENTALS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY fetch_id DESC) = 1),
+closes AS (
+  SELECT symbol, date, close, CAST(date + 1 AS TIMESTAMP) AT TIME ZONE 'America/New_York' AS day_end
+  FROM ({SECTOR_PRICES_SQL}))
+SELECT c.symbol, c.date, c.close, r.fetch_id, r.fetched_at, r.market_cap, r.book_value_per_share, r.shares_outstanding,
+       r.book_value_per_share * r.shares_outstanding AS equity,
+       CASE WHEN r.market_cap <> 0 THEN r.book_value_per_share * r.shares_outstanding / r.market_cap END AS book_to_market
+FROM closes c ASOF LEFT JOIN responses r ON c.symbol = r.symbol AND c.day_end > r.fetched_at
+"""
+
 _FIELDS = ("market_cap", "book_value_per_share", "shares_outstanding")
 
 
@@ -130,12 +146,16 @@ def latest_fundamentals_any(parsed: DataFrame) -> DataFrame:
 def fundamentals_history(parsed: DataFrame, clean_universe: DataFrame) -> DataFrame:
     """Validity periods: consecutive responses with equal values form one period.
 
+    Of responses fetched at the same instant only that with the largest fetch_id counts.
+
     Output: symbol, valid_from, valid_to (NULL for the current period),
     fetch_id, market_cap, book_value_per_share, shares_outstanding, equity,
     book_to_market. Windows are partitioned by symbol, whose history is
     bounded by the number of refreshes.
     """
     listed = parsed.join(clean_universe.select("symbol"), "symbol", "left_semi")
+    one = F.max_by(F.struct("fetch_id", *_FIELDS), "fetch_id").alias("_r")
+    listed = listed.groupBy("symbol", "fetched_at").agg(one).select("symbol", "fetched_at", "_r.*")
     by_time = Window.partitionBy("symbol").orderBy("fetched_at", "fetch_id")
     prev = F.lag(F.struct(*_FIELDS)).over(by_time)
     same = F.coalesce(prev.eqNullSafe(F.struct(*_FIELDS)), F.lit(False))
@@ -151,6 +171,23 @@ def fundamentals_history(parsed: DataFrame, clean_universe: DataFrame) -> DataFr
     return with_book_to_market(periods)
 
 
+def fundamentals_at_close(prices: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every close beside the symbol's latest fundamentals fetched before the trading day ended in New York.
+
+    An as-of join without a range condition: each symbol's responses, reduced to the last
+    one of a day, and its closes form one series by date, along which the last response is
+    carried on. Output: symbol, date, close, fetch_id, fetched_at, the three fields,
+    equity, book_to_market; fundamentals are NULL before the first response.
+    """
+    response = ["fetch_id", "fetched_at", *_FIELDS]
+    last = F.max_by(F.struct(*response), F.struct("fetched_at", "fetch_id")).alias("response")
+    known = parsed.groupBy("symbol", epoch_ms_to_date(F.unix_millis("fetched_at")).alias("date")).agg(last)
+    rows = known.unionByName(prices.select("symbol", "date", "close", F.lit(True).alias("priced")), allowMissingColumns=True)
+    so_far = Window.partitionBy("symbol").orderBy(F.col("date"), F.col("priced").asc_nulls_first())
+    rows = rows.withColumn("response", F.last("response", ignorenulls=True).over(so_far)).where("priced")
+    return with_book_to_market(rows.select("symbol", "date", "close", "response.*"))
+
+
 def eligible_fundamentals(
     fundamentals: DataFrame, min_bm: float = MIN_BOOK_TO_MARKET, min_cap: float = MIN_MARKET_CAP, by=()
 ) -> DataFrame:

@@ -10,6 +10,8 @@ densifying, filling and differencing cost a single shuffle of the panel.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,3 +145,29 @@ def complete_dates(panel: DataFrame, by=()) -> DataFrame:
         .where(F.col("_values") == F.col("_series"))
         .select(*by, "date")
     )
+
+
+def exponential_volatility(returns: DataFrame, decay: float = 0.94, periods: int = 252, block: int = 256) -> DataFrame:
+    """Annualized volatility of each series on every date, older returns counting less and less.
+
+    The variance starts as the first squared return; later ones take ``decay`` of the
+    variance before and the rest from the squared return. NULL returns are passed over.
+    Within a block of rows the weighted sum is a running sum scaled by powers of the
+    decay, which stay within range; the variance at each block's end is carried on to the
+    next ones. Output: kind, series, date, volatility.
+    """
+    block = min(block, max(1, int(200 / -math.log(decay))))
+    series = Window.partitionBy(*SERIES_KEYS)
+    row = F.row_number().over(series.orderBy("date")) - 1
+    known = returns.where("ret IS NOT NULL").select(*SERIES_KEYS, "date", "ret", row.alias("row"))
+    place = F.col("row") % block
+    weight = F.when(F.col("row") == 0, 1.0).otherwise(1 - decay)
+    inner = F.pow(F.lit(decay), place) * F.sum(weight * F.col("ret") ** 2 * F.pow(F.lit(decay), -place)).over(
+        Window.partitionBy(*SERIES_KEYS, F.floor(F.col("row") / block)).orderBy("date")
+    )
+    rows = known.withColumn("inner", inner)
+    ends = F.collect_list(F.when(place == block - 1, F.col("inner")))
+    earlier = ends.over(series.orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.reduce(earlier, F.lit(0.0), lambda variance, end: variance * decay**block + end)
+    variance = F.col("inner") + F.pow(F.lit(decay), place + 1) * before
+    return rows.select(*SERIES_KEYS, "date", F.sqrt(variance * periods).alias("volatility"))

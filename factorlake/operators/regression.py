@@ -167,35 +167,20 @@ def return_attribution(data: DataFrame, fits: DataFrame) -> DataFrame:
     )
 
 
-def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
-    """Trailing-window fits: per stock and date t with window - 1 earlier sample dates.
-
-    The window holds the ``window`` latest sample dates ending at t. Window
-    sums are running sums (a growing frame, one pass per symbol) minus the
-    same running sums ``window`` rows earlier, so each row costs a constant
-    amount of work whatever the window length. Moments follow from the sums.
-    """
-    by_date = Window.partitionBy("symbol").orderBy("date")
-    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _sum_terms() -> dict[str, Column]:
+    """What to add up over rows so that a fit follows from the sums."""
     x1, x2, x3 = FACTORS
-    terms = {
+    return {
         "n": F.lit(1.0), "sy": F.col("y"), "s1": F.col(x1), "s2": F.col(x2), "s3": F.col(x3),
         "s11": F.col(x1) * F.col(x1), "s22": F.col(x2) * F.col(x2), "s33": F.col(x3) * F.col(x3),
         "s12": F.col(x1) * F.col(x2), "s13": F.col(x1) * F.col(x3), "s23": F.col(x2) * F.col(x3),
         "s1y": F.col(x1) * F.col("y"), "s2y": F.col(x2) * F.col("y"), "s3y": F.col(x3) * F.col("y"),
         "syy": F.col("y") * F.col("y"),
     }
-    cum = data.select(
-        "symbol", "date", *[F.sum(expr).over(running).alias(f"_c_{k}") for k, expr in terms.items()]
-    )
-    sums = cum.select(
-        "symbol", "date",
-        F.row_number().over(by_date).alias("_row"),
-        *[
-            (F.col(f"_c_{k}") - F.coalesce(F.lag(f"_c_{k}", window).over(by_date), F.lit(0.0))).alias(k)
-            for k in terms
-        ],
-    ).where(F.col("_row") >= F.lit(window))
+
+
+def _fits_of_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """One fit for each row of sums."""
     n = F.col("n")
 
     def mean(k):
@@ -205,7 +190,7 @@ def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
         return F.col(kab) / n - mean(ka) * mean(kb)
 
     moments = sums.select(
-        "symbol", "date",
+        *keys,
         n.cast("bigint").alias("n_obs"), mean("sy").alias("my"),
         mean("s1").alias("m1"), mean("s2").alias("m2"), mean("s3").alias("m3"),
         _noise_free_variance(cov("s11", "s1", "s1"), mean("s11")).alias("c11"),
@@ -215,8 +200,84 @@ def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
         cov("s1y", "s1", "sy").alias("g1"), cov("s2y", "s2", "sy").alias("g2"), cov("s3y", "s3", "sy").alias("g3"),
         _noise_free_variance(cov("syy", "sy", "sy"), mean("syy")).alias("vy"),
     )
-    out = _solve_named(moments, ["symbol", "date"])
-    return out.select("symbol", "date", *FIT_COLUMNS, "status")
+    return _solve_named(moments, keys)
+
+
+def rolling_factor_betas(data: DataFrame, window: int = 60) -> DataFrame:
+    """Trailing-window fits: per stock and date t with window - 1 earlier sample dates.
+
+    The window holds the ``window`` latest sample dates ending at t. Window
+    sums are running sums (a growing frame, one pass per symbol) minus the
+    same running sums ``window`` rows earlier, so each row costs a constant
+    amount of work whatever the window length. Moments follow from the sums.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = _sum_terms()
+    cum = data.select(
+        "symbol", "date", *[F.sum(expr).over(running).alias(f"_c_{k}") for k, expr in terms.items()]
+    )
+    sums = cum.select(
+        "symbol", "date",
+        F.row_number().over(by_date).alias("_row"),
+        *[
+            (F.col(f"_c_{k}") - F.coalesce(F.lag(f"_c_{k}", window).over(by_date), F.lit(0.0))).alias(k)
+            for k in terms
+        ],
+    ).where(F.col("_row") >= F.lit(window))
+    return _fits_of_sums(sums, ["symbol", "date"]).select("symbol", "date", *FIT_COLUMNS, "status")
+
+
+def leave_out_fits(data: DataFrame, dates: DataFrame, blocks: int) -> DataFrame:
+    """Fits of every stock without one part of the sample: symbol, block (left out), the fit's columns.
+
+    The sample dates in order form ``blocks`` parts of nearly equal size. Sums are made
+    once for each stock and part; a refit subtracts one part's sums from the stock's
+    total, so no row of data is read or repeated for it.
+    """
+    everything = Window.partitionBy(F.lit(0))  # one row for each trading day
+    place = F.row_number().over(everything.orderBy("date")) - 1
+    size = F.count("*").over(everything)
+    numbered = dates.select("date", F.floor(F.lit(blocks) * place / size).cast("int").alias("block"))
+    terms = _sum_terms()
+    sums = data.join(F.broadcast(numbered), "date").groupBy("symbol", "block").agg(*[F.sum(expr).alias(k) for k, expr in terms.items()])
+    stock = Window.partitionBy("symbol")
+    return _fits_of_sums(sums.select("symbol", "block", *[(F.sum(k).over(stock) - F.col(k)).alias(k) for k in terms]), ["symbol", "block"])
+
+
+def alpha_confidence(data: DataFrame, dates: DataFrame, fits: DataFrame, blocks: int = 20) -> DataFrame:
+    """Standard errors of each ok fit, from refits that leave out one of ``blocks`` parts of the sample (a jackknife).
+
+    Output: symbol, alpha, alpha_error, alpha_t (alpha in errors) and the betas' errors.
+    Errors are NULL if there are fewer dates than parts or a refit fails.
+    """
+    def error(name: str) -> Column:
+        whole = F.count(F.when(F.col("status") == "ok", 1)) == blocks
+        return F.when(whole, F.sqrt((blocks - 1) * F.var_pop(name)))
+
+    names = {"alpha": "alpha_error", "beta_market": "beta_market_error", "beta_smb": "beta_smb_error", "beta_hml": "beta_hml_error"}
+    errors = leave_out_fits(data, dates, blocks).groupBy("symbol").agg(*[error(k).alias(v) for k, v in names.items()])
+    known = fits.where("status = 'ok'").select("symbol", "alpha").join(errors, "symbol", "left")
+    t = F.when(F.col("alpha_error") >= 1e-12, F.col("alpha") / F.col("alpha_error"))
+    return known.select("symbol", "alpha", "alpha_error", t.alias("alpha_t"), *list(names.values())[1:])
+
+
+def factor_premia(data: DataFrame, fits: DataFrame) -> DataFrame:
+    """What stocks earned per unit of each exposure: on every date their returns are fitted on their betas.
+
+    Output: factor ('intercept' and the three factors), dates, premium (the mean over the
+    dates), standard_error and t_statistic. Without a fit dates is 0 and the rest NULL.
+    """
+    betas = fits.where("status = 'ok'").select("symbol", *[F.col(b).alias(x) for b, x in zip(FIT_COLUMNS[1:4], FACTORS)])
+    moments = data.select("symbol", "date", "y").join(betas, "symbol").groupBy("date").agg(*_moment_aggregates())
+    daily = _solve_named(moments, ["date"]).where("status = 'ok'")
+    names = dict(zip(("intercept", *FACTORS), FIT_COLUMNS[:4]))
+    one = daily.agg(*[F.struct(F.count(c).alias("dates"), F.avg(c).alias("premium"), F.stddev_samp(c).alias("spread")).alias(f) for f, c in names.items()])
+    rows = one.select(F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("found")) for f in names])))
+    error = F.when(F.col("found.dates") > 1, F.col("found.spread") / F.sqrt("found.dates"))
+    return rows.select("factor", "found.dates", "found.premium", error.alias("standard_error")).withColumn(
+        "t_statistic", F.try_divide("premium", "standard_error")
+    )
 
 
 def factor_correlation(factors_wide: DataFrame) -> DataFrame:

@@ -19,14 +19,21 @@ from factorlake.session import materialize
 from factorlake.sources.payloads import (
     CANDLE_REJECTS_SQL,
     FUNDAMENTAL_REJECTS_SQL,
+    candle_outcomes,
     candle_rejects,
     candle_rows,
+    fundamental_outcomes,
     fundamental_rejects,
     parse_fundamentals,
 )
-from factorlake.sources.sinks import write_sector_partitions, write_table
+from factorlake.sources.store import Store
 
 MANIFEST_SCHEMA = "dataset string, sector string, rows bigint"
+PRICES_SCHEMA = "sector string, symbol string, date date, close double"
+FUNDAMENTALS_SCHEMA = (
+    "symbol string, sector string, fetch_id bigint, fetched_at timestamp, market_cap double, "
+    "book_value_per_share double, shares_outstanding double, equity double, book_to_market double"
+)
 
 # Check SQL (DuckDB dialect) of the refresh manifest and the quality report.
 MANIFEST_SQL = f"""
@@ -99,23 +106,37 @@ def quarantine(fundamental_payloads: DataFrame | None, candle_payloads: DataFram
     return out.select("source", "fetch_id", "symbol", "fetched_at", "reason")
 
 
+def _fundamentals(universe: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The snapshot and the feed's rejects from one parse."""
+    latest, rejects = fundamental_outcomes(responses)
+    return latest_fundamentals(latest, universe_clean(universe)), rejects.withColumn("source", F.lit("fundamentals"))
+
+
+def _prices(universe: DataFrame, responses: DataFrame, start, end, max_missing: int) -> tuple[DataFrame, DataFrame]:
+    """The kept closes and the feed's rejects from one parse."""
+    closes, rejects = candle_outcomes(responses)
+    candidates = sector_candidates(closes, universe_clean(universe), start, end)
+    return sector_prices(candidates, max_missing), rejects.withColumn("source", F.lit("candles"))
+
+
 def store_fundamentals(universe: DataFrame, fundamental_payloads: DataFrame, location: str) -> DataFrame:
     """Quarantine invalid responses, replace the stored fundamentals under ``location`` and return them."""
-    base = location.rstrip("/")
-    write_table(fundamental_rejects(fundamental_payloads), f"{base}/quarantine/source=fundamentals")
-    write_table(refresh_fundamentals(universe, fundamental_payloads), f"{base}/fundamentals")
-    return universe.sparkSession.read.parquet(f"{base}/fundamentals")
+    store = Store(universe.sparkSession, location)
+    snapshot, rejects = _fundamentals(universe, fundamental_payloads)
+    written = store.write("fundamentals", snapshot) | store.write("quarantine", rejects, F.col("source"))
+    store.commit(written)
+    return store.read("fundamentals", FUNDAMENTALS_SCHEMA)
 
 
 def store_sector_prices(
     universe: DataFrame, candle_payloads: DataFrame, location: str, start=None, end=None, max_missing: int = MAX_MISSING
 ) -> DataFrame:
     """Quarantine rejected responses, replace the sectors' stored closes under ``location`` and return those written."""
-    base = location.rstrip("/")
-    write_table(candle_rejects(candle_payloads), f"{base}/quarantine/source=candles")
-    prices = materialize(refresh_sector_prices(universe, candle_payloads, start, end, max_missing))
-    write_sector_partitions(prices, f"{base}/prices")
-    return prices
+    store = Store(universe.sparkSession, location)
+    prices, rejects = _prices(universe, candle_payloads, start, end, max_missing)
+    closes = store.write("prices", prices, F.col("sector"))
+    store.commit(closes | store.write("quarantine", rejects, F.col("source")))
+    return store.read("prices", PRICES_SCHEMA, [sector for _, sector in closes])
 
 
 def refresh_market_data(
@@ -128,34 +149,34 @@ def refresh_market_data(
     end=None,
     max_missing: int = MAX_MISSING,
 ) -> DataFrame:
-    """Run the full refresh into ``location`` and return its manifest.
+    """Run the full refresh into the store at ``location`` and return its manifest.
 
-    Writes ``quarantine`` (rejected responses, partitioned by source),
-    ``fundamentals`` (replaced as a whole), ``prices`` (partitioned by sector;
-    only sectors with kept symbols are replaced, others stay) and last the
-    ``manifest``. Every write replaces what it covers, so a rerun or a restart
-    after a stop ends with the same tables. Manifest: dataset, sector, rows.
+    Writes ``quarantine`` (rejected responses by source), ``fundamentals`` (replaced as a
+    whole), ``prices`` (by sector; only sectors with kept symbols are replaced, others
+    stay) and the ``manifest`` (dataset, sector, rows). All appear at once: until the last
+    step readers get the tables of the refresh before, also if this one stops half-way.
     """
-    fundamentals = store_fundamentals(universe, fundamental_payloads, location)
-    prices = store_sector_prices(universe, candle_payloads, location, start, end, max_missing)
-    f_rows = fundamentals.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("fundamentals").alias("dataset"), F.lit(None).cast("string").alias("sector"), "rows"
-    )
-    p_rows = prices.groupBy("sector").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("prices").alias("dataset"), "sector", "rows"
-    )
-    manifest = f"{location.rstrip('/')}/manifest"
-    write_table(f_rows.unionByName(p_rows), manifest)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+    store = Store(spark, location)
+    snapshot, invalid = _fundamentals(universe, fundamental_payloads)
+    prices, rejected = _prices(universe, candle_payloads, start, end, max_missing)
+    written = store.write("fundamentals", snapshot) | store.write("prices", prices, F.col("sector"))
+    written |= store.write("quarantine", invalid.unionByName(rejected), F.col("source"))
+
+    def counted(table: str, sector) -> DataFrame:
+        rows = store.read(table, "sector string", written=written)
+        return rows.groupBy(sector.alias("sector")).agg(F.count("*").alias("rows")).select(F.lit(table).alias("dataset"), "sector", "rows")
+
+    total = counted("fundamentals", F.lit(None).cast("string")).unionByName(counted("prices", F.col("sector")))
+    written |= store.write("manifest", total.coalesce(1))
+    store.commit(written, replaced=("quarantine",))
+    return store.read("manifest", MANIFEST_SCHEMA)
 
 
 def stored_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """Stored fundamentals and closes, without sectors that the latest refresh didn't write."""
-    base = location.rstrip("/")
-    written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/manifest").where("dataset = 'prices'").select("sector")
-    prices = spark.read.schema("symbol string, date date, close double, sector string").parquet(f"{base}/prices")
-    prices = prices.join(written, "sector", "left_semi").select("sector", "symbol", "date", "close")
-    return spark.read.parquet(f"{base}/fundamentals"), prices
+    store = Store(spark, location)
+    written = store.read("manifest", MANIFEST_SCHEMA).where("dataset = 'prices'").select("sector").collect()
+    return store.read("fundamentals", FUNDAMENTALS_SCHEMA), store.read("prices", PRICES_SCHEMA, {r["sector"] for r in written})
 
 
 def refresh_one_sector(
@@ -168,12 +189,15 @@ def refresh_one_sector(
     end=None,
     max_missing: int = MAX_MISSING,
 ) -> DataFrame:
-    """Recompute and replace one sector's partition under ``location/prices``.
+    """Recompute and replace one sector's closes in the store at ``location``.
 
-    Returns the sector's rows. With no kept symbol nothing is written and other
-    sectors' partitions are never touched.
+    Returns the sector's rows. With no kept symbol nothing is stored and other
+    sectors' parts are never touched.
     """
-    rows = materialize(refresh_sector_prices(universe, candle_payloads, start, end, max_missing, sector))
-    if not rows.isEmpty():
-        write_sector_partitions(rows, f"{location.rstrip('/')}/prices")
-    return rows
+    store = Store(spark, location)
+    rows = refresh_sector_prices(universe, candle_payloads, start, end, max_missing, sector)
+    written = store.write("prices", rows, F.col("sector"))
+    if not written:
+        return spark.createDataFrame([], PRICES_SCHEMA)
+    store.commit(written)
+    return store.read("prices", PRICES_SCHEMA, [sector])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from factorlake.functions import utc_date
 from factorlake.operators.closes import merge_closes
-from factorlake.sources.payloads import candle_rejects, candle_rows
-from factorlake.sources.sinks import SnapshotTable, quarantine_batch
+from factorlake.sources.payloads import candle_outcomes
+from factorlake.sources.sinks import quarantine_batch
+from factorlake.sources.store import Store
 
 STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
 RUNS_PER_MONTH = 1_000_000
@@ -25,10 +26,24 @@ def landing_batches(candle_payloads: DataFrame) -> list[int]:
     return sorted(r["b"] for r in candle_payloads.select(landing_month().alias("b")).distinct().collect())
 
 
-def apply_batch(table: SnapshotTable, batch: DataFrame, version: int, quarantine: str, month: int) -> None:
-    """Quarantine a month's unusable responses, then commit its merge as version ``version``."""
-    quarantine_batch(candle_rejects(batch), quarantine, "month", month)
-    table.write(merge_closes(table.read(before=version), candle_rows(batch)), version)
+def trading_month():
+    """The month of a close, the part of the stored table that it lies in."""
+    return F.date_format("date", "yyyy-MM")
+
+
+def apply_batch(store: Store, batch: DataFrame, version: int, quarantine: str, key: str, number: int) -> DataFrame:
+    """Merge a batch of responses into the stored closes as version ``version``, with one parse.
+
+    Unusable responses go to ``quarantine`` first. Only months for which the batch has
+    closes are read, merged and written; returns their merged closes.
+    """
+    closes, rejects = candle_outcomes(batch)
+    quarantine_batch(rejects, quarantine, key, number)
+    months = [r[0] for r in closes.select(trading_month()).distinct().collect()]
+    merged = merge_closes(store.read("closes", STORED_CLOSES_SCHEMA, months, before=version), closes)
+    written = store.write("closes", merged, trading_month())
+    store.commit(written, version)
+    return store.read("closes", STORED_CLOSES_SCHEMA, months)
 
 
 def price_history_upsert(spark: SparkSession, candle_payloads: DataFrame, location: str) -> DataFrame:
@@ -42,11 +57,12 @@ def price_history_upsert(spark: SparkSession, candle_payloads: DataFrame, locati
     fetch_id.
     """
     base = location.rstrip("/")
-    table = SnapshotTable(spark, f"{base}/closes", STORED_CLOSES_SCHEMA)
+    store = Store(spark, f"{base}/store")
     # A version is its month followed by a run number.
-    last = max(table.versions(), default=-1)
+    last = max(store.versions(), default=-1)
     for month in landing_batches(candle_payloads):
         if month >= last // RUNS_PER_MONTH:
             version = max(last + 1, month * RUNS_PER_MONTH)
-            apply_batch(table, candle_payloads.where(landing_month() == F.lit(month)), version, f"{base}/quarantine", month)
-    return table.read().select("symbol", "date", "close", "fetch_id")
+            batch = candle_payloads.where(landing_month() == F.lit(month))
+            apply_batch(store, batch, version, f"{base}/quarantine", "month", month)
+    return store.read("closes", STORED_CLOSES_SCHEMA).select("symbol", "date", "close", "fetch_id")

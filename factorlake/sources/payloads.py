@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions import canonical_symbol, epoch_ms_to_date, nan_to_null
+from factorlake.session import materialize
 
 _ANY_OBJECT = "map<string,string>"
 
@@ -283,3 +284,41 @@ def candle_rows(payloads: DataFrame) -> DataFrame:
 def parse_candles(payloads: DataFrame) -> DataFrame:
     """One typed row per distinct fetch_id and trading date of its valid response."""
     return candle_rows(payloads).drop("landed_at").distinct()
+
+
+def fundamental_outcomes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One parse of the feed for both results: each symbol's latest valid response, and all unusable ones.
+
+    The stored result has one row per symbol for valid responses and one per fetch_id
+    for the others, merged in one aggregate. Returns rows as ``parse_fundamentals``
+    and as ``fundamental_rejects``.
+    """
+    fields = ["market_cap", "book_value_per_share", "shares_outstanding"]
+    best = F.max_by(F.struct("fetch_id", "fetched_at", "reason", *fields), F.struct("fetched_at", "fetch_id"))
+    return _split(classify_fundamentals(payloads), ["symbol"], best, ["fetch_id", "symbol", "fetched_at", *fields])
+
+
+def candle_outcomes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One parse of the feed for both results: the latest known close per symbol and date, and all unusable responses.
+
+    Returns symbol, date, close, fetch_id and fetched_at, and rows as ``candle_rejects``.
+    """
+    df = classify_candles(payloads)
+    df = df.select(
+        "fetch_id", canonical_symbol("symbol").alias("symbol"), "fetched_at", "reason",
+        F.when(F.col("reason").isNull(), _candles_by_date(F.col("_p.candles"))).alias("_sorted"),
+    )
+    known = F.filter(_last_of_each_date("_sorted"), lambda c: nan_to_null(c["close"]).isNotNull())
+    closes = F.transform(known, lambda c: F.struct(c["date"].alias("date"), c["close"].alias("close")))
+    nothing = F.array(F.struct(F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("close")))
+    rows = df.select("fetch_id", "symbol", "fetched_at", "reason", F.inline(F.when(F.col("reason").isNull(), closes).otherwise(nothing)))
+    best = F.max_by(F.struct("close", "fetch_id", "fetched_at", "reason"), F.struct("fetched_at", "fetch_id"))
+    return _split(rows, ["symbol", "date"], best, ["symbol", "date", "close", "fetch_id", "fetched_at"])
+
+
+def _split(rows: DataFrame, keys: list[str], best: Column, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Merge valid rows by key and rejected ones by response, store both as one table and return its two halves."""
+    rejected = F.when(F.col("reason").isNotNull(), F.col("fetch_id")).alias("_rejected")
+    merged = materialize(rows.groupBy(*keys, rejected).agg(best.alias("_best")).select(*keys, "_rejected", "_best.*"))
+    rejects = merged.where("_rejected IS NOT NULL").select("fetch_id", "symbol", "fetched_at", "reason")
+    return merged.where("_rejected IS NULL").select(*columns), rejects

@@ -1,4 +1,4 @@
-"""Table sinks: whole-table replace, per-sector replace and versioned snapshots.
+"""Table sinks: whole-table replace, per-sector replace, quarantine and reports.
 
 Paths may live on any Hadoop-compatible file system; listing goes through the
 session's Hadoop configuration, never the local disk.
@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_PREFIX = "version="
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` as a whole."""
@@ -62,44 +60,3 @@ def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-class SnapshotTable:
-    """A table kept as immutable versions, one per applied batch.
-
-    Version ``k`` is written under ``root/version=k`` from version ``k - 1``
-    and counts only once Spark's job commit has written ``_SUCCESS``. A batch
-    retried after a failure rewrites the same version from the same input, so
-    replays and restarts converge on the same table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def versions(self) -> list[int]:
-        fs, root = hadoop_path(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-                done = status.getPath().suffix("/_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(found)
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/{_VERSION_PREFIX}{version}"
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest committed version (below ``before`` if given), or an empty table."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(versions[-1]))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))

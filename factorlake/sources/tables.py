@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.functions import nan_to_null
+from factorlake.functions import nan_to_null, normalize_sector
 
 UNIVERSE_SCHEMA = "symbol string, sector string, security_name string"
 
@@ -105,11 +105,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ticker list delivered as CSV, by the names in its header: Symbol, Sector and optionally security_name."""
-    raw = spark.read.option("header", True).csv(path)
-    name = F.col("security_name") if "security_name" in map(str.lower, raw.columns) else F.lit(None).cast("string")
-    return raw.select(F.col("Symbol").alias("symbol"), F.col("Sector").alias("sector"), name.alias("security_name"))
+def read_universe(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ticker list delivered as CSV, by the names in its header: Symbol and Sector, in any order.
+
+    One row per record: symbol exactly as delivered, and sector with '_' for each space
+    and hyphen, NULL if empty. Quoted values may hold commas, line breaks and doubled
+    quotes. Fails with an error that names a missing column.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    missing = [name for name in ("Symbol", "Sector") if name not in raw.columns]
+    if missing:
+        raise ValueError(f"the ticker list {path} has no column {' and no column '.join(missing)}")
+    return raw.select(F.col("Symbol").alias("symbol"), F.nullif(normalize_sector("Sector"), F.lit("")).alias("sector"))
 
 
 def read_index_levels(

@@ -5,43 +5,45 @@ checkpoint folder and stores its result so that a stopped query restarted on
 the same checkpoint ends with the same table:
 
 * upserts run in ``foreachBatch``: micro-batch ``k`` merges into version ``k``
-  of a snapshot table built from version ``k - 1``, so a replayed batch
-  rewrites the same version from the same input;
+  of a store built from version ``k - 1``, so a replayed batch rewrites the
+  same version from the same input, and only the months or days for which a
+  batch has rows are read and written;
 * appends (quarantine) go through Spark's exactly-once file sink after a
   streaming de-duplication on the response id;
-* the hourly monitor is a streaming aggregation whose complete output is
-  stored per batch.
+* the monitors keep each response once, by day of fetch, and a summary of each
+  day, so late rows count wherever they belong and no streaming state grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorlake.functions import hour_start_utc
-from factorlake.operators.closes import latest_prices, merge_closes
+from factorlake.functions import hour_start_utc, utc_date
+from factorlake.operators.closes import latest_prices
 from factorlake.operators.fundamentals import with_book_to_market
+from factorlake.plans.upsert import STORED_CLOSES_SCHEMA, apply_batch, trading_month
 from factorlake.sources.payloads import (
     CANDLE_REJECTS_SQL,
     FUNDAMENTAL_REJECTS_SQL,
     PARSED_FUNDAMENTALS_SQL,
     candle_reject_rows,
-    candle_rejects,
-    candle_rows,
+    fundamental_outcomes,
     fundamental_reject_rows,
-    fundamental_rejects,
-    valid_fundamentals,
 )
-from factorlake.sources.sinks import SnapshotTable, hadoop_path, quarantine_batch
+from factorlake.sources.sinks import hadoop_path, quarantine_batch
+from factorlake.sources.store import Store
 from factorlake.sources.tables import SCHEMAS, table_path
 
-STORED_CLOSES_SCHEMA = "symbol string, date date, close double, fetch_id bigint, fetched_at timestamp"
 STORED_FUNDAMENTALS_SCHEMA = (
     "symbol string, fetch_id bigint, fetched_at timestamp, market_cap double, "
     "book_value_per_share double, shares_outstanding double"
 )
 LATEST_CLOSE_SCHEMA = "symbol string, date date, close double"
+RESPONSES_SCHEMA = "source string, fetch_id bigint, fetched_at timestamp, landed_at timestamp"
 WINDOWS_SCHEMA = "source string, window_start timestamp, responses bigint, late bigint, max_delay_seconds double"
+SPANS_SCHEMA = "source string, first timestamp, last timestamp, responses bigint"
+SILENCE = 30 * 60  # seconds without a response that end a session
 
 # Check SQL (DuckDB dialect) of the final tables the streams maintain.
 FUNDAMENTALS_LATEST_ANY_SQL = f"""
@@ -69,6 +71,21 @@ SELECT source, time_bucket(INTERVAL 1 HOUR, fetched_at, TIMESTAMPTZ '1970-01-01
 FROM d GROUP BY ALL
 """
 
+FEED_OUTAGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'fundamentals' AS source, fetch_id, fetched_at FROM fundamental_payloads
+  UNION ALL
+  SELECT DISTINCT 'candles', fetch_id, fetched_at FROM candle_payloads),
+b AS (SELECT *, coalesce(epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w) > 1800000000, true) AS begins
+      FROM r WINDOW w AS (PARTITION BY source ORDER BY fetched_at, fetch_id)),
+n AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY source ORDER BY fetched_at, fetch_id) AS session FROM b),
+s AS (SELECT source, min(fetched_at) AS session_start, max(fetched_at) AS session_end, count(*) AS responses
+      FROM n GROUP BY source, session)
+SELECT *, (epoch_us(lead(session_start) OVER (PARTITION BY source ORDER BY session_start)) - epoch_us(session_end)) / 1e6
+         AS silence_seconds
+FROM s
+"""
+
 
 def feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed payload table read as a stream: a folder of Parquet files, or one file.
@@ -93,51 +110,45 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def ingest_candles(stream: DataFrame, location: str) -> SnapshotTable:
+def ingest_candles(stream: DataFrame, location: str) -> Store:
     """Merge a candle-payload stream into the stored close table under ``location``."""
-    spark = stream.sparkSession
     base = location.rstrip("/")
-    table = SnapshotTable(spark, f"{base}/closes", STORED_CLOSES_SCHEMA)
+    store = Store(stream.sparkSession, f"{base}/store")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_closes(table.read(before=batch_id), candle_rows(batch))
-        table.write(merged, batch_id)
-        quarantine_batch(candle_rejects(batch), f"{base}/quarantine", "batch", batch_id)
+        apply_batch(store, batch, batch_id, f"{base}/quarantine", "batch", batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
-    return table
+    return store
 
 
 def candle_stream_ingest(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Stream the candle feed under ``root`` into a close table: symbol, date, close, fetch_id."""
-    table = ingest_candles(feed_stream(spark, table_path(root, "candle_payloads"), "candle_payloads"), location)
-    return table.read().select("symbol", "date", "close", "fetch_id")
+    store = ingest_candles(feed_stream(spark, table_path(root, "candle_payloads"), "candle_payloads"), location)
+    return store.read("closes", STORED_CLOSES_SCHEMA).select("symbol", "date", "close", "fetch_id")
 
 
-def upsert_fundamentals(stream: DataFrame, location: str) -> SnapshotTable:
+def upsert_fundamentals(stream: DataFrame, location: str) -> DataFrame:
     """Keep the latest valid fundamentals per symbol from a fundamentals-payload stream."""
-    spark = stream.sparkSession
     base = location.rstrip("/")
-    table = SnapshotTable(spark, f"{base}/fundamentals", STORED_FUNDAMENTALS_SCHEMA)
-    cols = ["symbol", "fetch_id", "fetched_at", "market_cap", "book_value_per_share", "shares_outstanding"]
+    store = Store(stream.sparkSession, f"{base}/store")
+    cols = ["fetch_id", "fetched_at", "market_cap", "book_value_per_share", "shares_outstanding"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_fundamentals(batch).select(*cols)
-        both = table.read(before=batch_id).select(*cols).unionByName(valid)
-        latest = F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "fetch_id"))
-        merged = both.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.*")
-        table.write(merged, batch_id)
-        quarantine_batch(fundamental_rejects(batch), f"{base}/quarantine", "batch", batch_id)
+        valid, rejects = fundamental_outcomes(batch)
+        both = store.read("fundamentals", STORED_FUNDAMENTALS_SCHEMA, before=batch_id).unionByName(valid)
+        latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id"))
+        quarantine_batch(rejects, f"{base}/quarantine", "batch", batch_id)
+        store.commit(store.write("fundamentals", both.groupBy("symbol").agg(latest.alias("_r")).select("symbol", "_r.*")), batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
-    return table
+    return store.read("fundamentals", STORED_FUNDAMENTALS_SCHEMA)
 
 
 def fundamentals_stream_upsert(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Stream the fundamentals feed under ``root`` into the latest-per-symbol table."""
     stream = feed_stream(spark, table_path(root, "fundamental_payloads"), "fundamental_payloads")
-    table = upsert_fundamentals(stream, location)
-    return with_book_to_market(table.read())
+    return with_book_to_market(upsert_fundamentals(stream, location))
 
 
 def reject_stream(fundamentals: DataFrame | None, candles: DataFrame | None) -> DataFrame:
@@ -177,58 +188,115 @@ def payload_stream_quarantine(spark: SparkSession, root: str, location: str) ->
     ).parquet(f"{base}/quarantine")
 
 
-def latest_close_view(stream: DataFrame, location: str) -> SnapshotTable:
+def latest_close_view(stream: DataFrame, location: str) -> DataFrame:
     """Maintain the close table and, per batch, each symbol's latest known close."""
-    spark = stream.sparkSession
     base = location.rstrip("/")
-    closes = SnapshotTable(spark, f"{base}/closes", STORED_CLOSES_SCHEMA)
-    latest = SnapshotTable(spark, f"{base}/latest", LATEST_CLOSE_SCHEMA)
+    closes, latest = (Store(stream.sparkSession, f"{base}/{name}") for name in ("store", "latest"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_closes(closes.read(before=batch_id), candle_rows(batch))
-        closes.write(merged, batch_id)
-        latest.write(latest_prices(closes.read(before=batch_id + 1)), batch_id)
+        merged = apply_batch(closes, batch, batch_id, f"{base}/quarantine", "batch", batch_id)
+        # A restated close replaces the one in view, which lies in a month merged again.
+        merged = merged.select("symbol", "date", "close").withColumn("month", trading_month())
+        view = latest.read("latest", LATEST_CLOSE_SCHEMA, before=batch_id).withColumn("month", trading_month())
+        view = view.join(merged.select("month").distinct(), "month", "left_anti")
+        latest.commit(latest.write("latest", latest_prices(merged.unionByName(view))), batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
-    return latest
+    return latest.read("latest", LATEST_CLOSE_SCHEMA)
 
 
 def streaming_latest_close(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Latest known close per symbol from the candle stream under ``root``."""
     stream = feed_stream(spark, table_path(root, "candle_payloads"), "candle_payloads")
-    return latest_close_view(stream, location).read()
+    return latest_close_view(stream, location)
 
 
-def delay_windows(fundamentals: DataFrame, candles: DataFrame) -> DataFrame:
-    """Streaming aggregate per feed and UTC hour of fetch time, each fetch_id once."""
+def response_stream(fundamentals: DataFrame, candles: DataFrame) -> DataFrame:
+    """The responses of both payload streams without their payloads: source, fetch_id, fetched_at, landed_at."""
     def responses(df: DataFrame, source: str) -> DataFrame:
         return df.select(F.lit(source).alias("source"), "fetch_id", "fetched_at", "landed_at")
 
-    both = responses(fundamentals, "fundamentals").unionByName(responses(candles, "candles"))
-    unique = both.dropDuplicates(["source", "fetch_id"])
+    return responses(fundamentals, "fundamentals").unionByName(responses(candles, "candles"))
+
+
+def landed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds under ``root`` as one stream of responses."""
+    return response_stream(*[feed_stream(spark, table_path(root, name), name) for name in ("fundamental_payloads", "candle_payloads")])
+
+
+def summarize_days(stream: DataFrame, location: str, summarize, schema: str) -> DataFrame:
+    """Keep every response of a stream once, by UTC day of fetch, and ``summarize`` the days that get rows.
+
+    ``summarize`` turns responses into rows of ``schema`` that never mix days. Returns the
+    summaries of all days.
+    """
+    base = location.rstrip("/")
+    store = Store(stream.sparkSession, f"{base}/store")
+    day = F.col("day").cast("string")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("day", utc_date("fetched_at"))
+        days = [str(r["day"]) for r in rows.select("day").distinct().collect()]
+        stored = store.read("responses", RESPONSES_SCHEMA, days, before=batch_id).withColumn("day", utc_date("fetched_at"))
+        once = stored.unionByName(rows).dropDuplicates(["day", "source", "fetch_id"])
+        written = store.write("responses", once, day)
+        responses = store.read("responses", RESPONSES_SCHEMA, written=written).withColumn("day", utc_date("fetched_at"))
+        store.commit(written | store.write("days", summarize(responses), day), batch_id)
+
+    _run(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
+    return store.read("days", schema)
+
+
+def delay_windows(responses: DataFrame) -> DataFrame:
+    """Per day, feed and UTC hour of fetch time: responses, late ones and the greatest delay."""
     delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1e6)
-    return (
-        unique.withColumn("_delay", delay)
-        .groupBy("source", hour_start_utc("fetched_at").alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("responses"),
-            F.count(F.when(F.col("_delay") > 3600, 1)).alias("late"),
-            F.max("_delay").alias("max_delay_seconds"),
-        )
+    return responses.groupBy("day", "source", hour_start_utc("fetched_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(delay > 3600, 1)).alias("late"),
+        F.max(delay).alias("max_delay_seconds"),
     )
 
 
 def landing_delay_windows(spark: SparkSession, root: str, location: str) -> DataFrame:
-    """Hourly response counts and landing delays of both feeds, kept in a snapshot table."""
-    base = location.rstrip("/")
-    table = SnapshotTable(spark, f"{base}/windows", WINDOWS_SCHEMA)
-    agg = delay_windows(
-        feed_stream(spark, table_path(root, "fundamental_payloads"), "fundamental_payloads"),
-        feed_stream(spark, table_path(root, "candle_payloads"), "candle_payloads"),
+    """Hourly response counts and landing delays of both feeds, kept in a stored table."""
+    return summarize_days(landed_responses(spark, root), location, delay_windows, WINDOWS_SCHEMA)
+
+
+def response_spans(responses: DataFrame, gap: int = SILENCE) -> DataFrame:
+    """First, last and number of a feed's responses in each slot of ``gap`` seconds.
+
+    Responses within a slot are never further apart than the gap, so sessions can be
+    told from the spans alone.
+    """
+    slot = F.floor(F.unix_micros("fetched_at") / F.lit(gap * 1_000_000))
+    return responses.groupBy("day", "source", slot.alias("slot")).agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("responses")
+    ).drop("slot")
+
+
+def sessions(spans: DataFrame, gap: int = SILENCE) -> DataFrame:
+    """Sessions of responses per feed, each ended by more than ``gap`` seconds without one, and the silence after it.
+
+    Output: source, session_start, session_end, responses, silence_seconds (NULL for the last).
+    """
+    in_order = Window.partitionBy("source").orderBy("first")
+
+    def seconds(later, earlier):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+    begins = F.coalesce(seconds(F.col("first"), F.lag("last").over(in_order)) > gap, F.lit(True))
+    numbered = spans.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    found = numbered.groupBy("source", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("responses").alias("responses")
     )
+    following = F.lead("session_start").over(Window.partitionBy("source").orderBy("session_start"))
+    return found.select("source", "session_start", "session_end", "responses", seconds(following, F.col("session_end")).alias("silence_seconds"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select("source", "window_start", "responses", "late", "max_delay_seconds"), batch_id)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(store), f"{base}/_checkpoint")
-    return table.read()
+def feed_outages(spark: SparkSession, root: str, location: str, gap: int = SILENCE) -> DataFrame:
+    """Sessions of responses of both feeds and how long each feed then stayed silent.
+
+    A response that lands late starts, lengthens or joins sessions like any other.
+    """
+    spans = summarize_days(landed_responses(spark, root), location, lambda rows: response_spans(rows, gap), SPANS_SCHEMA)
+    return sessions(spans, gap)

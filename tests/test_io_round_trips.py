@@ -1,27 +1,36 @@
 """Round trips of the file readers and writers."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from factorlake.operators.universe import universe_clean
 from factorlake.plans.refresh import refresh_sector_prices
 from factorlake.sources.sinks import quarantine_batch, write_report
-from factorlake.sources.tables import read_table, read_universe_csv
+from factorlake.sources.tables import read_table, read_universe
 from factorlake.sources.wide import export_wide_tables, wide_to_long
 from conftest import rows
 
 
-def test_universe_csv_round_trip(spark, sf0001, tmp_path):
-    u = read_table(spark, sf0001, "universe")
-    path = str(tmp_path / "universe_csv")
-    u.select(F.col("symbol").alias("Symbol"), F.col("sector").alias("Sector"), "security_name").write.option(
-        "header", True
-    ).csv(path)
-    back = read_universe_csv(spark, path)
-    # CSV cannot tell an empty sector from a missing one; both are dropped by the cleaner.
-    assert rows(universe_clean(back)) == rows(universe_clean(u))
-    swapped = str(tmp_path / "swapped")
-    u.select(F.col("sector").alias("Sector"), F.col("symbol").alias("Symbol")).write.option("header", True).csv(swapped)
-    assert rows(universe_clean(read_universe_csv(spark, swapped))) == rows(universe_clean(u))
+def test_ticker_list_is_read_by_column_name(spark, tmp_path):
+    # Made-up names with all that could split or shift a record.
+    lines = ['Sector,security_name,Symbol', '"Non-Energy Minerals","Zoë ""Z"", Ltd\nsecond line",ab', ',plain, CD/e ', 'Health Care,"a,b", ab', ',plain, CD/e ']
+    want = [("Non_Energy_Minerals", "ab"), ("Health_Care", " ab"), (None, " CD/e "), (None, " CD/e ")]
+    path = tmp_path / "list.csv"
+    path.write_text("\n".join(lines) + "\n")
+    found = read_universe(spark, str(path))
+    assert found.columns == ["symbol", "sector"]
+    assert sorted(map(str, ((r["sector"], r["symbol"]) for r in found.collect()))) == sorted(map(str, want))
+    swapped = tmp_path / "swapped.csv"
+    swapped.write_text('Symbol,Sector\nab,Non-Energy Minerals\n" ab",""\n')
+    assert rows(read_universe(spark, str(swapped)), "symbol") == [(" ab",), ("ab",)]
+    assert {r["sector"] for r in read_universe(spark, str(swapped)).collect()} == {"Non_Energy_Minerals", None}
+
+
+def test_ticker_list_without_a_needed_column_is_refused(spark, tmp_path):
+    for header, missing in (("Symbol,Branch", "Sector"), ("Ticker,Sector", "Symbol")):
+        path = tmp_path / f"{missing}.csv"
+        path.write_text(f"{header}\na,b\n")
+        with pytest.raises(ValueError, match=missing):
+            read_universe(spark, str(path))
 
 
 def test_report_round_trip(spark, tmp_path):

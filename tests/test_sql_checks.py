@@ -41,6 +41,7 @@ CASES = {
     "size_buckets": (jobs.size_buckets, fundamentals.SIZE_BUCKETS_SQL),
     "six_portfolios": (jobs.six_portfolios, fundamentals.SIX_PORTFOLIOS_SQL),
     "fundamentals_as_of": (jobs.fundamentals_as_of, fundamentals.FUNDAMENTALS_AS_OF_SQL),
+    "fundamentals_at_close": (jobs.fundamentals_at_close, fundamentals.FUNDAMENTALS_AT_CLOSE_SQL),
     "fundamentals_history": (jobs.fundamentals_history, fundamentals.FUNDAMENTALS_HISTORY_SQL),
     "refresh_one_sector": (jobs.refresh_one_sector, closes.HEALTH_CARE_PRICES_SQL),
     "wide_to_long": (jobs.wide_to_long, closes.WIDE_CELLS_SQL),
@@ -52,6 +53,7 @@ CASES = {
     "fundamentals_stream_upsert": (jobs.fundamentals_stream_upsert, feeds.FUNDAMENTALS_LATEST_ANY_SQL),
     "payload_stream_quarantine": (jobs.payload_stream_quarantine, feeds.QUARANTINE_SQL),
     "landing_delay_windows": (jobs.landing_delay_windows, feeds.DELAY_WINDOWS_SQL),
+    "feed_outages": (jobs.feed_outages, feeds.FEED_OUTAGES_SQL),
     "excess_return_fits": (jobs.excess_return_fits, analysis_sql.EXCESS_RETURN_FITS_SQL),
 }
 

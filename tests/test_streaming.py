@@ -49,15 +49,14 @@ def test_candle_ingest_with_restart(spark, sf0001, landing, tmp_path):
     feeds.ingest_candles(feeds.feed_stream(spark, inbox, "candle_payloads", 1), loc)
     for f in files["candle_payloads"][2:]:
         shutil.copy(f, inbox)
-    table = feeds.ingest_candles(feeds.feed_stream(spark, inbox, "candle_payloads", 1), loc)
-    assert len(table.versions()) == 4
-    assert rows(table.read(), "symbol", "date", "close", "fetch_id") == expect
+    store = feeds.ingest_candles(feeds.feed_stream(spark, inbox, "candle_payloads", 1), loc)
+    closes = lambda: rows(store.read("closes", feeds.STORED_CLOSES_SCHEMA), "symbol", "date", "close", "fetch_id")
+    assert len(store.versions()) == 4
+    assert closes() == expect
     # Replaying the last batch on the same version changes nothing.
     last = spark.read.schema(read_table(spark, sf0001, "candle_payloads").schema).parquet(files["candle_payloads"][-1])
-    from factorlake.operators.closes import merge_closes
-
-    table.write(merge_closes(table.read(before=3), candle_rows(last)), 3)
-    assert rows(table.read(), "symbol", "date", "close", "fetch_id") == expect
+    feeds.apply_batch(store, last, 3, f"{loc}/quarantine", "batch", 3)
+    assert closes() == expect
 
 
 def test_fundamentals_upsert(spark, sf0001, landing, tmp_path):
@@ -65,7 +64,7 @@ def test_fundamentals_upsert(spark, sf0001, landing, tmp_path):
     folder = os.path.dirname(files["fundamental_payloads"][0])
     table = feeds.upsert_fundamentals(feeds.feed_stream(spark, folder, "fundamental_payloads", 1), str(tmp_path / "f"))
     expect = latest_fundamentals_any(parse_fundamentals(read_table(spark, sf0001, "fundamental_payloads")))
-    got = feeds.with_book_to_market(table.read())
+    got = feeds.with_book_to_market(table)
     assert rows(got, *expect.columns) == rows(expect)
 
 
@@ -95,7 +94,7 @@ def test_latest_close_and_delay_windows(spark, sf0001, landing, tmp_path):
     folder = os.path.dirname(files["candle_payloads"][0])
     view = feeds.latest_close_view(feeds.feed_stream(spark, folder, "candle_payloads", 1), str(tmp_path / "v"))
     expect = latest_prices(daily_closes(candle_rows(read_table(spark, sf0001, "candle_payloads"))))
-    assert rows(view.read()) == rows(expect)
+    assert rows(view) == rows(expect)
 
     got = rows(feeds.landing_delay_windows(spark, sf0001, str(tmp_path / "w")))
     frames = []
@@ -116,3 +115,23 @@ def test_latest_close_and_delay_windows(spark, sf0001, landing, tmp_path):
         assert key in want
         assert want[key][:2] == (responses, late)
         assert want[key][2] == pytest.approx(max_delay, abs=1e-6)
+
+
+def test_sessions_of_late_responses_after_a_restart(spark, tmp_path):
+    """Made-up responses: one that lands late joins two sessions, another comes first of all, one is delivered twice."""
+    start = pd.Timestamp("2026-02-01 23:50", tz="UTC")
+
+    def land(name, responses):
+        rows = [(i, "A", (start + pd.Timedelta(minutes=m)).to_pydatetime(), (start + pd.Timedelta(days=3)).to_pydatetime(), None) for i, m in responses]
+        for table in ("fundamental_payloads", "candle_payloads"):
+            kept = rows if table == "fundamental_payloads" else rows[:1]
+            schema = feeds.SCHEMAS[table]
+            data = [(*r[:4], *((None,) if table == "candle_payloads" else ()), r[4]) for r in kept]
+            spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+
+    land("first", [(1, 0), (2, 20), (3, 75), (4, 200), (4, 200)])
+    found = feeds.feed_outages(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(r["responses"] for r in found.where("source = 'fundamentals'").collect()) == [1, 1, 2]
+    land("late", [(5, 48), (6, -300), (2, 20)])
+    found = feeds.feed_outages(spark, str(tmp_path), str(tmp_path / "out")).where("source = 'fundamentals'").orderBy("session_start").collect()
+    assert [(r["responses"], r["silence_seconds"]) for r in found] == [(1, 300 * 60.0), (4, 125 * 60.0), (1, None)]
