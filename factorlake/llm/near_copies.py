@@ -2,12 +2,14 @@
 
 The similarity of two texts is the Jaccard index of their sets of five-word
 shingles. Equal texts are joined by hash first and count as one text. The others go
-through chosen-path joins: at each level a text chooses the one of its shingles whose
-hash is least, with hashes that all texts share, so that similar texts mostly choose
-alike; texts that chose the same shingles at all levels so far share a bucket. Buckets
-that are still large are split by a further level. In the last buckets all pairs are
-compared by their whole sets. Several independent runs bring the recall to its target.
-A text has one place per run at every level, so a large group never multiplies rows.
+through chosen-path joins: texts follow sampled shingles from bucket to bucket. A
+shingle is chosen by least hash, with hashes that all texts share, so that similar texts
+mostly choose alike; texts that chose the same shingles so far share a bucket. Each of
+several independent runs begins with two shingles. A bucket that is still large is split
+again, each text following four more shingles into as many smaller buckets, so that a
+similar pair stays together in one of them at any depth. In the last buckets all pairs
+are compared by their whole sets. A large bucket that shingles can't break up is a group
+of near copies, and is compared in tiles of bounded size.
 
 Defined results: letter case and white space don't count. A text of one to four
 words is one shingle. Null texts and texts without a word link with nothing. Extra
@@ -32,13 +34,15 @@ from factorlake.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-FIRST_LEVELS, MOST_LEVELS = 2, 6
+FIRST_LEVELS = 2  # shingles that texts share at least to be compared
+WAYS = 4  # shingles that a text follows out of a large bucket; a pair at the threshold misses all with a chance of 0.2**4
+SLOTS = FIRST_LEVELS + WAYS
 DENSE = 4_000_000  # cells of a comparison's matrix held at once
 
 
 def runs_needed(recall: float) -> int:
-    """Independent runs that find a pair at the threshold with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY**FIRST_LEVELS))
+    """Independent runs that find a pair at the threshold with probability ``recall``, also if a large bucket is split on the way."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - SIMILARITY**FIRST_LEVELS * (1 - (1 - SIMILARITY) ** WAYS)))
 
 
 def shingle_sets(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,34 +116,41 @@ def _probably_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.where(_membership(keys.select(on))(F.col(on)))
 
 
-def _deeper(rows: DataFrame, level: int) -> DataFrame:
-    """Each row's path lengthened by the shingle that its text chooses at this level."""
-    return rows.withColumn("path", F.xxhash64("path", F.get("chosen", F.col("run") * MOST_LEVELS + level)))
+def _followed(choices: DataFrame, level: int, runs: int) -> DataFrame:
+    """Each row's paths (child) beyond its bucket: one for each shingle that its text follows at this level."""
+    first = (F.col("run") + level) % runs * SLOTS + FIRST_LEVELS  # each level of a run has choices of its own
+    ways = [F.xxhash64("path", F.lit(way), F.get("chosen", first + way)) for way in range(WAYS)]
+    return choices.select("text_id", "run", "path", "size", F.explode(F.array(*ways)).alias("child"))
 
 
 def _buckets(choices: DataFrame, runs: int) -> DataFrame:
     """Texts (text_id) and the buckets (bucket) in which they meet others, with the bucket's size.
 
-    Buckets that don't fit a tile are split again while levels are left.
+    A bucket that doesn't fit a tile is split along more shingles, if that leaves fewer
+    pairs to compare. A large group of near copies stays together: its pairs are links.
     """
-    rows = choices.select("text_id", "chosen", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).withColumn("path", F.col("run").cast("long"))
-    for level in range(FIRST_LEVELS):
-        rows = _deeper(rows, level)
-    found = []
-    for level in range(FIRST_LEVELS, MOST_LEVELS + 1):
+    rows = choices.select("text_id", "chosen", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    rows = rows.withColumn("path", F.xxhash64("run", *[F.get("chosen", F.col("run") * SLOTS + level) for level in range(FIRST_LEVELS)]))
+    found, level, split = [], 0, None
+    while level == 0 or split is not None:
         rows = materialize(rows.select("text_id", "run", "path"))
-        # Buckets with the same texts are compared once; their texts' hashes add up to the same number.
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("text_id"), 20)).alias("texts")).where("size > 1")
-        sizes = materialize(sizes)
-        last = level == MOST_LEVELS
-        kept = sizes.where(F.lit(last) | (F.col("size") <= TILE)).groupBy("size", "texts").agg(F.min("path").alias("path")).drop("texts")
-        kept = materialize(kept)
+        # Buckets with the same texts are compared once; sums of their texts' hashes tell them.
+        sums = [F.sum(F.shiftright(F.xxhash64("text_id", F.lit(k)), 20)).alias(f"sum{k}") for k in (0, 1)]
+        sizes = materialize(rows.groupBy("path").agg(F.count("*").alias("size"), *sums).where("size > 1"))
+        large, split = sizes.where(F.col("size") > TILE).select("path", "size"), None
+        if level < runs and not large.isEmpty():
+            members = materialize(_probably_in(rows, large, "path").join(large, "path"))
+            members = _followed(members.join(_probably_in(choices, members.select("text_id").distinct(), "text_id"), "text_id"), level, runs)
+            members = materialize(members)
+            pairs = members.groupBy("path", "size", "child").count().groupBy("path", "size").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"))
+            split = materialize(pairs.where("pairs < 0.5 * size * size").select("path"))
+            split = None if split.isEmpty() else split
+        whole = sizes if split is None else sizes.join(split, "path", "left_anti")
+        kept = materialize(whole.groupBy("size", "sum0", "sum1").agg(F.min("path").alias("path")).select("path", "size"))
         found.append(_probably_in(rows, kept, "path").join(kept, "path").select("text_id", F.col("path").alias("bucket"), "size"))
-        large = sizes.where(F.col("size") > TILE).select("path")
-        if last or large.isEmpty():
-            break
-        rows = materialize(_probably_in(rows, large, "path").join(large, "path"))
-        rows = _deeper(rows.join(_probably_in(choices, rows.select("text_id").distinct(), "text_id"), "text_id"), level)
+        if split is not None:
+            rows = members.join(split, "path").select("text_id", "run", F.col("child").alias("path"))
+        level += 1
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
@@ -247,7 +258,7 @@ def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     texts that its text is similar to).
     """
     limit_batches(docs.sparkSession)
-    slots = runs_needed(recall) * MOST_LEVELS
+    slots = runs_needed(recall) * SLOTS
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketched = materialize(hashed.select("doc_id", "text_hash", _choices(slots)("text").alias("chosen")))
     wordless = F.size("chosen") == 0
@@ -281,14 +292,17 @@ def find_near_copies(docs: DataFrame, recall: float = 0.995) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without copies: of each group the one with the smallest doc_id stays, once."""
     found = find_near_copies(docs)
-    row = [F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")]
-    same = docs["doc_id"].eqNullSafe(F.col("copy_id")) & (F.xxhash64(docs["text"]) == F.col("copy_hash"))
-    dropped = materialize(found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(*row).distinct())
-    repeated = materialize(found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(*row).count().where("count > 1").drop("count"))
+    stays = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    dropped = materialize(found.where(~stays).select("doc_id", "text_hash").distinct())
+    repeated = materialize(found.where(stays).groupBy("doc_id", "text_hash").count().where("count > 1").drop("count"))
     gone = dropped.union(repeated)
+    # Whole documents are one column here, so none of their own columns can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    key = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
     # Only texts that may go are shuffled; all others stay where they are.
-    may_go = _membership(gone.select(F.xxhash64("copy_id", "copy_hash")))(F.xxhash64("doc_id", F.xxhash64("text")))
-    stay = docs.where(~may_go).union(docs.where(may_go).join(gone, same, "left_anti"))
-    if repeated.isEmpty():
-        return stay
-    return stay.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    may_go = _membership(gone.select(F.xxhash64("doc_id", "text_hash")))(F.xxhash64("doc.doc_id", F.xxhash64("doc.text")))
+    stay = rows.where(~may_go).union(rows.where(may_go).join(gone, key, "left_anti"))
+    if not repeated.isEmpty():
+        once = rows.join(repeated, key, "left_semi").withColumns({"id": F.col("doc.doc_id"), "text": F.col("doc.text")})
+        stay = stay.union(once.dropDuplicates(["id", "text"]).select("doc"))
+    return stay.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
