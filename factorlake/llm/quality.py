@@ -1,15 +1,16 @@
 """Quality rules whose cutoffs are chosen so that few good documents are lost.
 
 Every document gets a few signals (shares between 0 and 1). A rule rejects a
-document whose signal lies above a cutoff. Cutoffs come from labelled documents:
-for each stratum and signal they are tried from lenient to strict, and a cutoff
-counts as safe while an exact binomial test shows that it rejects at most the
-allowed share of good documents. Trying them in a fixed order needs no further
-correction; the error is split evenly over all strata and signals.
-
-Defined results: a null or empty text has no words and fails the base rule; a
-stratum with too few labels gets no cutoffs, so only the base rule applies to
-it; labels without a document are ignored.
+document with a signal above its cutoff. Rules are tried from lenient to strict on
+labelled documents, for each stratum by itself, and one counts as safe while an exact
+binomial test shows that all its cutoffs together reject at most the allowed share of good
+documents. Which rules are tried, and in which order, follows from the documents not
+labelled good alone, so their number needs no correction; the error is split evenly over
+the strata. Strata with too few labels are judged as one.
+
+Defined results: a null or empty text has no words and fails the base rule; if
+all labels together are too few, or a stratum has no good one, only the base rule
+applies; labels without a document are ignored.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
 REPEAT_WINDOW = 8
 GRID = 100  # cutoffs are multiples of 1 / GRID
+PURITIES = tuple(k / 100 for k in range(98, 20, -3))  # see candidate_rules
+LEAST_BAD = 4  # documents labelled bad above a cutoff, and a tenth of all, for it to be tried
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_lines long"
 # Each signal is one count as a share of another.
@@ -112,45 +115,92 @@ def tail_probability(hits: int, trials: int, share: float) -> float:
     return float(np.exp(logs).sum())
 
 
-def choose_cutoffs(histogram: pd.DataFrame, allowed: float, error: float) -> dict[tuple[str, str], int]:
-    """Per (stratum, signal), the safe cutoff that rejects most bad and fewest good documents.
+def labels_needed(allowed: float, error: float, groups: int) -> int:
+    """Good labels with which a rule that rejects none of them counts as safe."""
+    return math.ceil(math.log(error / groups) / math.log(1 - allowed))
 
-    ``histogram`` has stratum, signal, level, good and bad. Signals share the
-    allowed loss evenly, so that a stratum loses at most ``allowed`` of its good
-    documents to all of them together, with probability 1 - ``error`` for all
-    strata at once.
+
+def pool_strata(good: dict[str, int], allowed: float, error: float) -> list[list[str]]:
+    """Groups of strata that get their cutoffs together, each with enough good labels if there are enough at all.
+
+    Strata with few labels form one group; if that is still too small, the next larger stratum joins it.
     """
-    groups = histogram.groupby(["stratum", "signal"])
-    cutoffs = {}
-    for key, group in groups:
-        good, bad = (np.bincount(group["level"], group[c], GRID + 1)[::-1].cumsum()[::-1].astype(int) for c in ("good", "bad"))
-        best = 0
-        for cutoff in range(GRID - 1, 0, -1):
-            lost = good[cutoff + 1]
-            if tail_probability(lost, good[0], allowed / len(SIGNALS)) > error / len(groups):
-                break
-            if (gain := bad[cutoff + 1] - 10 * lost) > best:
-                best, cutoffs[key] = gain, cutoff
-    return cutoffs
+    alone, pool = sorted(good, key=lambda s: (-good[s], s)), []
+    while alone:
+        needed = labels_needed(allowed, error, len(alone) + bool(pool))
+        if good[alone[-1]] >= needed and (not pool or sum(good[s] for s in pool) >= needed):
+            break
+        pool.append(alone.pop())
+    return [[s] for s in alone] + [pool] * bool(pool)
+
+
+def candidate_rules(histogram: pd.DataFrame) -> list[dict[str, int]]:
+    """Rules from lenient to strict, each with a cutoff for every signal that tells bad documents.
+
+    ``histogram`` has signal, level, others (documents not labelled good) and bad (those
+    labelled bad). Above a cutoff that only bad documents exceed, those labelled bad are
+    most frequent among the others; each rule takes the lowest cutoffs at which they are
+    still nearly as frequent, and the next rule asks for less. No good label has a say.
+    """
+    purity = {}
+    for signal, group in histogram.groupby("signal"):
+        others, bad = (np.bincount(group["level"], group[c], GRID + 1)[::-1].cumsum()[::-1][1:] for c in ("others", "bad"))
+        purity[signal] = np.where(bad >= max(LEAST_BAD, 0.1 * group["bad"].sum()), bad / np.maximum(others, 1), 0)
+    most = max((p.max() for p in purity.values()), default=0)
+    if not most:
+        return []
+    return [{signal: int(np.argmax(p >= share * most)) for signal, p in purity.items() if (p >= share * most).any()} for share in PURITIES]
+
+
+def safest_gain(good: int, lost: list[int], caught: list[int], allowed: float, error: float) -> int | None:
+    """The place of the safe rule that catches most bad documents for the good ones it costs, if any.
+
+    Rules are tested in their order until one isn't safe, so the error needs no correction for their number.
+    """
+    best, gain = None, 0
+    for place, (bad, fine) in enumerate(zip(caught, lost)):
+        if tail_probability(fine, good, allowed) > error:
+            break
+        if bad - 10 * fine > gain:
+            best, gain = place, bad - 10 * fine
+    return best
+
+
+def _above(levels: Column, rule: dict[str, int]) -> Column:
+    verdict = F.lit(False)
+    for signal, cutoff in sorted(rule.items()):
+        verdict = verdict | (levels[signal] > cutoff)
+    return verdict
 
 
 def fit_cutoffs(counted: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> dict[tuple[str, str], int]:
-    """Cutoffs from all labelled documents.
+    """Cutoffs by (stratum, signal) from all labelled documents.
 
-    ``counted`` has doc_id, stratum (few distinct values, never null) and counts;
-    only a histogram of at most 101 levels per stratum and signal reaches the driver.
+    ``counted`` has doc_id, stratum (few distinct values, never null) and counts. Each
+    stratum, or pool of strata with few labels, loses at most the share ``allowed`` of its
+    good documents to all signals together, with probability 1 - ``error`` for all at
+    once. Only histograms of 101 levels and sums for each rule reach the driver.
     """
-    levels = F.array(*[F.struct(F.lit(s).alias("signal"), _level(F.col("counts"), s).alias("level")) for s in SIGNALS])
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    histogram = (
-        counted.where(~base_failed(F.col("counts")))
-        .select("doc_id", "stratum", levels.alias("levels"))
-        .join(known, "doc_id")
-        .select("stratum", "quality", F.inline("levels"))
-        .groupBy("stratum", "signal", "level")
-        .agg(F.sum((F.col("quality") == 1).cast("long")).alias("good"), F.sum((F.col("quality") != 1).cast("long")).alias("bad"))
-    )
-    return choose_cutoffs(histogram.toPandas(), allowed, error)
+    levels = F.struct(*[_level(F.col("counts"), s).alias(s) for s in SIGNALS]).alias("levels")
+    rows = counted.where(~base_failed(F.col("counts"))).select("doc_id", "stratum", levels).join(known, "doc_id", "left")
+    rows = materialize(rows.select("stratum", "levels", "quality"))
+    good = dict(rows.where("quality = 1").groupBy("stratum").count().collect())
+    groups = pool_strata(good, allowed, error)
+    each = F.array(*[F.struct(F.lit(s).alias("signal"), F.col("levels")[s].alias("level")) for s in SIGNALS])
+    histogram = rows.where("quality is null or quality <> 1").select("stratum", "quality", F.inline(each)).groupBy("stratum", "signal", "level")
+    histogram = histogram.agg(F.count("*").alias("others"), F.count("quality").alias("bad")).toPandas()
+    rules = [candidate_rules(histogram[histogram["stratum"].isin(group)]) for group in groups]
+    cutoffs = {}
+    for group, tried in zip(groups, rules):
+        if not tried:
+            continue
+        hits = [F.sum((_above(F.col("levels"), rule) & wanted).cast("long")) for wanted in (F.col("quality") == 1, F.col("quality") != 1) for rule in tried]
+        sums = [n or 0 for n in rows.where(F.col("quality").isNotNull() & F.col("stratum").isin(group)).agg(*hits).first()]
+        best = safest_gain(sum(good[s] for s in group), sums[: len(tried)], sums[len(tried) :], allowed, error / len(groups))
+        if best is not None:
+            cutoffs |= {(stratum, signal): cutoff for stratum in group for signal, cutoff in tried[best].items()}
+    return cutoffs
 
 
 def rejected(stratum: Column, counts: Column, cutoffs: dict[tuple[str, str], int]) -> Column:
@@ -187,5 +237,5 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     limit_batches(docs.sparkSession)
     counted = docs.select("doc_id", stratum_of(docs["lang"]).alias("stratum"), text_counts(docs["text"]).alias("counts"))
-    cutoffs = fit_cutoffs(counted, labels)
+    cutoffs = fit_cutoffs(counted, labels)  # reads them once
     return docs.where(~rejected(stratum_of(docs["lang"]), text_counts(docs["text"]), cutoffs))

@@ -134,6 +134,40 @@ def test_quality_counts_and_cutoffs(spark, docs):
     assert quality.tail_probability(1, 3, 0.5) == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("labelled", [60, 600])
+def test_quality_cutoffs_catch_bad_documents_and_spare_good_ones(spark, labelled):
+    """Small strata share their cutoffs; in both cases nearly all planted documents full of symbols go, labelled or not."""
+    rng = np.random.default_rng(2)
+    rows, truth = [], []
+    for i in range(4 * labelled + 400):
+        bad = i % 8 == 0
+        words = rng.choice(WORDS, 60)
+        marks = rng.random(60) < (0.5 if bad else 0.02)
+        rows.append((i, " ".join(np.where(marks, "#*", words)), ("en", "de", "fr", "es")[i % 4 if i % 8 else i // 8 % 4]))
+        truth.append((i, 0 if bad else 1, 0))
+    labels = spark.createDataFrame(truth[: 4 * labelled], "doc_id long, quality int, toxic int")
+    found = _rows(quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels))
+    kept = [found[i]["kept"] for i, _, _ in truth]
+    assert sum(k for k, (_, good, _) in zip(kept, truth) if not good) <= 0.03 * len(truth) / 8
+    assert sum(not k for k, (_, good, _) in zip(kept, truth) if good) <= 0.02 * len(truth)
+    for i, text, _ in rows[:50]:
+        chars = [len(text.replace(" ", "")), sum(text.count(c) for c in "#*$%&|<>")]
+        assert [found[i]["word_chars"], found[i]["n_symbols"], found[i]["n_dup_lines"]] == [*chars, 0]
+
+
+def test_strata_are_pooled_until_labels_suffice():
+    assert quality.pool_strata({"a": 900, "b": 300, "c": 250}, 0.02, 0.05) == [["a"], ["b"], ["c"]]
+    assert quality.pool_strata({"a": 900, "b": 120, "c": 100}, 0.02, 0.05) == [["a"], ["c", "b"]]
+    assert quality.pool_strata({"a": 220, "b": 40, "c": 30}, 0.02, 0.05) == [["c", "b", "a"]]
+    assert quality.pool_strata({}, 0.02, 0.05) == []
+
+
+def test_mix_plan_shuffles_no_documents(docs):
+    """Documents meet their source's row of the plan where they are."""
+    plan = mixing.mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_languages_are_told_apart(spark):
     alphabets = {"aa": "abcdefg", "bb": "ghijklm"}
     rng = np.random.default_rng(3)
