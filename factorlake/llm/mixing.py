@@ -92,7 +92,8 @@ def mixing_plan(sized: DataFrame, **targets) -> DataFrame:
         .where("before <= rest and rest < before + words")
         .select(F.col("mix_source").alias("s"), F.col("mix_key").alias("last_key"), F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("last_words"))
     )
-    return plan.join(steps, F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s")
+    # Stored, so that Spark knows how small it is and needn't shuffle documents to their source's row.
+    return materialize(plan.join(steps, F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s"))
 
 
 def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
