@@ -20,7 +20,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -57,45 +57,51 @@ class ChunkEncoder:
         self.chunks: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            known = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
-        return known
-
     def _learn_singly(self, new: Iterable[bytes]) -> None:
         for chunk in new:
             self.chunks[chunk] = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
 
     def _learn(self, new: list[bytes]) -> None:
         text = b" ".join(new).decode()
+        if len(text.split()) != len(new):  # white space beyond ASCII, which the tokenizer may cut at
+            odd = {chunk for chunk in new if len(chunk.decode().split()) != 1}
+            self._learn_singly(odd)
+            return self._learn([chunk for chunk in new if chunk not in odd]) if len(odd) < len(new) else None
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
-        lengths = [len(chunk) + 1 for chunk in text.split(" ")]
-        if len(lengths) != len(new):  # the normalizer made white space of something else
+        ends = list(accumulate(len(chunk) + 1 for chunk in text.split(" ")))
+        if len(ends) != len(new):  # the normalizer made white space of something else
             return self._learn_singly(new)
-        ids: list[list[bytes]] = [[] for _ in new]
-        at, end = 0, lengths[0]
+        ids, pieces, tokenize = [b""] * len(new), self.pieces, self.tokenizer.model.tokenize
+        at, end = 0, ends[0]
         for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
             while start >= end:
                 at += 1
-                end += lengths[at]
-            ids[at].append(self._piece(piece))
-        self.chunks.update(zip(new, map(b"".join, ids)))
+                end = ends[at]
+            known = pieces.get(piece)
+            if known is None:
+                known = pieces[piece] = array("I", [t.id for t in tokenize(piece)]).tobytes()
+            ids[at] += known
+        self.chunks.update(zip(new, ids))
 
     def encode(self, block: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         split = [text.split() for text in block]
-        found = set(chain.from_iterable(split))
+        found = set().union(*split)
         if len(self.chunks) > self.cached_chunks:  # those of this block stay, as they are likely to return
             self.chunks = {chunk: self.chunks[chunk] for chunk in found.intersection(self.chunks)}
             self.pieces.clear()
         new = found.difference(self.chunks)
-        odd = {c for c in new if not c.isascii() and len(c.decode().split()) != 1 or any(s in c for s in self.special)}
-        self._learn_singly(odd)
-        if new := list(new - odd):
-            self._learn(new)
-        return [b"".join(map(self.chunks.__getitem__, words)) for words in split]
+        if any(s in text for text in block for s in self.special):
+            special = {c for c in new if any(s in c for s in self.special)}
+            self._learn_singly(special)
+            new -= special
+        foreign = [c for c in new if not c.isascii()]
+        for some in (foreign, list(new.difference(foreign))):
+            if some:
+                self._learn(some)
+        known = self.chunks.__getitem__
+        return [b"".join(map(known, words)) for words in split]
 
 
 def sentence_ends(encoder: ChunkEncoder) -> np.ndarray:
