@@ -501,6 +501,11 @@ def approximate_breakpoints(spark: SparkSession, root: str) -> DataFrame:
     return mon.approximate_breakpoints(eligible_fundamentals(spark, root))
 
 
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the vendor's responses that appear, vanish or change type from day to day."""
+    return mon.payload_schema_drift(_t(spark, root, "fundamental_payloads"), _t(spark, root, "candle_payloads"))
+
+
 def approximate_fetched_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and UTC day: responses and approximate distinct symbols requested."""
     return mon.approximate_fetched_symbols(
