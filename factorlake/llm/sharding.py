@@ -13,12 +13,15 @@ at most; repeated rows are documents of their own.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.mixing import key_slice, random_key
 from factorlake.session import materialize
 
+TEAM = 1000  # partitions whose shares are drawn together
+
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
     """Good items among ``drawn`` ones, by inversion around the mode; for populations of any size."""
@@ -35,11 +38,9 @@ def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) ->
     return int(k[np.searchsorted(mass, rng.random() * mass[-1], side="right")])
 
 
-def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[int]]:
-    """How many rows each partition sends to each shard; shards get equal totals, the first ones the remainder."""
+def communication_matrix(rows: list[int], room: list[int], seed: int | list[int]) -> list[list[int]]:
+    """How many rows each partition sends to each shard, of which each takes as many as it has room for."""
     rng = np.random.default_rng(seed)
-    total = sum(rows)
-    room = [total // shards + (s < total % shards) for s in range(shards)]
     matrix = []
     for n in rows:
         sent, left = [], sum(room)
@@ -51,26 +52,46 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
     return matrix
 
 
+def shard_bounds(counts: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Per partition (home): after how many of its permuted rows each shard's share ends (bounds).
+
+    ``counts`` has home and n. The driver draws what groups of partitions send to each
+    shard, and a task for each group divides that among the group's partitions, which
+    follows the same law as drawing for all partitions at once.
+    """
+    grouped = counts.withColumn("team", F.floor(F.col("home") / TEAM))
+    teams = sorted(map(tuple, grouped.groupBy("team").agg(F.sum("n")).collect()))
+    total = sum(n for _, n in teams)
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    sent = communication_matrix([n for _, n in teams], room, seed)
+    rooms = counts.sparkSession.createDataFrame([(team, row) for (team, _), row in zip(teams, sent)], "team long, room array<long>")
+
+    def divide(homes: pd.DataFrame) -> pd.DataFrame:
+        homes = homes.sort_values("home")
+        matrix = communication_matrix(homes["n"].tolist(), homes["room"].iat[0].tolist(), [seed, int(homes["team"].iat[0])])
+        return pd.DataFrame({"home": homes["home"], "bounds": [np.cumsum(row) for row in matrix]})
+
+    return grouped.join(rooms, "team").groupBy("team").applyInPandas(divide, "home int, bounds array<long>")
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 29) -> DataFrame:
     """Every document's shard and its slot there, with its size in bytes plus one.
 
-    Only one row count per stored partition reaches the driver, and one row per
-    partition goes back.
+    Only one row count for each thousand stored partitions reaches the driver.
     """
-    spark = docs.sparkSession
     identity = [F.col("doc_id"), F.col("size"), F.col("text_crc32")]
     text = F.coalesce(F.col("text"), F.lit(""))
     thin = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     thin = materialize(thin.withColumn("home", F.spark_partition_id()))
 
-    homes = sorted((r["home"], r["count"]) for r in thin.groupBy("home").count().collect())
-    matrix = communication_matrix([n for _, n in homes], shards, seed)
-    bounds = spark.createDataFrame([(home, np.cumsum(sent).tolist()) for (home, _), sent in zip(homes, matrix)], "home int, bounds array<long>")
+    counts = materialize(thin.groupBy("home").agg(F.count("*").alias("n")))
+    rows = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    bounds = materialize(shard_bounds(counts, shards, seed))
 
     permuted = Window.partitionBy("home").orderBy(random_key(*identity, seed=seed), *identity)
     dealt = thin.withColumn("place", F.row_number().over(permuted)).join(bounds, "home")
     dealt = dealt.select(*identity, F.size(F.filter("bounds", lambda b: b < F.col("place"))).alias("shard"))
-    received = dealt.withColumn("key", random_key(*identity, seed=seed + 1)).withColumn("slice", key_slice(F.col("key"), sum(n for _, n in homes)))
+    received = dealt.withColumn("key", random_key(*identity, seed=seed + 1)).withColumn("slice", key_slice(F.col("key"), rows))
     received = materialize(received)
 
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

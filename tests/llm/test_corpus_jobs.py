@@ -49,7 +49,10 @@ def test_mix_meets_each_target(docs):
     assert sum(len((r["text"] or "").split()) for r in mixed.collect()) == sum(r["taken"] for r in found.values())
 
 
-def test_shards_are_exact_and_gapless(docs):
+@pytest.mark.parametrize("team", [1000, 2])  # partitions drawn for at once, or in several groups
+def test_shards_are_exact_and_gapless(docs, monkeypatch, team):
+    monkeypatch.setattr(sharding, "TEAM", team)
+    docs = docs.union(docs.where("doc_id = 3"))  # a repeated row is a document of its own
     rows = sharding.shuffle_into_shards(docs, shards=5).collect()
     slots = {}
     for r in rows:
@@ -155,6 +158,17 @@ def test_quality_cutoffs_catch_bad_documents_and_spare_good_ones(spark, labelled
         assert [found[i]["word_chars"], found[i]["n_symbols"], found[i]["n_dup_lines"]] == [*chars, 0]
 
 
+def test_shares_follow_the_law_of_a_uniform_shuffle(spark, monkeypatch):
+    """Mean and variance of what one of six partitions sends to a shard, drawn in groups of two."""
+    monkeypatch.setattr(sharding, "TEAM", 2)
+    counts = spark.createDataFrame([(h, 30) for h in range(6)], "home int, n long").coalesce(1)
+    drawn = np.array([r["bounds"] for seed in range(40) for r in sharding.shard_bounds(counts, 3, seed).collect()])
+    first = np.diff(drawn, axis=1, prepend=0)
+    assert (first.sum(axis=1) == 30).all() and (first.reshape(40, 6, 3).sum(axis=1) == 60).all()
+    want = 30 * (1 / 3) * (2 / 3) * (180 - 30) / (180 - 1)
+    assert abs(first.mean() - 10) < 1e-9 and abs(first.var() - want) < 0.2 * want
+
+
 def test_strata_are_pooled_until_labels_suffice():
     assert quality.pool_strata({"a": 900, "b": 300, "c": 250}, 0.02, 0.05) == [["a"], ["b"], ["c"]]
     assert quality.pool_strata({"a": 900, "b": 120, "c": 100}, 0.02, 0.05) == [["a"], ["c", "b"]]
