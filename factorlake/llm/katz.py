@@ -17,16 +17,18 @@ are one start mark; words without training count share the chance of one unseen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.words import blocks, limit_batches, numbered_words, scrambled, word_hashes
-from factorlake.session import materialize
+from factorlake.session import materialize, new_run_dir
 
 ORDER = 4  # tokens of the longest n-grams
 DISCOUNTED = 5  # counts up to this are discounted
@@ -34,7 +36,29 @@ BLOCK_BYTES = 8_000_000
 BUCKET = 1_000_000  # n-grams per bucket, about; contexts seen more often are spread
 END = word_hashes([b"\n"])  # no word contains white space
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MOST_BUCKETS = 100_000  # Spark's limit for stored tables
 START = 1  # the context of a text's first token
+FOLLOWER = np.uint64(2**48 - 1)  # bits of an n-gram's hash that tell it from others of the same context
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all lowest bytes first, then the next ones, so that unused bytes take no room."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), 1) if len(values) else b""
+
+
+def unpacked(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The numbers of all parts, one after the other."""
+    width = np.dtype(kind).itemsize
+    plain = [np.frombuffer(zstandard.decompress(p), np.uint8).reshape(width, -1).T.ravel() for p in parts if p]
+    return np.concatenate(plain).view(kind) if plain else np.zeros(0, kind)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, where each appears first, and each value's place among them."""
+    place, found = pd.factorize(values)
+    first = np.empty(len(found), np.int64)
+    first[place[::-1]] = np.arange(len(values))[::-1]
+    return found, first, place
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
@@ -45,29 +69,33 @@ def token_blocks(docs: DataFrame) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = 0
-        for batch in batches:
-            done = 0
-            for block in blocks(batch["text"], BLOCK_BYTES):
-                rows = batch.iloc[done : done + len(block)]
-                done += len(block)
-                ids, lengths, words = numbered_words([t.lower() for t in block])  # of bytes: A-Z only
-                tokens = np.insert(ids, lengths.cumsum(), len(words)).astype(np.int32)
-                seen = ~rows["held_out"].to_numpy(bool)
-                yield pd.DataFrame(
-                    {
-                        "block": [(int(rows["home"].iat[0]) << 32) + n],
-                        "doc_ids": [rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None).tolist()],
-                        "held_out": [rows["held_out"].tolist()],
-                        "lengths": [(lengths + 1).astype(np.int32).tobytes()],
-                        "tokens": [tokens.tobytes()],
-                        "words": [np.concatenate([word_hashes(words), END]).tobytes()],
-                        "n_tokens": [len(tokens)],
-                        "n_trained": [int((lengths + 1)[seen].sum())],
-                        "n_texts": [int(seen.sum())],
-                    }
-                )
-                n += 1
+        read = []
+
+        def texts() -> Iterator[str | None]:
+            for batch in batches:
+                ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+                read.extend(zip(ids, batch["held_out"].astype(bool), batch["home"]))
+                yield from batch["text"]
+
+        for n, block in enumerate(blocks(texts(), BLOCK_BYTES)):
+            doc_ids, held_out, home = zip(*read[: len(block)])
+            del read[: len(block)]
+            ids, lengths, words = numbered_words([t.lower() for t in block])  # of bytes: A-Z only
+            tokens = np.insert(ids, lengths.cumsum(), len(words)).astype(np.int32)
+            seen = ~np.array(held_out)
+            yield pd.DataFrame(
+                {
+                    "block": [(int(home[0]) << 32) + n],
+                    "doc_ids": [list(doc_ids)],
+                    "held_out": [list(held_out)],
+                    "lengths": [(lengths + 1).astype(np.int32).tobytes()],
+                    "tokens": [packed(tokens)],
+                    "words": [np.concatenate([word_hashes(words), END]).tobytes()],
+                    "n_tokens": [len(tokens)],
+                    "n_trained": [int((lengths + 1)[seen].sum())],
+                    "n_texts": [int(seen.sum())],
+                }
+            )
 
     schema = f"block long, doc_ids array<{key}>, held_out array<boolean>, lengths binary, tokens binary, words binary, n_tokens long, n_trained long, n_texts long"
     return docs.select("doc_id", "text", "held_out", F.spark_partition_id().alias("home")).mapInPandas(tokenize, schema)
@@ -95,15 +123,15 @@ class Followers:
     count: np.ndarray
     shared: np.ndarray  # whether several rows have the n-gram
     context: np.ndarray  # place among contexts
-    contexts: np.ndarray  # sorted
+    contexts: np.ndarray
     sums: np.ndarray  # per context: tokens by discounted count, then the followers' lower probability
     times: np.ndarray  # how many distinct n-grams have each count; the last place is for all larger ones
 
     @classmethod
     def of(cls, context: np.ndarray, gram: np.ndarray, n: np.ndarray, lower: np.ndarray) -> Followers:
-        _, first, place = np.unique(gram, return_index=True, return_inverse=True)
+        _, first, place = distinct(gram)
         count = np.bincount(place, n, len(first)).astype(np.int64)
-        contexts, of = np.unique(context[first], return_inverse=True)
+        contexts, _, of = distinct(context[first])
         sums = np.zeros((len(contexts), DISCOUNTED + 1))
         for r in range(1, DISCOUNTED + 1):
             sums[:, r - 1] = r * np.bincount(of[count == r], minlength=len(contexts))
@@ -150,7 +178,9 @@ def _requests(context: np.ndarray, gram: np.ndarray, total: np.ndarray, asked: n
     spread = total > corpus.bucket_size
     parts = (2 * total // corpus.bucket_size + 1).astype(np.uint64)
     key = np.where(spread, scrambled(context + gram % parts), context)
-    order = np.argsort(key, kind="stable")
+    # Sorted by the key's upper bits, with the place in the lower ones: faster than sorting places by key.
+    low = np.uint64(2 ** len(places).bit_length() - 1)
+    order = np.sort(key & ~low | np.arange(len(places), dtype=np.uint64)) & low
     bucket = ((key[order] >> np.uint64(32)) * np.uint64(corpus.buckets)) >> np.uint64(32)
     return places[order], bucket.astype(np.int64), spread[order]
 
@@ -162,7 +192,7 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
     are left, the block's requests for the next one.
     """
     lengths = np.frombuffer(row["lengths"], np.int32)
-    word = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+    word = np.frombuffer(row["words"], np.uint64)[unpacked([row["tokens"]], np.int32)]
     starts = lengths.cumsum() - lengths
     seen = np.repeat(~np.array(row["held_out"], bool), lengths)
 
@@ -175,7 +205,7 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
     lower, known = np.zeros(len(word)), None
     for order in range(1, ORDER + 1):
         grams = scrambled(context * np.uint64(0xD6E8FEB86659FD93) + word)
-        gram, first, place = np.unique(grams, return_index=True, return_inverse=True)
+        gram, first, place = distinct(grams)
         n = np.bincount(place, seen, len(gram)).astype(np.int64)
         own = [a[first] for a in (context, lower, total, shared)]
         places, bucket, spread = _requests(own[0], gram, own[2], own[3], corpus)
@@ -186,14 +216,16 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
             rows = []
             for start, end in zip(cuts, [*cuts[1:], len(bucket)]):
                 at = places[start:end]
+                heads = np.flatnonzero(np.diff(own[0][at], prepend=~own[0][at[:1]]))
                 rows.append(
                     {
                         "bucket": bucket[start],
                         "block": row["block"],
-                        "context": own[0][at].tobytes(),
-                        "gram": gram[at].tobytes(),
-                        "n": n[at].astype(np.int32).tobytes(),
-                        "lower": own[1][at].astype(np.float32).tobytes(),
+                        "context": own[0][at[heads]].tobytes(),
+                        "followers": packed(np.diff(heads, append=len(at)).astype(np.int32)),
+                        "gram": packed(gram[at] if order == 1 else gram[at] & FOLLOWER),
+                        "n": packed(n[at].astype(np.int32)),
+                        "lower": packed(own[1][at].astype(np.float32)),
                         "spread": np.unique(own[0][at][spread[start:end]]).tobytes(),
                         "times": (local.times * (start == 0)).tobytes(),
                     }
@@ -201,15 +233,15 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
             return pd.DataFrame(rows)
         level, mine = levels[order - 1], answers[answers["length"] == order].sort_values("bucket")
         count, met = np.zeros(len(gram), np.int64), np.zeros(len(gram), bool)
-        count[places] = np.frombuffer(b"".join(mine["count"]), np.int64)
-        met[places] = np.frombuffer(b"".join(mine["shared"]), bool)
+        count[places] = unpacked(mine["count"], np.int64)
+        met[places] = unpacked(mine["shared"], bool)
         count[alone] = local.count
         if order == 1:
             p = (count + 0.5) / (corpus.trained + 0.5 * (corpus.distinct + 1))
             known = count[place]
         else:
             sums = np.zeros((len(gram), DISCOUNTED + 1), np.float32)
-            sums[places[count[places] == 0]] = np.frombuffer(b"".join(mine["sums"]), np.float32).reshape(-1, DISCOUNTED + 1)
+            sums[places[count[places] == 0]] = unpacked(mine["sums"], np.float32).reshape(-1, DISCOUNTED + 1)
             sums[alone] = local.sums[local.context]
             wide = places[spread]
             if len(wide):
@@ -220,7 +252,7 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
     return lower, known
 
 
-REQUEST = "bucket long, block long, context binary, gram binary, n binary, lower binary, spread binary, times binary"
+REQUEST = "bucket long, block long, context binary, followers binary, gram binary, n binary, lower binary, spread binary, times binary"
 ANSWER = "length int, bucket long, block long, count binary, shared binary, sums binary, times binary, spread binary, spread_sums binary"
 
 
@@ -228,21 +260,22 @@ def _answers(requests: DataFrame, length: int) -> DataFrame:
     """For every request: counts of its n-grams in the whole corpus, and what their contexts leave to unseen ones."""
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        context, gram, n, lower, spread = (
-            np.frombuffer(b"".join(asked[c]), kind) for c, kind in (("context", np.uint64), ("gram", np.uint64), ("n", np.int32), ("lower", np.float32), ("spread", np.uint64))
-        )
+        context = np.repeat(np.frombuffer(b"".join(asked["context"]), np.uint64), unpacked(asked["followers"], np.int32))
+        grams = [unpacked([g], np.uint64) for g in asked["gram"]]
+        gram = scrambled(context) + np.concatenate(grams)
+        n, lower = unpacked(asked["n"], np.int32), unpacked(asked["lower"], np.float32)
         found = Followers.of(context, gram, n, lower.astype(float))
         times = found.times + np.frombuffer(b"".join(asked["times"]), np.int64).reshape(len(asked), -1).sum(axis=0)
-        spread = np.unique(spread)
+        spread = np.unique(np.frombuffer(b"".join(asked["spread"]), np.uint64))
         rows, start = [], 0
-        for block, size in zip(asked["block"], asked["gram"].map(len) // 8):
+        for block, size in zip(asked["block"], map(len, grams)):
             part = slice(start, start + size)
             start += size
             new = found.context[part][found.count[part] == 0]
-            sums = found.sums[new].astype(np.float32).tobytes()
-            rows.append((length, asked["bucket"].iat[0], block, found.count[part].tobytes(), found.shared[part].tobytes(), sums, None, None, None))
+            sums = packed(found.sums[new].astype(np.float32).ravel())
+            rows.append((length, asked["bucket"].iat[0], block, packed(found.count[part]), packed(found.shared[part]), sums, None, None, None))
         out = pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWER.split(", ")])
-        out.loc[0, ["times", "spread", "spread_sums"]] = [times.tobytes(), spread.tobytes(), found.sums[np.searchsorted(found.contexts, spread)].tobytes()]
+        out.loc[0, ["times", "spread", "spread_sums"]] = [times.tobytes(), spread.tobytes(), found.sums[pd.Index(found.contexts).get_indexer(spread)].tobytes()]
         return out
 
     return requests.groupBy("bucket").applyInPandas(answer, ANSWER)
@@ -258,13 +291,24 @@ def _level(answers: DataFrame) -> tuple[Level, int]:
     return Level(discounts(dict(enumerate(times.tolist()))), contexts, sums), int(times[1:].sum())
 
 
-def _stored(table: DataFrame) -> DataFrame:
+def _by_block(table: DataFrame) -> DataFrame:
+    """The table, stored in buckets by block, so that later stages needn't shuffle it."""
+    spark = table.sparkSession
+    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions()), MOST_BUCKETS)
+    name = f"token_blocks_{uuid.uuid4().hex}"
+    table.repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", new_run_dir(spark, "token_blocks")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its entry in the catalog: the files lie at a path of their own
+    return stored
+
+
+def _stored(table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The table, stored; what was shuffled for it isn't kept."""
     conf = table.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(table)
+        return store(table)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
@@ -273,7 +317,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts, by the backoff model and by smoothed single words; a fifth is held out."""
     limit_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    token_table = materialize(token_blocks(docs.withColumn("held_out", held_out)))
+    token_table = _stored(token_blocks(docs.withColumn("held_out", held_out)), _by_block)
     tokens, trained, texts = token_table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_trained", "n_texts")]).first()
     corpus, levels = Corpus(trained, texts, max(16, tokens // BUCKET), BUCKET), []
 
