@@ -32,7 +32,7 @@ from factorlake.session import materialize, new_run_dir
 
 ORDER = 4  # tokens of the longest n-grams
 DISCOUNTED = 5  # counts up to this are discounted
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 BUCKET = 1_000_000  # n-grams per bucket, about; contexts seen more often are spread
 END = word_hashes([b"\n"])  # no word contains white space
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
