@@ -38,7 +38,9 @@ END = word_hashes([b"\n"])  # no word contains white space
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MOST_BUCKETS = 100_000  # Spark's limit for stored tables
 START = 1  # the context of a text's first token
-FOLLOWER = np.uint64(2**48 - 1)  # bits of an n-gram's hash that tell it from others of the same context
+# Bits of an n-gram's hash that tell it from others of the same context. A bucket has about a
+# million n-grams at most, so fewer than one in a million is taken for another.
+FOLLOWER = np.uint64(2**40 - 1)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -129,13 +131,16 @@ class Followers:
 
     @classmethod
     def of(cls, context: np.ndarray, gram: np.ndarray, n: np.ndarray, lower: np.ndarray) -> Followers:
+        """Only rows that training saw (``n`` above 0) need their lower probability."""
         _, first, place = distinct(gram)
         count = np.bincount(place, n, len(first)).astype(np.int64)
         contexts, _, of = distinct(context[first])
         sums = np.zeros((len(contexts), DISCOUNTED + 1))
         for r in range(1, DISCOUNTED + 1):
             sums[:, r - 1] = r * np.bincount(of[count == r], minlength=len(contexts))
-        sums[:, -1] = np.bincount(of, lower[first] * (count > 0), len(contexts))
+        trained, seen_lower = n > 0, np.zeros(len(first))
+        seen_lower[place[trained]] = lower[trained]
+        sums[:, -1] = np.bincount(of, seen_lower, len(contexts))
         times = np.bincount(count.clip(max=DISCOUNTED + 2), minlength=DISCOUNTED + 3)
         return cls(count[place], (np.bincount(place, minlength=len(first)) > 1)[place], of[place], contexts, sums, times)
 
@@ -221,11 +226,11 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
                     {
                         "bucket": bucket[start],
                         "block": row["block"],
-                        "context": own[0][at[heads]].tobytes(),
+                        "context": packed(np.diff(own[0][at[heads]], prepend=np.uint64(0))),  # in order but for spread ones: small steps
                         "followers": packed(np.diff(heads, append=len(at)).astype(np.int32)),
                         "gram": packed(gram[at] if order == 1 else gram[at] & FOLLOWER),
                         "n": packed(n[at].astype(np.int32)),
-                        "lower": packed(own[1][at].astype(np.float32)),
+                        "lower": packed(own[1][at][n[at] > 0].astype(np.float32)),
                         "spread": np.unique(own[0][at][spread[start:end]]).tobytes(),
                         "times": (local.times * (start == 0)).tobytes(),
                     }
@@ -260,11 +265,14 @@ def _answers(requests: DataFrame, length: int) -> DataFrame:
     """For every request: counts of its n-grams in the whole corpus, and what their contexts leave to unseen ones."""
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        context = np.repeat(np.frombuffer(b"".join(asked["context"]), np.uint64), unpacked(asked["followers"], np.int32))
+        contexts = [unpacked([steps], np.uint64).cumsum(dtype=np.uint64) for steps in asked["context"]]
+        context = np.repeat(np.concatenate(contexts), unpacked(asked["followers"], np.int32))
         grams = [unpacked([g], np.uint64) for g in asked["gram"]]
         gram = scrambled(context) + np.concatenate(grams)
-        n, lower = unpacked(asked["n"], np.int32), unpacked(asked["lower"], np.float32)
-        found = Followers.of(context, gram, n, lower.astype(float))
+        n = unpacked(asked["n"], np.int32)
+        lower = np.zeros(len(n))
+        lower[n > 0] = unpacked(asked["lower"], np.float32)
+        found = Followers.of(context, gram, n, lower)
         times = found.times + np.frombuffer(b"".join(asked["times"]), np.int64).reshape(len(asked), -1).sum(axis=0)
         spread = np.unique(np.frombuffer(b"".join(asked["spread"]), np.uint64))
         rows, start = [], 0
