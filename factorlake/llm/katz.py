@@ -38,9 +38,10 @@ END = word_hashes([b"\n"])  # no word contains white space
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MOST_BUCKETS = 100_000  # Spark's limit for stored tables
 START = 1  # the context of a text's first token
-# Bits of an n-gram's hash that tell it from others of the same context. A bucket has about a
-# million n-grams at most, so fewer than one in a million is taken for another.
-FOLLOWER = np.uint64(2**40 - 1)
+# Bits of an n-gram's hash that tell it from others of the same context: fewer for contexts that
+# training saw less than RARE times. A bucket has about a million n-grams at most, so in both
+# cases about one in a million is taken for another.
+RARE, RARE_FOLLOWER, FOLLOWER = 4096, np.uint64(2**32 - 1), np.uint64(2**40 - 1)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -228,7 +229,7 @@ def _climb(row, answers: pd.DataFrame, levels: list[Level], corpus: Corpus):
                         "block": row["block"],
                         "context": packed(np.diff(own[0][at[heads]], prepend=np.uint64(0))),  # in order but for spread ones: small steps
                         "followers": packed(np.diff(heads, append=len(at)).astype(np.int32)),
-                        "gram": packed(gram[at] if order == 1 else gram[at] & FOLLOWER),
+                        "gram": packed(gram[at] if order == 1 else gram[at] & np.where(own[2][at] < RARE, RARE_FOLLOWER, FOLLOWER)),
                         "n": packed(n[at].astype(np.int32)),
                         "lower": packed(own[1][at][n[at] > 0].astype(np.float32)),
                         "spread": np.unique(own[0][at][spread[start:end]]).tobytes(),
