@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from factorlake.functions import utc_date
 from factorlake.operators import closes as cl
 from factorlake.operators import fundamentals as fd
+from factorlake.operators import low_risk
 from factorlake.operators import monitoring as mon
 from factorlake.operators import panel as pn
 from factorlake.operators import portfolios as pf
@@ -416,6 +417,13 @@ def portfolio_cost(spark: SparkSession, root: str) -> DataFrame:
     return analysis(spark, root).cost
 
 
+def minimum_variance_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Weights of the fitted stocks whose portfolio varies least, without short sales."""
+    a = analysis(spark, root)
+    stocks = materialize(low_risk.specific_variances(a.regression_input, a.fits))
+    return low_risk.minimum_variance_portfolio(stocks, rg.factor_matrix(a.regression_panel, a.sample_dates))
+
+
 def factor_analysis(spark: SparkSession, root: str, start=None, end=None, location: str | None = None, **params) -> DataFrame:
     """Whole run: refresh into ``location``, analyse the stored tables, write the reports.
 
