@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import xxhash
@@ -45,15 +46,15 @@ def plain_words(text: bytes) -> list[bytes]:
 
 def numbered_words(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Each word's number within the block, the words per text, and the distinct words by number."""
-    return numbered([text.split() for text in block])
+    return numbered(text.split() for text in block)
 
 
-def numbered(split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The same for texts that are split already."""
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    numbers: dict[bytes, int] = {}
-    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(split)), np.int64, int(lengths.sum()))
-    return ids, lengths, list(numbers)
+def numbered(split: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The same for texts that are split already, or one by one when they are read."""
+    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+    ids = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in split]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.concatenate([np.zeros(0, np.int64), *ids]), lengths, list(numbers)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:

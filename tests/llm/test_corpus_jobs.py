@@ -8,6 +8,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from factorlake.llm import katz, languages, mixing, near_copies, packing, pii, quality, sharding, urls, vectors
@@ -298,6 +299,23 @@ def test_three_tokens_of_context_count(spark):
     assert all(r["score"] > -0.45 for r in found.values())  # only the first token is open, at one in two
 
 
+def test_tokens_after_unique_contexts_are_not_looked_up(monkeypatch):
+    """A word that occurs once settles all longer n-grams with it: only the text's start is asked for."""
+    looked_up, factorize, size = [], pd.factorize, 1000
+    monkeypatch.setattr(pd, "factorize", lambda values: looked_up.append(len(values)) or factorize(values))
+    row = {
+        "block": 0,
+        "held_out": [False],
+        "lengths": np.array([size], np.int32).tobytes(),
+        "tokens": katz.packed(np.arange(size, dtype=np.int32)),
+        "words": katz.word_hashes([b"w%d" % i for i in range(size)]).tobytes(),
+    }
+    counts = {"length": 1, "bucket": 0, "count": katz.packed(np.ones(size, np.int64)), "shared": katz.packed(np.zeros(size, bool))}
+    level = katz.Level(np.ones(katz.DISCOUNTED + 2), np.zeros(0, np.uint64), np.zeros((0, katz.DISCOUNTED + 1)))
+    requests = katz._climb(row, pd.DataFrame([counts]), [level], katz.Corpus(size, 1, 1, katz.BUCKET, size))
+    assert len(katz.unpacked(requests["gram"], np.uint64)) == 1 and sum(looked_up) == 1
+
+
 def test_texts_of_any_length_are_scored(docs):
     found = _rows(katz.score_texts(docs))
     assert found[0]["n_tokens"] == 1 and found[3]["n_tokens"] == 20_001 and all(r["score"] < 0 for r in found.values())
